@@ -1,0 +1,16 @@
+"""Distances between point columns and literal centres."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def squared_distance(x: Column, y: Column, cx, cy) -> Column:
+    dx = x - F.lit(cx) if not isinstance(cx, Column) else x - cx
+    dy = y - F.lit(cy) if not isinstance(cy, Column) else y - cy
+    return dx * dx + dy * dy
+
+
+def euclidean(x: Column, y: Column, cx, cy) -> Column:
+    return F.sqrt(squared_distance(x, y, cx, cy))
