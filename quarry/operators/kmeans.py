@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
-from quarry.functions.geometry import squared_distance
 
 # Up to this many centroids the comparison is unrolled into one codegen'd
 # ``least``; beyond it the same rule runs as a higher-order function over a
@@ -46,26 +45,33 @@ class Centroid:
     points: int | None = None
 
 
+def _dlit(v: float) -> str:
+    v = float(v)
+    if v != v or v in (float("inf"), float("-inf")):
+        return f"CAST('{v}' AS DOUBLE)"
+    return f"{v!r}D"
+
+
 def nearest(centroids: Sequence[Centroid], x: str = "x", y: str = "y") -> Column:
-    """``struct(distance, cluster_id, d2)`` of the nearest centroid (lowest id on ties)."""
+    """``struct(distance, cluster_id, d2)`` of the nearest centroid (lowest id on ties).
+
+    The expression is built as SQL text: one parse per step instead of
+    hundreds of driver-side column calls.
+    """
     if not centroids:
         raise ValueError("k-means needs at least one centroid")
-    xc, yc = F.col(x), F.col(y)
     cs = sorted(centroids, key=lambda c: c.cluster_id)
     if len(cs) <= UNROLL_LIMIT:
         cands = []
         for c in cs:
-            d2 = squared_distance(xc, yc, float(c.cx), float(c.cy))
-            cands.append(F.struct(F.sqrt(d2).alias("distance"), F.lit(int(c.cluster_id)).cast("bigint").alias("cluster_id"),
-                                  d2.alias("d2")))
-        return cands[0] if len(cands) == 1 else F.least(*cands)
-    arr = F.array(*[F.struct(F.lit(int(c.cluster_id)).cast("bigint").alias("id"),
-                             F.lit(float(c.cx)).alias("cx"), F.lit(float(c.cy)).alias("cy")) for c in cs])
-
-    def cand(c):
-        d2 = squared_distance(xc, yc, c["cx"], c["cy"])
-        return F.struct(F.sqrt(d2).alias("distance"), c["id"].alias("cluster_id"), d2.alias("d2"))
-    return F.array_min(F.transform(arr, cand))
+            d2 = f"(({x} - {_dlit(c.cx)}) * ({x} - {_dlit(c.cx)}) + ({y} - {_dlit(c.cy)}) * ({y} - {_dlit(c.cy)}))"
+            cands.append(f"named_struct('distance', sqrt({d2}), 'cluster_id', {int(c.cluster_id)}L, 'd2', {d2})")
+        return F.expr(cands[0] if len(cands) == 1 else f"least({', '.join(cands)})")
+    arr = ", ".join(f"named_struct('id', {int(c.cluster_id)}L, 'cx', {_dlit(c.cx)}, 'cy', {_dlit(c.cy)})"
+                    for c in cs)
+    d2 = f"(({x} - c.cx) * ({x} - c.cx) + ({y} - c.cy) * ({y} - c.cy))"
+    return F.expr(f"array_min(transform(array({arr}), "
+                  f"c -> named_struct('distance', sqrt({d2}), 'cluster_id', c.id, 'd2', {d2})))")
 
 
 def valid_points(points: DataFrame) -> DataFrame:
