@@ -3,9 +3,9 @@
 A payload is *absent* when null or empty after stripping whitespace.  It is
 *parsed* only if the whole text is one JSON object.  Spark's JSON parser
 stops after the first value, so the payload is parsed inside a wrapper,
-``{"v": <payload>, "<end marker>": 0}``: the wrapper only parses, with exactly
-those two keys, when the payload is one complete JSON value; trailing text,
-truncated text and a second value all break it.
+``[<payload>, "<end marker>"]``: the wrapper parses to exactly two elements
+ending in the marker only when the payload is one complete JSON value;
+trailing text, truncated text and a second value all break it.
 
 Kinds, first match wins: ``keep_alive`` (absent), ``malformed``, ``delete``
 (top-level ``delete`` key), ``limit``, ``status`` (top-level ``text`` is a
@@ -25,36 +25,40 @@ KINDS = ("keep_alive", "malformed", "delete", "limit", "status", "status_without
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 
-def _vtype(expr: str) -> Column:
-    return F.expr(f"schema_of_variant({expr})")
+_FIELDS = "struct<delete: variant, limit: variant, text: variant, id: variant>"
 
 
 def parse_payloads(df: DataFrame, payload_col: str = "payload") -> DataFrame:
-    """Adds ``kind``, ``status_id`` (bigint) and ``text`` (for statuses) to every row."""
+    """Adds ``kind``, ``status_id`` (bigint) and ``text`` (for statuses) to every row.
+
+    The payload is parsed once; the four top-level fields the rules need are
+    taken in one cast of the object to a struct of variants (absent keys give
+    SQL NULL, a JSON ``null`` gives a variant null, a non-object gives NULL).
+    """
     p = F.col(payload_col)
-    wrapped = F.concat(F.lit('{"v":'), p, F.lit(f',"{END_MARKER}":0}}'))
+    wrapped = F.concat(F.lit("["), p, F.lit(f',"{END_MARKER}"]'))
     staged = df.select("*", ustrip(p).alias("_stripped"), F.try_parse_json(wrapped).alias("_w"))
-    keys_ok = (F.size(F.expr("try_variant_get(_w, '$', 'map<string,variant>')")) == 2) & \
-        (F.expr(f"try_variant_get(_w, '$.{END_MARKER}', 'int')") == 0)
-    is_object = _vtype("variant_get(_w, '$.v')").startswith("OBJECT")
-    def has(key):
-        return F.expr(f"variant_get(_w, '$.v.{key}')").isNotNull()
-
-    text_type = _vtype("variant_get(_w, '$.v.text')")
+    staged = staged.select(
+        "*",
+        F.expr(f"try_variant_get(_w, '$[1]', 'string') = '{END_MARKER}' "
+               f"AND variant_get(_w, '$[2]') IS NULL").alias("_whole"),
+        F.expr(f"try_variant_get(_w, '$[0]', '{_FIELDS}')").alias("_o"))
+    text_type = F.expr("schema_of_variant(_o.text)")
     kind = (F.when(p.isNull() | (F.col("_stripped") == ""), "keep_alive")
-            .when(F.col("_w").isNull() | ~keys_ok | ~is_object, "malformed")
-            .when(has("delete"), "delete")
-            .when(has("limit"), "limit")
+            .when(F.col("_w").isNull() | ~F.coalesce(F.col("_whole"), F.lit(False)) | F.col("_o").isNull(),
+                  "malformed")
+            .when(F.col("_o.delete").isNotNull(), "delete")
+            .when(F.col("_o.limit").isNotNull(), "limit")
             .when(text_type == "STRING", "status")
-            .when(has("text"), "status_without_text")
+            .when(F.col("_o.text").isNotNull(), "status_without_text")
             .otherwise("other"))
-    status_id = F.when(_vtype("variant_get(_w, '$.v.id')").isin(*_INTEGER_TYPES),
-                       F.expr("try_variant_get(_w, '$.v.id', 'bigint')"))
     out = staged.select("*", kind.alias("kind"))
-    out = out.select("*", F.when(F.col("kind") == "status", status_id).alias("status_id"),
-                     F.when(F.col("kind") == "status", F.expr("variant_get(_w, '$.v.text', 'string')"))
-                     .alias("text"))
-    return out.drop("_w", "_stripped")
+    is_status = F.col("kind") == "status"
+    status_id = F.when(F.expr("schema_of_variant(_o.id)").isin(*_INTEGER_TYPES),
+                       F.expr("try_variant_get(_o.id, '$', 'bigint')"))
+    out = out.select("*", F.when(is_status, status_id).alias("status_id"),
+                     F.when(is_status, F.expr("variant_get(_o.text, '$', 'string')")).alias("text"))
+    return out.drop("_w", "_stripped", "_whole", "_o")
 
 
 def status_texts(df: DataFrame, payload_col: str = "payload",
