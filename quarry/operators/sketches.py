@@ -22,6 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import checkpoint_root
+
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("item", T.StringType()),
     T.StructField("n", T.LongType()),
@@ -94,6 +96,7 @@ def frequent_items(df: DataFrame, item_col: str, support: float = 0.001,
     summaries = partition_summaries(df.where(F.col(item_col).isNotNull()), item_col, k)
     # The summaries are small (k + 1 rows per partition); materialise them once
     # in the checkpoint folder so the totals and the candidates share one pass.
+    checkpoint_root(df.sparkSession)
     summaries = summaries.checkpoint(eager=True)
     totals = summaries.where("is_total").agg(F.sum("n").alias("N"), F.sum("d").alias("D")).first()
     n_all, d_all = int(totals["N"] or 0), int(totals["D"] or 0)

@@ -111,6 +111,13 @@ def kmeans_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
                     F.coalesce("sse0", F.lit(0.0)).alias("sse"), "max_distance"))
 
 
+def kmeans_assignments(spark: SparkSession, folder: str) -> DataFrame:
+    """``(point_id, cluster_id, distance)`` of every valid point to its final centroid."""
+    points = read_points(spark, table_path(folder, "point_lines"))
+    res = km.fit(points, read_seeds(spark, table_path(folder, "start_centroids")), STEPS)
+    return km.assign(points, res.centroids)
+
+
 def kmeans_cost_per_step(spark: SparkSession, folder: str) -> DataFrame:
     """``(step, centroids, cost)`` for the seeds (step 0) and after each of ten steps."""
     points = read_points(spark, table_path(folder, "point_lines"))
@@ -155,6 +162,8 @@ KMEANS_CLUSTER_SIZES_SQL = _unrolled_kmeans_sql(STEPS, f"""
 SELECT c.cluster_id, CAST(count(a.point_id) AS BIGINT) AS points,
        coalesce(sum(a.best.d * a.best.d), 0.0) AS sse, max(a.best.d) AS max_distance
 FROM c{STEPS} c LEFT JOIN a{STEPS + 1} a ON a.cid = c.cluster_id GROUP BY c.cluster_id""")
+KMEANS_ASSIGNMENTS_SQL = _unrolled_kmeans_sql(
+    STEPS, f"SELECT point_id, cid AS cluster_id, best.d AS distance FROM a{STEPS + 1}")
 KMEANS_COST_PER_STEP_SQL = _unrolled_kmeans_sql(STEPS, " UNION ALL ".join(
     f"SELECT {t} AS step, (SELECT CAST(count(*) AS BIGINT) FROM c{t}) AS centroids, "
     f"(SELECT sum(best.d2) FROM a{t + 1}) AS cost" for t in range(STEPS + 1)))

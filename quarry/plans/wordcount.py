@@ -111,6 +111,11 @@ def word_count_per_file(spark: SparkSession, folder: str) -> DataFrame:
     return count_words(_lines(spark, folder).select("file_path", "line"), by=["file_path"])
 
 
+def word_count_per_corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitespace word counts per corpus."""
+    return count_words(_lines(spark, folder).select("corpus", "line"), by=["corpus"])
+
+
 def tokens_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: lines, blank lines, whitespace words, single-space tokens."""
     return file_token_stats(_lines(spark, folder).select("file_path", "line"))
@@ -256,6 +261,11 @@ SELECT file_path, w AS word, CAST(count(*) AS BIGINT) AS count
 FROM (SELECT file_path, unnest(regexp_split_to_array(line, '{_WS}+')) AS w FROM corpus_lines)
 WHERE w <> '' GROUP BY file_path, w"""
 
+WORD_COUNT_PER_CORPUS_SQL = f"""
+SELECT corpus, w AS word, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT corpus, unnest(regexp_split_to_array(line, '{_WS}+')) AS w FROM corpus_lines)
+WHERE w <> '' GROUP BY corpus, w"""
+
 TOKENS_PER_FILE_SQL = f"""
 SELECT file_path, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(*) FILTER (WHERE regexp_full_match(line, '{_WS}*')) AS BIGINT) AS blank_lines,

@@ -10,6 +10,7 @@ from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import odd_dir, sf_dir
 
 CASES = [
+    (cl.kmeans_assignments, cl.KMEANS_ASSIGNMENTS_SQL),
     (cl.nearest_centroid, cl.NEAREST_CENTROID_SQL),
     (cl.kmeans_step, cl.KMEANS_STEP_SQL),
     (cl.kmeans_fit, cl.KMEANS_FIT_SQL),

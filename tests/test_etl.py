@@ -29,6 +29,7 @@ def test_matches_sql_on_odd_rows(spark, duck_odd, plan, sql):
     assert_same_rows(plan(spark, odd_dir()), duck_odd, sql)
 
 
+# Addresses made up for the test; valid and broken endings.
 ADDRESSES = [
     ("12 Elm St Dover DE 19901", True), ("9 Oak Ave Reno nv 89501-1234", True),
     ("  4 Pine Rd ZZ 00000\t", True), ("DE 19901", False), ("12 Elm St DE 1990", False),
@@ -46,6 +47,7 @@ def test_address_examples(spark):
     assert (f["place"], f["state"], f["zip"], f["zip_ext"]) == ("4 Pine Rd", "ZZ", "00000", "0042")
 
 
+# Labelled records made up for the test.
 RECORDS = [
     ("1 1:0.50 2:7", "1", "0.50", "7"), ("0 1:-3 2:4e1 3:9", "0", "-3", "4e1"),
     ("1 9:a 4:b", "1", "a", "b"), ("1 1:2:3 2:4", "1", "2", "4"), ("1 1: 2:", "1", "", ""),
