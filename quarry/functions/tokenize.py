@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 # ASCII whitespace as a Java regex class: space, tab, LF, VT, FF, CR.
 ASCII_WS = "[ \\t\\n\\x0B\\f\\r]"
+# The same six characters as a plain set, for trimming.
+ASCII_WS_CHARS = " \t\n\x0b\x0c\r"
 # Delimiters of the ``delimiters`` rule: space, double quote, comma, ( ) and *.
 DELIMITERS = '[ ",()*]'
 
@@ -48,7 +50,7 @@ def delimiter_tokens(text) -> Column:
 
 def regex_split_tokens(text) -> Column:
     t = _col(text)
-    stripped = F.regexp_replace(t, ASCII_WS + "+\\z", "")
+    stripped = F.rtrim(t, F.lit(ASCII_WS_CHARS))
     return (F.when((stripped == "") & (t != ""), F.array().cast("array<string>"))
             .otherwise(F.split(stripped, ASCII_WS + "+", -1)))
 
