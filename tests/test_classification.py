@@ -123,3 +123,16 @@ def test_read_class_folders(spark, tmp_path):
     (neg / "skip.csv").write_text("nope\n")
     df = cls.read_class_folders(spark, {str(pos): 1.0, str(neg): 0.0})
     assert sorted(tuple(r) for r in df.collect()) == [(0.0, "z"), (1.0, "x  y "), (1.0, "x  y ")]
+
+
+def test_random_split_is_disjoint_complete_and_layout_free(spark):
+    df = spark.range(0, 20000).withColumnRenamed("id", "key")
+    parts = sampling.random_split(df, "key", [0.5, 0.3, 0.2], seed=3)
+    sizes = [p.count() for p in parts]
+    assert sum(sizes) == 20000
+    keys = [set(r["key"] for r in p.collect()) for p in parts]
+    assert not (keys[0] & keys[1]) and not (keys[0] & keys[2]) and not (keys[1] & keys[2])
+    for size, w in zip(sizes, [0.5, 0.3, 0.2]):
+        assert abs(size - w * 20000) <= 4 * math.sqrt(w * (1 - w) * 20000)
+    again = sampling.random_split(df.repartition(7), "key", [0.5, 0.3, 0.2], seed=3)
+    assert set(r["key"] for r in again[1].collect()) == keys[1]
