@@ -3,7 +3,8 @@
 A line is valid when, stripped of Unicode whitespace, it is: any text, one
 space, two ASCII letters (the state, either case), one space, five ASCII
 digits (the ZIP) and optionally a hyphen with four ASCII digits.  Every row is
-kept; the original, unstripped line is returned with its flag.
+kept; the original, unstripped line is returned with its flag.  A null line
+is invalid.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ ADDRESS_PATTERN = "(?s)\\A(.*) ([A-Za-z]{2}) ([0-9]{5})(?:-([0-9]{4}))?\\z"
 def with_address_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
     """Adds ``valid``, ``place``, ``state``, ``zip`` and ``zip_ext`` (null when invalid)."""
     s = ustrip(line_col)
-    valid = s.rlike(ADDRESS_PATTERN)
+    valid = F.coalesce(s.rlike(ADDRESS_PATTERN), F.lit(False))
 
     def group(i):
         return F.when(valid, F.regexp_extract(s, ADDRESS_PATTERN, i))
@@ -31,7 +32,8 @@ def with_address_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def address_flags(df: DataFrame, line_col: str = "line", keep=("line_id",)) -> DataFrame:
-    return df.select(*keep, line_col, ustrip(line_col).rlike(ADDRESS_PATTERN).alias("valid"))
+    valid = F.coalesce(ustrip(line_col).rlike(ADDRESS_PATTERN), F.lit(False))
+    return df.select(*keep, line_col, valid.alias("valid"))
 
 
 def flag_lines(flags: DataFrame, line_col: str = "line"):

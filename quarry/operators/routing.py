@@ -24,7 +24,7 @@ def parse_records(df: DataFrame, line_col: str = "line") -> DataFrame:
     label = F.get(tokens, 0)
     x = F.get(F.split(F.get(tokens, 1), ":", -1), 1)
     y = F.get(F.split(F.get(tokens, 2), ":", -1), 1)
-    route = (F.when(~label.isin(*LABELS), "dropped")
+    route = (F.when(~F.coalesce(label.isin(*LABELS), F.lit(False)), "dropped")
              .when(x.isNull() | y.isNull(), "rejected")
              .otherwise(label))
     return df.select("*", label.alias("label"), x.alias("x"), y.alias("y"), route.alias("route"))

@@ -99,7 +99,7 @@ def parse_count_lines(df: DataFrame, line_col: str = "line") -> DataFrame:
     word = F.substring_index(s, "\t", 1)
     rest = F.substr(s, F.instr(s, "\t") + 1)
     count = to_bigint_strict(ustrip(rest))
-    valid = has_tab & count.isNotNull()
+    valid = F.coalesce(has_tab & count.isNotNull(), F.lit(False))
     return df.select("*", F.when(valid, word).alias("word"),
                      F.when(valid, count).alias("count"), valid.alias("valid"))
 

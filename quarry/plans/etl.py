@@ -95,7 +95,7 @@ _UWS = (r"[\t\n\x0B\f\r\x1C-\x20\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
 _ADDR = r"(?s)(.*) ([A-Za-z]{2}) ([0-9]{5})(-([0-9]{4}))?"
 
 _ADDRESS_PARSED_SQL = f"""
-SELECT line_id, file_path, line, s, regexp_full_match(s, '{_ADDR}') AS valid
+SELECT line_id, file_path, line, s, coalesce(regexp_full_match(s, '{_ADDR}'), false) AS valid
 FROM (SELECT *, regexp_replace(line, '^{_UWS}+|{_UWS}+$', '', 'g') AS s FROM address_lines)"""
 
 ADDRESS_FLAGS_SQL = f"SELECT line_id, line, valid FROM ({_ADDRESS_PARSED_SQL})"
@@ -122,7 +122,7 @@ FROM ({ADDRESS_FIELDS_SQL}) WHERE state IS NOT NULL GROUP BY upper(state)"""
 _RECORDS_PARSED_SQL = """
 SELECT line_id, file_path, line, t[1] AS label,
        string_split(t[2], ':')[2] AS x, string_split(t[3], ':')[2] AS y,
-       CASE WHEN t[1] NOT IN ('1', '0') THEN 'dropped'
+       CASE WHEN NOT coalesce(t[1] IN ('1', '0'), false) THEN 'dropped'
             WHEN string_split(t[2], ':')[2] IS NULL OR string_split(t[3], ':')[2] IS NULL THEN 'rejected'
             ELSE t[1] END AS route
 FROM (SELECT *, string_split(line, ' ') AS t FROM record_lines)"""

@@ -81,3 +81,13 @@ def test_typed_scan_examples(spark):
     assert [got[i] for i in range(len(lines))] == [
         (1.5, 2.0), (None, 3.0), (4.0, None), (5.0, 6.0), (None, None), (None, None), (40.0, -1.5),
         (None, None), (None, None)]
+
+
+def test_null_lines_are_kept_and_classified(spark):
+    from quarry.operators.wordcount import merge_partial_counts, partial_count_rejects
+    df = spark.createDataFrame([(1, None), (2, "1 1:2 2:3")], "line_id long, line string")
+    assert {r["line_id"]: r["valid"] for r in addr.address_flags(df).collect()} == {1: False, 2: False}
+    assert {r["line_id"]: r["route"] for r in routing.parse_records(df).collect()} == {1: "dropped", 2: "1"}
+    shards = spark.createDataFrame([("s", None), ("s", "a\t1")], "shard string, line string")
+    assert [tuple(r) for r in partial_count_rejects(shards).collect()] == [("s", None)]
+    assert [tuple(r) for r in merge_partial_counts(shards).collect()] == [("a", 1)]
