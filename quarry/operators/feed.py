@@ -28,9 +28,14 @@ _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 _FIELDS = "struct<delete: variant, limit: variant, text: variant, id: variant>"
 
 
-def parse_payloads(df: DataFrame, payload_col: str = "payload") -> DataFrame:
+def parse_payloads(df: DataFrame, payload_col: str = "payload",
+                   extra: dict[str, tuple[str, str]] | None = None) -> DataFrame:
     """Adds ``kind``, ``status_id`` (bigint) and ``text`` (for statuses) to every row.
 
+    ``extra`` maps output names to ``(JSON path, SQL type)`` pairs read from the
+    payload object of any kind, e.g. ``{"user_id": ("$.user.id", "bigint")}``;
+    a missing or mistyped value gives null.
+
     The payload is parsed once; the four top-level fields the rules need are
     taken in one cast of the object to a struct of variants (absent keys give
     SQL NULL, a JSON ``null`` gives a variant null, a non-object gives NULL).
@@ -57,7 +62,9 @@ def parse_payloads(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     status_id = F.when(F.expr("schema_of_variant(_o.id)").isin(*_INTEGER_TYPES),
                        F.expr("try_variant_get(_o.id, '$', 'bigint')"))
     out = out.select("*", F.when(is_status, status_id).alias("status_id"),
-                     F.when(is_status, F.expr("variant_get(_o.text, '$', 'string')")).alias("text"))
+                     F.when(is_status, F.expr("variant_get(_o.text, '$', 'string')")).alias("text"),
+                     *[F.when(F.col("_whole"), F.expr(f"try_variant_get(_w, '$[0]{path[1:]}', '{typ}')")).alias(name)
+                       for name, (path, typ) in (extra or {}).items()])
     return out.drop("_w", "_stripped", "_whole", "_o")
 
 
@@ -74,3 +81,33 @@ def rejects(df: DataFrame, payload_col: str = "payload", keep=("event_id", "rece
 
 def message_kinds(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     return parse_payloads(df, payload_col).groupBy("kind").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def statuses_per_user(df: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Statuses per author id, with the screen name of the author's latest status.
+
+    One author may post a large share of all statuses; the count and the
+    latest-name pick are both map-side partial aggregates.
+    """
+    parsed = parse_payloads(df, payload_col, {"user_id": ("$.user.id", "bigint"),
+                                              "screen_name": ("$.user.screen_name", "string")})
+    st = parsed.where((F.col("kind") == "status") & F.col("user_id").isNotNull())
+    return st.groupBy("user_id").agg(
+        F.max_by("screen_name", F.struct("received_at", "event_id")).alias("screen_name"),
+        F.count(F.lit(1)).alias("statuses"))
+
+
+def deleted_statuses(df: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """Status rows whose id a deletion notice names, with the first notice's arrival.
+
+    Notices are first reduced to one row per deleted id; the join with the
+    statuses is a plain equi-join, so adaptive execution broadcasts the notice
+    side only when its measured size allows and otherwise shuffles both.
+    """
+    parsed = parse_payloads(df, payload_col, {"deleted_id": ("$.delete.status.id", "bigint")})
+    notices = (parsed.where((F.col("kind") == "delete") & F.col("deleted_id").isNotNull())
+               .groupBy("deleted_id").agg(F.min("received_at").alias("deleted_at")))
+    st = parsed.where((F.col("kind") == "status") & F.col("status_id").isNotNull()) \
+        .select("event_id", "received_at", "status_id")
+    return st.join(notices, st["status_id"] == notices["deleted_id"]).select(
+        "event_id", "received_at", "status_id", "deleted_at")

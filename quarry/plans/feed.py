@@ -27,6 +27,16 @@ def feed_message_kinds(spark: SparkSession, folder: str) -> DataFrame:
     return feed.message_kinds(read_table(spark, folder, "feed_events"))
 
 
+def feed_statuses_per_user(spark: SparkSession, folder: str) -> DataFrame:
+    """``(user_id, screen_name, statuses)``: status rows per author."""
+    return feed.statuses_per_user(read_table(spark, folder, "feed_events"))
+
+
+def feed_deleted_statuses(spark: SparkSession, folder: str) -> DataFrame:
+    """``(event_id, received_at, status_id, deleted_at)`` of statuses later named by a deletion notice."""
+    return feed.deleted_statuses(read_table(spark, folder, "feed_events"))
+
+
 def feed_word_count_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over the texts of all status rows (re-deliveries included)."""
     statuses = feed.status_texts(read_table(spark, folder, "feed_events"), keep=())
@@ -70,3 +80,22 @@ CASE WHEN text = '' THEN ['']
 FEED_WORD_COUNT_BATCH_SQL = f"""
 SELECT word, CAST(count(*) AS BIGINT) AS count
 FROM (SELECT unnest({FEED_TOKENS_SQL}) AS word FROM ({FEED_STATUS_TEXTS_SQL})) GROUP BY word"""
+
+FEED_STATUSES_PER_USER_SQL = f"""
+SELECT user_id, arg_max(screen_name, (received_at, event_id)) AS screen_name, CAST(count(*) AS BIGINT) AS statuses
+FROM (SELECT event_id, received_at,
+             CASE WHEN json_type(payload, '$.user.id') IN ('BIGINT', 'UBIGINT')
+                  THEN TRY_CAST(json_extract(payload, '$.user.id') AS BIGINT) END AS user_id,
+             CASE WHEN json_type(payload, '$.user.screen_name') = 'VARCHAR'
+                  THEN json_extract_string(payload, '$.user.screen_name') END AS screen_name
+      FROM ({FEED_KINDS_SQL}) WHERE kind = 'status')
+WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+FEED_DELETED_STATUSES_SQL = f"""
+WITH k AS ({FEED_KINDS_SQL}),
+notices AS (
+  SELECT TRY_CAST(json_extract(payload, '$.delete.status.id') AS BIGINT) AS deleted_id, min(received_at) AS deleted_at
+  FROM k WHERE kind = 'delete' AND json_type(payload, '$.delete.status.id') IN ('BIGINT', 'UBIGINT')
+  GROUP BY 1)
+SELECT s.event_id, s.received_at, s.status_id, n.deleted_at
+FROM ({FEED_STATUS_TEXTS_SQL}) s JOIN notices n ON s.status_id = n.deleted_id"""

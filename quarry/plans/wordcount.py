@@ -95,6 +95,16 @@ def word_count_regex_split(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reports over whitespace words
 
+def word_count_unique_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Whitespace word counts with re-read copies of a line (same ``line_id``) counted once.
+
+    The deduplication is an aggregate on ``line_id`` with a map-side partial
+    step, so a line read many times collapses before the shuffle.
+    """
+    lines = _lines(spark, folder).select("line_id", "line").dropDuplicates(["line_id"])
+    return count_words(lines.select("line"))
+
+
 def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The ``k`` most frequent whitespace words: rank, word, count."""
     return rank_top(count_words(_lines(spark, folder).select("line")), k)
@@ -220,6 +230,12 @@ SELECT w AS word FROM (
 WORD_COUNT_WHITESPACE_SQL = f"""
 SELECT word, CAST(count(*) AS BIGINT) AS count FROM ({WHITESPACE_WORDS_SQL}) GROUP BY word"""
 
+WORD_COUNT_UNIQUE_LINES_SQL = f"""
+SELECT w AS word, CAST(count(*) AS BIGINT) AS count
+FROM (SELECT unnest(regexp_split_to_array(line, '{_WS}+')) AS w
+      FROM (SELECT line_id, any_value(line) AS line FROM corpus_lines GROUP BY line_id))
+WHERE w <> '' GROUP BY w"""
+
 WORD_COUNT_SPACE_SQL = """
 SELECT word, CAST(count(*) AS BIGINT) AS count
 FROM (SELECT unnest(string_split(line, ' ')) AS word FROM corpus_lines) GROUP BY word"""

@@ -6,6 +6,8 @@ from tests.compare import assert_same_rows
 from tests.conftest import odd_dir, sf_dir
 
 CASES = [
+    (fp.feed_statuses_per_user, fp.FEED_STATUSES_PER_USER_SQL),
+    (fp.feed_deleted_statuses, fp.FEED_DELETED_STATUSES_SQL),
     (fp.feed_status_texts, fp.FEED_STATUS_TEXTS_SQL),
     (fp.feed_rejects, fp.FEED_REJECTS_SQL),
     (fp.feed_message_kinds, fp.FEED_MESSAGE_KINDS_SQL),
