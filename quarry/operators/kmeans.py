@@ -14,6 +14,7 @@ gets no points vanishes, so k can shrink; there is no convergence test.
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -179,6 +180,10 @@ def fit(points: DataFrame, seeds: Sequence[Centroid], steps: int = 10, *,
     if not seeds:
         raise ValueError("k-means needs at least one seed centroid")
     cached = points.select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
+    # Publications run on one background thread, in step order, while the next
+    # step computes; the fit returns only after every publication finished.
+    publisher = ThreadPoolExecutor(max_workers=1) if publish_to is not None else None
+    published = []
     try:
         cents = list(seeds)
         history = []
@@ -189,12 +194,16 @@ def fit(points: DataFrame, seeds: Sequence[Centroid], steps: int = 10, *,
             history.append((t - 1, len(cents), cost))
             cents = new
             last = t
-            if publish_to is not None:
-                publish_to(t, cents)
+            if publisher is not None:
+                published.append(publisher.submit(publish_to, t, list(cents)))
         if final_cost and cents:
             history.append((last, len(cents), cost_of(cached, cents)))
+        for f in published:
+            f.result()
         return FitResult(cents, last, history)
     finally:
+        if publisher is not None:
+            publisher.shutdown(wait=True)
         cached.unpersist()
 
 
