@@ -11,7 +11,7 @@ from pyspark.sql import types as T
 from quarry.operators import kmeans as km
 from quarry.plans.etl import TYPED_POINTS_SQL, scan_points
 from quarry.session import new_work_dir
-from quarry.sources.files import write_tsv
+from quarry.sources.files import read_lines, write_tsv
 from quarry.sources.tables import POINT_LINES, START_CENTROIDS, read_table, table_path
 
 STEPS = 10
@@ -24,15 +24,29 @@ COST_SCHEMA = T.StructType([T.StructField("step", T.IntegerType()),
                             T.StructField("cost", T.DoubleType())])
 
 
-def read_points(spark: SparkSession, path: str) -> DataFrame:
-    """Valid ``(point_id, x, y)`` from a point-lines table at ``path``."""
+def read_points(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
+    """Valid points from a point-lines table, or ``x<TAB>y`` text files (``input_format="text"``)."""
+    if input_format == "text":
+        return km.valid_points(scan_points(read_lines(spark, path), keep=()))
     return km.valid_points(scan_points(spark.read.schema(POINT_LINES).parquet(path)))
 
 
-def read_seeds(spark: SparkSession, path: str) -> list[km.Centroid]:
-    """Seed centroids from a ``(cluster_id, cx, cy)`` table, checked for size."""
-    df = spark.read.schema(START_CENTROIDS).parquet(path)
-    rows = df.limit(MAX_SEEDS + 1).collect()
+def read_seeds(spark: SparkSession, path: str, input_format: str = "parquet") -> list[km.Centroid]:
+    """Seed centroids, checked for size.
+
+    Parquet input is a ``(cluster_id, cx, cy)`` table.  Text input holds
+    ``cx<TAB>cy`` lines; valid lines get ids 0, 1, ... in file-path and line
+    order, so the first of two identical seeds keeps the lower id.
+    """
+    if input_format == "text":
+        lines = read_lines(spark, path, with_file="file_path")
+        p = scan_points(lines, keep=("file_path",))
+        rows = p.limit(MAX_SEEDS + 1).collect()
+        order = sorted(range(len(rows)), key=lambda i: (rows[i]["file_path"], i))
+        valid = [rows[i] for i in order if rows[i]["x"] is not None and rows[i]["y"] is not None]
+        rows = [{"cluster_id": i, "cx": r["x"], "cy": r["y"]} for i, r in enumerate(valid)]
+    else:
+        rows = spark.read.schema(START_CENTROIDS).parquet(path).limit(MAX_SEEDS + 1).collect()
     if len(rows) > MAX_SEEDS:
         raise ValueError(f"more than {MAX_SEEDS} seed centroids")
     if not rows:
@@ -51,10 +65,11 @@ def nearest_centroid(spark: SparkSession, folder: str) -> DataFrame:
     return km.assign(points, read_seeds(spark, table_path(folder, "start_centroids")))
 
 
-def kmeans_step_job(spark: SparkSession, points_path: str, seeds_path: str, output_path: str) -> DataFrame:
+def kmeans_step_job(spark: SparkSession, points_path: str, seeds_path: str, output_path: str,
+                    input_format: str = "parquet") -> DataFrame:
     """One step from the seeds; publishes the new centroids as ``cx<TAB>cy`` lines."""
-    points = read_points(spark, points_path)
-    new, _ = km.step_stats(points, read_seeds(spark, seeds_path))
+    points = read_points(spark, points_path, input_format)
+    new, _ = km.step_stats(points, read_seeds(spark, seeds_path, input_format))
     result = _centroid_frame(spark, new)
     write_tsv(result.coalesce(1), output_path, ["cx", "cy"])
     return result
@@ -67,7 +82,7 @@ def kmeans_step(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_fit_job(spark: SparkSession, points_path: str, seeds_path: str, output_path: str,
-                   steps: int = STEPS, stop_after: int | None = None) -> DataFrame:
+                   steps: int = STEPS, stop_after: int | None = None, input_format: str = "parquet") -> DataFrame:
     """Run (or resume) a ``steps``-step fit, publishing centroids after every step.
 
     If ``output_path`` already holds published steps, the run continues after
@@ -76,9 +91,9 @@ def kmeans_fit_job(spark: SparkSession, points_path: str, seeds_path: str, outpu
     """
     done, cents = km.latest_published(spark, output_path)
     if done < steps and (stop_after is None or done < stop_after):
-        seeds = cents if done > 0 else read_seeds(spark, seeds_path)
+        seeds = cents if done > 0 else read_seeds(spark, seeds_path, input_format)
         run_id = uuid.uuid4().hex[:12]
-        km.fit(read_points(spark, points_path), seeds, steps, start_step=done, stop_after=stop_after,
+        km.fit(read_points(spark, points_path, input_format), seeds, steps, start_step=done, stop_after=stop_after,
                publish_to=lambda t, c: km.publish(spark, output_path, run_id, t, c))
     return km.published_centroids(spark, output_path)
 

@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 from quarry.operators import address as addr
 from quarry.operators import routing
 from quarry.session import new_work_dir
-from quarry.sources.files import parse_delimited
+from quarry.sources.files import parse_delimited, read_lines
 from quarry.sources.tables import ADDRESS_LINES, RECORD_LINES, read_table, table_path
 
 POINT_SCHEMA = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("y", T.DoubleType())])
@@ -18,10 +18,24 @@ POINT_SCHEMA = T.StructType([T.StructField("x", T.DoubleType()), T.StructField("
 # ---------------------------------------------------------------------------
 # Addresses
 
-def address_flags_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Flag every address line and publish ``line<TAB>Y|N`` text lines."""
-    lines = spark.read.schema(ADDRESS_LINES).parquet(input_path)
-    flags = addr.address_flags(lines)
+def _line_input(spark: SparkSession, path: str, schema, input_format: str) -> tuple[DataFrame, tuple]:
+    """Lines from a Parquet table (with ``line_id``) or from plain-text files (with ``file_path``)."""
+    if input_format == "text":
+        return read_lines(spark, path, "line", with_file="file_path"), ("file_path",)
+    if input_format != "parquet":
+        raise ValueError(f"input_format must be 'parquet' or 'text', not {input_format!r}")
+    return spark.read.schema(schema).parquet(path), ("line_id",)
+
+
+def address_flags_job(spark: SparkSession, input_path: str, output_path: str,
+                      input_format: str = "parquet") -> DataFrame:
+    """Flag every address line and publish ``line<TAB>Y|N`` text lines.
+
+    The input is an address-lines Parquet table or, with
+    ``input_format="text"``, plain-text files.
+    """
+    lines, keep = _line_input(spark, input_path, ADDRESS_LINES, input_format)
+    flags = addr.address_flags(lines, keep=keep)
     flags.select(addr.flag_lines(flags).alias("value")).write.option("lineSep", "\n").text(output_path)
     return flags
 
@@ -50,9 +64,15 @@ def address_state_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Label routing
 
-def route_records_job(spark: SparkSession, input_path: str, output_path: str) -> DataFrame:
-    """Parse record lines once and write label-1, label-0 and rejects outputs."""
-    parsed = routing.parse_records(spark.read.schema(RECORD_LINES).parquet(input_path))
+def route_records_job(spark: SparkSession, input_path: str, output_path: str,
+                      input_format: str = "parquet") -> DataFrame:
+    """Parse record lines once and write label-1, label-0 and rejects outputs.
+
+    The input is a record-lines Parquet table or, with ``input_format="text"``,
+    plain-text files.
+    """
+    lines, _ = _line_input(spark, input_path, RECORD_LINES, input_format)
+    parsed = routing.parse_records(lines)
     routing.write_routes(parsed, output_path)
     return parsed
 

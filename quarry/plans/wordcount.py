@@ -48,14 +48,28 @@ def read_word_counts(spark: SparkSession, path: str) -> DataFrame:
         F.regexp_extract("value", pattern, 2).cast("bigint").alias("count"))
 
 
+def read_corpus(spark: SparkSession, path: str, input_format: str = "parquet") -> DataFrame:
+    """Corpus lines from a corpus-lines Parquet table or from plain-text files.
+
+    Text input gives ``file_path`` and ``line`` (no ids or corpus names).
+    """
+    if input_format == "text":
+        return read_lines(spark, path, "line", with_file="file_path")
+    if input_format != "parquet":
+        raise ValueError(f"input_format must be 'parquet' or 'text', not {input_format!r}")
+    return spark.read.schema(CORPUS_LINES).parquet(path)
+
+
 def word_count_job(spark: SparkSession, input_path: str, output_path: str,
-                   mode: str = "whitespace", first_field_only: bool = False) -> DataFrame:
-    """Count the words of a corpus-lines table and publish ``word<TAB>count`` lines.
+                   mode: str = "whitespace", first_field_only: bool = False,
+                   input_format: str = "parquet") -> DataFrame:
+    """Count the words of corpus lines and publish ``word<TAB>count`` lines.
 
-    ``input_path`` is the corpus-lines Parquet table, ``output_path`` a new
+    ``input_path`` is a corpus-lines Parquet table or, with
+    ``input_format="text"``, plain-text files; ``output_path`` is a new
     folder.  Returns the published counts, read back from ``output_path``.
     """
-    lines = spark.read.schema(CORPUS_LINES).parquet(input_path).select("line")
+    lines = read_corpus(spark, input_path, input_format).select("line")
     counts = count_words(lines, "line", mode, first_field_only=first_field_only)
     write_word_counts(counts, output_path)
     return read_word_counts(spark, output_path)
@@ -192,13 +206,18 @@ def tsv_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 # Partial counts
 
 def merge_partial_counts_job(spark: SparkSession, input_path: str, output_path: str,
-                             rejects_path: str) -> DataFrame:
+                             rejects_path: str, input_format: str = "parquet") -> DataFrame:
     """Merge ``word<TAB>count`` shard lines into totals; quarantine bad lines.
 
+    The input is a count-lines Parquet table or, with ``input_format="text"``,
+    the shard files themselves (``shard`` is then each line's file path).
     Writes the totals as ``word<TAB>count`` lines to ``output_path`` and the
     malformed ``(shard, line)`` rows as Parquet to ``rejects_path``.
     """
-    shards = spark.read.schema(COUNT_LINES).parquet(input_path)
+    if input_format == "text":
+        shards = read_lines(spark, input_path, "line", with_file="shard")
+    else:
+        shards = spark.read.schema(COUNT_LINES).parquet(input_path)
     count_rejects(shards).write.parquet(rejects_path)
     write_word_counts(merge_counts(shards), output_path)
     return read_word_counts(spark, output_path)

@@ -28,11 +28,17 @@ def write_lines(df: DataFrame, path: str, col: str = "line", mode: str = "errori
     df.select(F.col(col).alias("value")).write.mode(mode).option("lineSep", LINE_SEP).text(path)
 
 
-def read_lines(spark: SparkSession, path: str, col: str = "line") -> DataFrame:
-    """Read a folder of text files, one row per line, as ``col string``."""
+def read_lines(spark: SparkSession, path: str, col: str = "line", with_file: str | None = None) -> DataFrame:
+    """Read a file or folder of text files, one row per line, as ``col string``.
+
+    ``with_file`` names an extra leading column holding each line's file path.
+    """
     schema = T.StructType([T.StructField("value", T.StringType())])
-    return (spark.read.schema(schema).option("lineSep", LINE_SEP).text(path)
-            .withColumnRenamed("value", col))
+    df = spark.read.schema(schema).option("lineSep", LINE_SEP).text(path)
+    cols = [F.col("value").alias(col)]
+    if with_file:
+        cols.insert(0, F.col("_metadata.file_path").alias(with_file))
+    return df.select(*cols)
 
 
 def tsv_line(cols: Sequence[str]):
