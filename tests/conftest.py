@@ -18,7 +18,11 @@ def sf_dir(sf: str = "0.01") -> str:
 
 
 def odd_dir() -> str:
-    return os.path.join(data_root(), "odd")
+    """The small tables with nulls, repeated rows and repeated keys (skipped where absent)."""
+    path = os.path.join(data_root(), "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd-row tables in TEST_DATA_DIR")
+    return path
 
 
 @pytest.fixture(scope="session")
