@@ -12,7 +12,7 @@ from quarry.operators import kmeans as km
 from quarry.plans.etl import TYPED_POINTS_SQL, scan_points
 from quarry.session import new_work_dir
 from quarry.sources.files import read_lines, write_tsv
-from quarry.sources.tables import POINT_LINES, START_CENTROIDS, read_table, table_path
+from quarry.sources.tables import POINT_LINES, START_CENTROIDS, table_path
 
 STEPS = 10
 # Seeds are collected to the driver and compiled into the assignment
