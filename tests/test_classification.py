@@ -136,3 +136,14 @@ def test_random_split_is_disjoint_complete_and_layout_free(spark):
         assert abs(size - w * 20000) <= 4 * math.sqrt(w * (1 - w) * 20000)
     again = sampling.random_split(df.repartition(7), "key", [0.5, 0.3, 0.2], seed=3)
     assert set(r["key"] for r in again[1].collect()) == keys[1]
+
+
+def test_auc_agrees_with_spark_ml_evaluator(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    import random
+    rnd = random.Random(9)
+    rows = [(float(rnd.randint(0, 50)), float(rnd.random() < 0.4)) for _ in range(4000)]
+    df = spark.createDataFrame(rows, "score double, label double")
+    ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
+                                       metricName="areaUnderROC", numBins=0)
+    assert abs(svm.roc_auc(df).first()["auc"] - ev.evaluate(df)) < 1e-12
