@@ -33,7 +33,7 @@ def feed_statuses_per_user(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_deleted_statuses(spark: SparkSession, folder: str) -> DataFrame:
-    """``(event_id, received_at, status_id, deleted_at)`` of statuses later named by a deletion notice."""
+    """``(event_id, received_at, status_id, deleted_at)`` of statuses whose id any deletion notice names."""
     return feed.deleted_statuses(read_table(spark, folder, "feed_events"))
 
 
