@@ -8,6 +8,10 @@ from pyspark.sql import functions as F
 # Characters removed by a Unicode strip: the White_Space property plus the
 # information separators U+001C..U+001F, which a Python ``str.strip`` also removes.
 UNICODE_WS = "[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x85\\xA0\\u1680\\u2000-\\u200A\\u2028\\u2029\\u202F\\u205F\\u3000]"
+# The same characters as a plain set, for trimming without a regular expression.
+UNICODE_WS_CHARS = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x20\x85\xa0\u1680"
+                    + "".join(chr(c) for c in range(0x2000, 0x200B))
+                    + "\u2028\u2029\u202f\u205f\u3000")
 
 # An optionally signed decimal or scientific literal, ASCII digits only.
 DECIMAL_LITERAL = "\\A[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?\\z"
@@ -21,7 +25,7 @@ def _col(c) -> Column:
 
 def ustrip(text) -> Column:
     """Remove leading and trailing Unicode whitespace (tab, CR, NBSP, U+3000 ...)."""
-    return F.regexp_replace(_col(text), f"\\A{UNICODE_WS}+|{UNICODE_WS}+\\z", "")
+    return F.trim(_col(text), F.lit(UNICODE_WS_CHARS))
 
 
 def ascii_blank(text) -> Column:

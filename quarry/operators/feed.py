@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.text import ustrip
+from quarry.functions.text import UNICODE_WS
 
 END_MARKER = "__quarry_end_of_payload__"
 KINDS = ("keep_alive", "malformed", "delete", "limit", "status", "status_without_text", "other")
@@ -42,14 +42,17 @@ def parse_payloads(df: DataFrame, payload_col: str = "payload",
     """
     p = F.col(payload_col)
     wrapped = F.concat(F.lit("["), p, F.lit(f',"{END_MARKER}"]'))
-    staged = df.select("*", ustrip(p).alias("_stripped"), F.try_parse_json(wrapped).alias("_w"))
+    # "Nothing but whitespace" fails at the first character of a real payload,
+    # so this test costs almost nothing per message.
+    blank = p.rlike(f"\\A{UNICODE_WS}*\\z")
+    staged = df.select("*", blank.alias("_blank"), F.try_parse_json(wrapped).alias("_w"))
     staged = staged.select(
         "*",
         F.expr(f"try_variant_get(_w, '$[1]', 'string') = '{END_MARKER}' "
                f"AND variant_get(_w, '$[2]') IS NULL").alias("_whole"),
         F.expr(f"try_variant_get(_w, '$[0]', '{_FIELDS}')").alias("_o"))
     text_type = F.expr("schema_of_variant(_o.text)")
-    kind = (F.when(p.isNull() | (F.col("_stripped") == ""), "keep_alive")
+    kind = (F.when(p.isNull() | F.col("_blank"), "keep_alive")
             .when(F.col("_w").isNull() | ~F.coalesce(F.col("_whole"), F.lit(False)) | F.col("_o").isNull(),
                   "malformed")
             .when(F.col("_o.delete").isNotNull(), "delete")
@@ -65,7 +68,7 @@ def parse_payloads(df: DataFrame, payload_col: str = "payload",
                      F.when(is_status, F.expr("variant_get(_o.text, '$', 'string')")).alias("text"),
                      *[F.when(F.col("_whole"), F.expr(f"try_variant_get(_w, '$[0]{path[1:]}', '{typ}')")).alias(name)
                        for name, (path, typ) in (extra or {}).items()])
-    return out.drop("_w", "_stripped", "_whole", "_o")
+    return out.drop("_w", "_blank", "_whole", "_o")
 
 
 def status_texts(df: DataFrame, payload_col: str = "payload",
