@@ -16,7 +16,7 @@ kept, so late rows always count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -38,6 +38,9 @@ WINDOW_COUNTS = T.StructType([T.StructField("window_start", T.TimestampType()),
 DISTINCT_ESTIMATE = T.StructType([T.StructField("approx_distinct_words", T.LongType())])
 SUMMARY = T.StructType([T.StructField("word", T.StringType()), T.StructField("c", T.LongType()),
                         T.StructField("delta", T.LongType()), T.StructField("total", T.LongType())])
+DEDUP_CHOICES = T.StructType([T.StructField("key", T.StringType()),
+                              T.StructField("received_at", T.TimestampType()),
+                              T.StructField("event_id", T.LongType()), T.StructField("text", T.StringType())])
 INGESTED = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
                          T.StructField("status_id", T.LongType()), T.StructField("text", T.StringType()),
                          T.StructField("payload", T.StringType()), T.StructField("output", T.StringType())])
@@ -103,17 +106,36 @@ def running_counts(spark: SparkSession, sink: str) -> DataFrame:
     return sinks.latest_values(spark, sink, WORD_COUNTS, ["word"])
 
 
-def start_dedup_counts(events: DataFrame, sink: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Running counts that count each status id once, however often re-delivered.
+def start_dedup_counts(events: DataFrame, sink: str, checkpoint: str, trigger: dict,
+                       row_key: Column | None = None) -> StreamingQuery:
+    """Keep, per status id, the row that counts: the earliest ``received_at``, then lowest ``event_id``.
 
-    Seen ids are kept in checkpointed deduplication state; statuses without
-    an id bypass it and count each time.
+    The choice is a streaming ``min`` over ``(received_at, event_id, text)``
+    per id, kept in checkpointed aggregation state, so a re-delivery never
+    counts twice and a late-arriving earlier copy still wins.  ``min``
+    combines map-side before the shuffle, so a heavily re-delivered id
+    collapses to one row per task.  Statuses without an id count each: they
+    are keyed by ``row_key``, which defaults to the file-source position
+    (file path and row index) and must identify a source row for other
+    sources (e.g. Kafka partition and offset).  Word counts are taken from the
+    chosen rows when read (:func:`dedup_counts`).
     """
-    st = feed.status_texts(events, keep=("event_id", "received_at"))
-    with_id = st.where(F.col("status_id").isNotNull()).dropDuplicates(["status_id"])
-    without_id = st.where(F.col("status_id").isNull())
-    words = with_id.unionByName(without_id).select(F.explode(tokenize("text", FEED_TOKENIZER)).alias("word"))
-    return start_running_counts(words, sink, checkpoint, trigger)
+    if row_key is None:
+        row_key = F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string"))
+    st = feed.status_texts(events.withColumn("_row", row_key), keep=("event_id", "received_at", "_row"))
+    key = F.when(F.col("status_id").isNotNull(), F.concat(F.lit("id:"), F.col("status_id").cast("string"))) \
+        .otherwise(F.concat(F.lit("row:"), F.col("_row")))
+    chosen = (st.groupBy(key.alias("key")).agg(F.min(F.struct("received_at", "event_id", "text")).alias("c"))
+              .select("key", "c.received_at", "c.event_id", "c.text"))
+    w = chosen.writeStream.outputMode("update").foreachBatch(sinks.append_changes(sink))
+    return _run(w, checkpoint, trigger)
+
+
+def dedup_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Word counts over the rows chosen by :func:`start_dedup_counts`."""
+    changes = sinks.read_changes(spark, sink, DEDUP_CHOICES)
+    chosen = changes.groupBy("key").agg(F.min(F.struct("received_at", "event_id", "text")).alias("c"))
+    return word_counts(chosen.select(F.explode(tokenize("c.text", FEED_TOKENIZER)).alias("word")))
 
 
 def start_snapshot(words: DataFrame, sink: str, checkpoint: str, trigger: dict) -> StreamingQuery:
