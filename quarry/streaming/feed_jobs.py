@@ -9,9 +9,9 @@ stream's final state equals the batch result over the same events.
 
 State: running counts live in the state store behind a streaming aggregate
 and survive restarts through the checkpoint; they grow with the vocabulary
-and never expire, like the counts they replace.  Windowed counts take an
-optional ``lateness`` watermark to bound state; without it every window is
-kept, so late rows always count.
+and never expire.  The deduplicating count keeps one entry per status id.
+Windowed counts take an optional ``lateness`` watermark to bound state;
+without it every window is kept, so late rows always count.
 """
 
 from __future__ import annotations
