@@ -14,32 +14,32 @@ FEED_TOKENIZER = "regex_split"
 
 def feed_status_texts(spark: SparkSession, folder: str) -> DataFrame:
     """``(event_id, received_at, status_id, text)`` of every status row."""
-    return feed.status_texts(read_table(spark, folder, "feed_events"))
+    return feed.status_texts(read_table(spark, folder, "feed_events", spread_rows=True))
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Rows with a present payload that is not one complete JSON object."""
-    return feed.rejects(read_table(spark, folder, "feed_events"))
+    return feed.rejects(read_table(spark, folder, "feed_events", spread_rows=True))
 
 
 def feed_message_kinds(spark: SparkSession, folder: str) -> DataFrame:
     """Rows per message kind."""
-    return feed.message_kinds(read_table(spark, folder, "feed_events"))
+    return feed.message_kinds(read_table(spark, folder, "feed_events", spread_rows=True))
 
 
 def feed_statuses_per_user(spark: SparkSession, folder: str) -> DataFrame:
     """``(user_id, screen_name, statuses)``: status rows per author."""
-    return feed.statuses_per_user(read_table(spark, folder, "feed_events"))
+    return feed.statuses_per_user(read_table(spark, folder, "feed_events", spread_rows=True))
 
 
 def feed_deleted_statuses(spark: SparkSession, folder: str) -> DataFrame:
     """``(event_id, received_at, status_id, deleted_at)`` of statuses whose id any deletion notice names."""
-    return feed.deleted_statuses(read_table(spark, folder, "feed_events"))
+    return feed.deleted_statuses(read_table(spark, folder, "feed_events", spread_rows=True))
 
 
 def feed_word_count_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over the texts of all status rows (re-deliveries included)."""
-    statuses = feed.status_texts(read_table(spark, folder, "feed_events"), keep=())
+    statuses = feed.status_texts(read_table(spark, folder, "feed_events", spread_rows=True), keep=())
     return count_words(statuses.select("text"), "text", FEED_TOKENIZER)
 
 
