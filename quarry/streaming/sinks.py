@@ -4,8 +4,9 @@ Two layouts, both append-only, so no job ever deletes earlier output:
 
 * **Changelog** (for ``update`` mode): every micro-batch appends its changed
   rows under ``batch_id=<n>``.  Running counts never decrease, so the current
-  value of a key is the maximum over the log; a re-executed batch writes the
-  same values again and changes nothing.
+  value of a key is the maximum over the log (and a choice that only moves to
+  an earlier row is the minimum); a re-executed batch writes the same values
+  again and changes nothing.
 * **Versions** (for results replaced as a whole: snapshots, rankings,
   summaries): each publication goes to ``version=<n>/attempt=<id>`` and every
   row records how many rows the publication holds.  Readers take the highest
