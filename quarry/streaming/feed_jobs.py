@@ -177,7 +177,8 @@ def start_top_words(words: DataFrame, sink: str, checkpoint: str, k: int = 10,
 
 
 def top_words(spark: SparkSession, sink: str) -> DataFrame:
-    return sinks.read_version(spark, sink, RANKED_WORDS)[1]
+    """The latest published ranking (at most k rows), in rank order."""
+    return sinks.read_version(spark, sink, RANKED_WORDS)[1].orderBy("rank")
 
 
 # ---------------------------------------------------------------------------
