@@ -18,6 +18,7 @@ from quarry.session import build_session
 
 
 def resolve(job: str):
+    """The job function named ``<module>.<function>`` in ``quarry.plans``."""
     module, _, name = job.partition(".")
     if not module or not name or name.startswith("_"):
         raise SystemExit(f"JOB must look like <module>.<function>, got {job!r}")
@@ -28,6 +29,7 @@ def resolve(job: str):
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run the job and show or write its result."""
     ap = argparse.ArgumentParser(prog="python -m quarry", description="Run a quarry job over a folder of tables.")
     ap.add_argument("job", help="<module>.<function> in quarry.plans, e.g. wordcount.top_words")
     ap.add_argument("folder", help="folder holding the input tables as <name>.parquet")

@@ -35,6 +35,7 @@ def token_hash(token) -> Column:
 
 
 def space_tokens(text) -> Column:
+    """Pieces between single spaces, empty ones included."""
     return F.split(_col(text), " ", -1)
 
 

@@ -37,18 +37,22 @@ def _col(c) -> Column:
 
 
 def whitespace_tokens(text) -> Column:
+    """Runs of characters other than ASCII whitespace."""
     return F.array_remove(F.split(_col(text), ASCII_WS + "+", -1), F.lit(""))
 
 
 def space_tokens(text) -> Column:
+    """Pieces between single spaces, empty ones included."""
     return F.split(_col(text), " ", -1)
 
 
 def delimiter_tokens(text) -> Column:
+    """Runs of characters other than the six delimiters."""
     return F.array_remove(F.split(_col(text), DELIMITERS + "+", -1), F.lit(""))
 
 
 def regex_split_tokens(text) -> Column:
+    """Whitespace-run split with a leading empty token kept and trailing ones dropped."""
     t = _col(text)
     stripped = F.rtrim(t, F.lit(ASCII_WS_CHARS))
     return (F.when((stripped == "") & (t != ""), F.array().cast("array<string>"))

@@ -32,6 +32,7 @@ def with_address_fields(df: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def address_flags(df: DataFrame, line_col: str = "line", keep=("line_id",)) -> DataFrame:
+    """``(*keep, line, valid)`` for every row; a null line is invalid."""
     valid = F.coalesce(ustrip(line_col).rlike(ADDRESS_PATTERN), F.lit(False))
     return df.select(*keep, line_col, valid.alias("valid"))
 

@@ -83,6 +83,7 @@ def rejects(df: DataFrame, payload_col: str = "payload", keep=("event_id", "rece
 
 
 def message_kinds(df: DataFrame, payload_col: str = "payload") -> DataFrame:
+    """``(kind, rows)``: rows per message kind."""
     return parse_payloads(df, payload_col).groupBy("kind").agg(F.count(F.lit(1)).alias("rows"))
 
 

@@ -122,6 +122,7 @@ def publish(spark: SparkSession, out: str, run_id: str, step: int, centroids: Se
 
 
 def read_published(spark: SparkSession, out: str) -> DataFrame | None:
+    """Every published step under ``out``, or None before the first one."""
     try:
         return spark.read.option("basePath", out).parquet(out)
     except AnalysisException:

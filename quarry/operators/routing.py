@@ -31,14 +31,17 @@ def parse_records(df: DataFrame, line_col: str = "line") -> DataFrame:
 
 
 def routed(parsed: DataFrame, keep: Sequence[str] = ("line_id",)) -> DataFrame:
+    """Well-formed rows with label 1 or 0 and their two values."""
     return parsed.where(F.col("route").isin(*LABELS)).select(*keep, "label", "x", "y")
 
 
 def rejected(parsed: DataFrame, keep: Sequence[str] = ("line_id",), line_col: str = "line") -> DataFrame:
+    """Rows with an accepted label but missing or colon-less feature tokens."""
     return parsed.where(F.col("route") == "rejected").select(*keep, "label", line_col)
 
 
 def route_summary(parsed: DataFrame, by: str = "file_path") -> DataFrame:
+    """Per group: rows routed to 1 and 0, dropped and rejected."""
     def n(route):
         return F.count(F.when(F.col("route") == route, True)).alias(
             {"1": "ones", "0": "zeros"}.get(route, route))

@@ -170,18 +170,22 @@ def _tokenized(spark: SparkSession, folder: str, mode: str) -> DataFrame:
 
 
 def tokenize_whitespace(spark: SparkSession, folder: str) -> DataFrame:
+    """``(line_id, tokens)``: runs of non-ASCII-whitespace characters."""
     return _tokenized(spark, folder, "whitespace")
 
 
 def tokenize_space(spark: SparkSession, folder: str) -> DataFrame:
+    """``(line_id, tokens)``: cut at every single space, empty tokens kept."""
     return _tokenized(spark, folder, "space")
 
 
 def tokenize_delimiters(spark: SparkSession, folder: str) -> DataFrame:
+    """``(line_id, tokens)``: cut at spaces, double quotes, commas, parentheses and asterisks."""
     return _tokenized(spark, folder, "delimiters")
 
 
 def tokenize_regex_split(spark: SparkSession, folder: str) -> DataFrame:
+    """``(line_id, tokens)``: whitespace-run split, leading empty token kept, trailing ones dropped."""
     return _tokenized(spark, folder, "regex_split")
 
 

@@ -65,6 +65,7 @@ SCHEMAS = {
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of the Parquet file of table ``name`` in ``folder``."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

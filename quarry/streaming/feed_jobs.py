@@ -57,6 +57,7 @@ def status_words(events: DataFrame, keep=()) -> DataFrame:
 
 
 def word_counts(words: DataFrame) -> DataFrame:
+    """``(word, count)`` occurrences of each word."""
     return words.groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -85,11 +86,13 @@ def _ingested(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def ingested_statuses(spark: SparkSession, sink: str) -> DataFrame:
+    """Status rows committed to the ingest sink."""
     return _ingested(spark, sink).where(F.col("output") == "status").select(
         "event_id", "received_at", "status_id", "text")
 
 
 def quarantined_payloads(spark: SparkSession, sink: str) -> DataFrame:
+    """Unparseable payloads committed to the ingest sink."""
     return _ingested(spark, sink).where(F.col("output") == "rejects").select("event_id", "received_at", "payload")
 
 
@@ -103,6 +106,7 @@ def start_running_counts(words: DataFrame, sink: str, checkpoint: str, trigger:
 
 
 def running_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Current running counts: the largest count per word in the changelog."""
     return sinks.latest_values(spark, sink, WORD_COUNTS, ["word"])
 
 
@@ -153,6 +157,7 @@ def start_snapshot(words: DataFrame, sink: str, checkpoint: str, trigger: dict)
 
 
 def snapshot(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest complete published snapshot of running counts."""
     return sinks.read_version(spark, sink, WORD_COUNTS)[1]
 
 
@@ -197,10 +202,12 @@ def start_window_counts(events: DataFrame, sink: str, checkpoint: str, trigger:
 
 
 def window_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Current counts per window and word."""
     return sinks.latest_values(spark, sink, WINDOW_COUNTS, ["window_start", "word"])
 
 
 def window_top_words(spark: SparkSession, sink: str, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent words of every window."""
     return rank_top(window_counts(spark, sink), k, by=["window_start"])
 
 
@@ -216,6 +223,7 @@ def start_distinct_estimate(words: DataFrame, sink: str, checkpoint: str, trigge
 
 
 def distinct_estimate(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest distinct-word estimate."""
     return sinks.latest_row(spark, sink, DISTINCT_ESTIMATE)
 
 

@@ -37,6 +37,7 @@ def start_sentence_sink(sentences: DataFrame, sink: str, checkpoint: str, trigge
 
 
 def read_sentences(spark: SparkSession, sink: str) -> DataFrame:
+    """Sentences committed to the file sink."""
     try:
         return spark.read.schema(SENTENCES).parquet(sink)
     except Exception:
@@ -50,4 +51,5 @@ def start_sentence_word_count(sentences: DataFrame, sink: str, checkpoint: str,
 
 
 def sentence_word_counts(spark: SparkSession, sink: str) -> DataFrame:
+    """Current running counts of the sentence words."""
     return sinks.latest_values(spark, sink, WORD_COUNTS, ["word"])
