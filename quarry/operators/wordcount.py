@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import ascii_blank, count_char, to_bigint_strict, ustrip
-from quarry.functions.tokenize import first_field, tokenize, whitespace_tokens
+from quarry.functions.tokenize import ASCII_WS, first_field, tokenize
+
+# One whitespace word: a maximal run of characters other than ASCII whitespace.
+WORD_RUN = "[^" + ASCII_WS[1:] + "+"
 
 
 def explode_words(df: DataFrame, text_col: str = "line", mode: str = "whitespace",
@@ -60,7 +63,7 @@ def tokens_per_file(df: DataFrame, text_col: str = "line", file_col: str = "file
     return df.groupBy(file_col).agg(
         F.count(F.lit(1)).alias("lines"),
         F.count(F.when(ascii_blank(t), True)).alias("blank_lines"),
-        F.sum(F.size(whitespace_tokens(t))).cast("bigint").alias("words"),
+        F.sum(F.regexp_count(t, F.lit(WORD_RUN))).cast("bigint").alias("words"),
         F.sum(count_char(t, " ") + 1).cast("bigint").alias("space_tokens"),
     )
 
