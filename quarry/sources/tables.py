@@ -75,8 +75,11 @@ def spread(df: DataFrame) -> DataFrame:
     A small file with one row group is read by a single task; before heavy
     per-row work (tokenizing, JSON parsing, hashing) a round-robin
     repartition lets every core take part.  Large inputs already have at
-    least as many splits as cores, and for them this is a no-op.
+    least as many splits as cores, and for them this is a no-op.  Streaming
+    frames are returned unchanged: their splits are only known per batch.
     """
+    if df.isStreaming:
+        return df
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)

@@ -51,3 +51,9 @@ def test_spread_only_acts_on_scans_with_fewer_splits_than_cores(spark):
     assert spread(small).rdd.getNumPartitions() == cores
     wide = spark.range(1000).repartition(cores * 2)
     assert spread(wide) is wide
+
+
+def test_spread_leaves_streams_alone(spark):
+    from quarry.sources.tables import spread
+    stream = spark.readStream.format("rate").load()
+    assert spread(stream) is stream
