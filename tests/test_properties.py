@@ -139,3 +139,48 @@ def test_count_lines_match_python(spark, texts):
         want = py_count_line(texts[r["shard"]])
         got = (r["word"], r["count"]) if r["valid"] else None
         assert got == want, repr(texts[r["shard"]])
+
+
+# Payload fragments made up for the test: whole objects, pieces of objects and stray text.
+PAYLOAD_PARTS = st.sampled_from([
+    '{"id":1,"text":"a b"}', '{"delete":{"status":{"id":2}}}', '{"limit":{"track":1}}', '{"text":null}',
+    '{"text":5}', '{"warning":{}}', '{}', '[1]', '7', '"s"', '{"id":1,"text":"tr', ' ', '\t', 'x', '}', ',',
+    '{"a":1}', '"text":"y"', 'null', '{"text":"\\u00e9"}', '{"a":{"b":[1,{"c":"}"}]}}'])
+PAYLOADS = st.lists(st.lists(PAYLOAD_PARTS, max_size=3).map("".join), min_size=30, max_size=60)
+
+
+def py_kind(p):
+    import json
+
+    def no_dupes(pairs):
+        keys = [k for k, _ in pairs]
+        if len(keys) != len(set(keys)):
+            raise ValueError("duplicate key")
+        return dict(pairs)
+
+    if p.strip() == "":
+        return "keep_alive"
+    try:
+        o = json.loads(p, object_pairs_hook=no_dupes, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+    except ValueError:
+        return "malformed"
+    if not isinstance(o, dict):
+        return "malformed"
+    if "delete" in o:
+        return "delete"
+    if "limit" in o:
+        return "limit"
+    if isinstance(o.get("text"), str):
+        return "status"
+    if "text" in o:
+        return "status_without_text"
+    return "other"
+
+
+@SETTINGS
+@given(PAYLOADS)
+def test_feed_kinds_match_strict_python_json(spark, payloads):
+    from quarry.operators.feed import parse_payloads
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "event_id long, payload string")
+    for r in parse_payloads(df).collect():
+        assert r["kind"] == py_kind(payloads[r["event_id"]]), payloads[r["event_id"]]
