@@ -96,3 +96,15 @@ def test_random_points_are_repeatable_and_in_range(spark):
 def test_random_points_fit_runs(spark):
     out = cl.kmeans_random_points(spark, sf_dir("0.001")).collect()
     assert 1 <= len(out) <= 8
+
+
+def test_single_seed_moves_to_the_mean_of_all_points(spark):
+    pts, _ = _toy(spark)
+    res = km.fit(pts, [km.Centroid(5, -50.0, 80.0)], steps=3)
+    assert [(c.cluster_id, c.cx, c.cy, c.points) for c in res.centroids] == [(5, 5.0, 1.0, 5)]
+
+
+def test_empty_seed_set_is_rejected(spark):
+    pts, _ = _toy(spark)
+    with pytest.raises(ValueError):
+        km.fit(pts, [], steps=1)
