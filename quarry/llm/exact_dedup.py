@@ -47,9 +47,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     An empty table gives an empty result.
     """
     classes = stored(copy_classes(docs, id_col, text_col), "copy-classes")
-    rows = _hashed(docs, id_col, text_col).select("id", "digest").join(classes, "digest")
-    repeats = rows.groupBy("digest", "id", "keep_id", "group_size").agg(F.count("*").cast("int").alias("repeats"))
-    each = repeats.select("*", F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("nth"))
+    # Counting by id first leaves the join free to split a large group's rows over tasks.
+    repeats = _hashed(docs, id_col, text_col).groupBy("id", "digest").agg(F.count("*").cast("int").alias("repeats"))
+    each = repeats.join(classes, "digest").select("*", F.explode(F.sequence(F.lit(1), F.col("repeats"))).alias("nth"))
     return each.select(
         F.col("id").alias(id_col), "keep_id", "group_size",
         (F.col("id").eqNullSafe(F.col("keep_id")) & (F.col("nth") == 1)).alias("kept"),
