@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from quarry.llm.tables import stored
 
-SPLIT_BYTES = 32 << 20
+SPLIT_BYTES = 64 << 20
 LEAST_SHARED_BYTES = 1000
 _MAGIC = b"\x1f\x8b\x08"
 _READ = 1 << 18
@@ -169,7 +169,8 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
                 if rows:
                     yield _batch(rows)
 
-    return splits.repartition(F.xxhash64("file", "start")).mapInArrow(read, _RECORDS)
+    tasks = files.agg(F.sum(F.ceil(F.col("bytes") / split_bytes))).first()[0] or 1
+    return splits.repartition(int(tasks)).mapInArrow(read, _RECORDS)
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
