@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quarry.llm import exact_dedup, language_id, mixing, quality, simhash, token_counts, top_scores, toxicity, warc, word_bpe
 from quarry.llm.tables import held_out
@@ -87,17 +88,24 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", "found.lang_pred", "found.score")
 
 
-@F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
-def _digests(coded: pa.Array) -> pa.Array:
-    def sha256(data) -> str:
-        return hashlib.sha256(data).hexdigest()
+def _digests(coded: Column) -> Column:
+    """Token count and SHA-256 digests of a struct ``token_ids, decoded``; ids as little-endian 32-bit integers."""
 
-    ids, decoded = coded.field("token_ids"), coded.field("decoded")
-    return pa.StructArray.from_arrays(
-        [pa.array([len(one) for one in ids], pa.int64()),
-         pa.array([sha256(one.values.to_numpy().astype("<u4").tobytes()) for one in ids], pa.string()),
-         pa.array([sha256(one.as_py().encode()) for one in decoded], pa.string())],
-        ["n_tokens", "ids_sha256", "decoded_sha256"])
+    @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def digests(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in parts:
+            ids, decoded = part.field("token_ids"), part.field("decoded")
+            yield pa.StructArray.from_arrays(
+                [pa.array([len(one) for one in ids], pa.int64()),
+                 pa.array([_sha256(one.values.to_numpy().astype("<u4").tobytes()) for one in ids], pa.string()),
+                 pa.array([_sha256(one.as_py().encode()) for one in decoded], pa.string())],
+                ["n_tokens", "ids_sha256", "decoded_sha256"])
+
+    return digests(coded)
+
+
+def _sha256(data: bytes) -> str:
+    return hashlib.sha256(data).hexdigest()
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:

@@ -22,7 +22,7 @@ from quarry.llm.tables import keep
 
 UNDETERMINED = "und"
 ORDER = 3
-_BYTES_AT_ONCE = 4_000_000
+_BYTES_AT_ONCE = 1_000_000
 _START = ord("\n")  # stands before the first byte of a text
 
 
@@ -43,7 +43,7 @@ def _joined(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _parts(texts: pa.Array):
-    """Non-empty texts as UTF-8 in lists of a few million bytes: ``(positions, texts)``."""
+    """Non-empty texts as UTF-8 in lists of about a million bytes: ``(positions, texts)``."""
     at, some, size = [], [], 0
     for position, text in enumerate(texts):
         if text.is_valid and (data := text.as_py().encode()):

@@ -21,7 +21,7 @@ from quarry.llm.tables import keep, stored
 _FEATURE = re.compile(r"\w+|[^\w\s]+")
 _BUCKETS = 1 << 15
 _CHARS_AT_ONCE = 1_000_000
-_MOST_WORDS = 600_000
+_MOST_WORDS = 400_000
 _PACE = 1000.0  # of the weights, which a text's length divides
 _REPEAT = 0  # the bucket that counts words equal to the one before
 

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, functions as F
 from quarry.session import new_work_dir
 
 _kept: dict = {}
-_MOST_KEPT = 4
+_MOST_KEPT = 2
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

@@ -25,7 +25,7 @@ from quarry.llm.tables import keep
 
 CHUNK_CHARS = 1 << 16
 OVERLAP_CHARS = 1 << 10
-_MOST_PIECES = 600_000
+_MOST_PIECES = 400_000
 
 # A run of letters before an ASCII character that is none, or else all up to the next white space.
 _PLAIN_PIECE = re.compile(r"\s*[^\W\d_]+(?=[\t-\r -@\[-`{-~]|$)|\s*\S+|\s+")

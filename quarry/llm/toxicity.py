@@ -26,7 +26,7 @@ QUOTED = 0.1  # what a match in quoted or reported speech keeps of its weight
 WINDOW_CHARS = 60
 _STEM_LENGTHS = range(4, 11)
 _SHORTEST_MISSPELLED = 5
-_MOST_WORDS = 600_000
+_MOST_WORDS = 400_000
 _CHARS_AT_ONCE = 1_000_000
 _OPENING, _CLOSING = "\"“„«‹‘", "\"”“»›’"
 # Words that introduce what somebody else said, in English, German, French and Spanish.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -21,8 +22,8 @@ from tokenizers import Tokenizer
 from quarry.llm.tables import keep
 
 _NONE = np.iinfo(np.int64).max
-_MOST_PIECES = 600_000
-_CHARS_AT_ONCE = 4_000_000
+_MOST_PIECES = 400_000
+_CHARS_AT_ONCE = 1_000_000
 # A run of letters before an ASCII character that is none, or else all up to the next ASCII white space.
 # (The letter U+0130 is left out: its lower case ends in a mark that joins what follows.)
 _PIECE = re.compile(r"[^\W\d_\u0130]+(?=[\t-\r -@\[-`{-~]|$)|[^\t-\r ]+")
@@ -137,17 +138,19 @@ class WordBpe:
         return " ".join(map(self._names.__getitem__, ids.tolist()))
 
 
-def batches(texts: pa.Array):
-    """Lists of texts (null as empty) of a few million characters each, however long a single one is."""
+def batches(columns: Iterator[pa.Array]) -> Iterator[list[str]]:
+    """Lists of texts (null as empty) of about a million characters each, however long a single one is."""
     some, chars = [], 0
-    for text in texts:
-        some.append(text.as_py() or "")
-        chars += len(some[-1])
-        if chars > _CHARS_AT_ONCE:
+    for texts in columns:
+        for text in texts:
+            some.append(text.as_py() or "")
+            chars += len(some[-1])
+            if chars > _CHARS_AT_ONCE:
+                yield some
+                some, chars = [], 0
+        if some:
             yield some
             some, chars = [], 0
-    if some:
-        yield some
 
 
 def codec(tokenizer_path: str):
@@ -161,9 +164,8 @@ def encode(text: Column, tokenizer_path: str) -> Column:
     load = codec(tokenizer_path)
 
     @F.arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        found = [load().encode(some) for some in batches(texts)]
-        return pa.concat_arrays(found) if found else pa.array([], pa.list_(pa.int32()))
+    def ids(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (load().encode(some) for some in batches(columns))
 
     return ids(text)
 
@@ -184,11 +186,10 @@ def encode_and_decode(text: Column, tokenizer_path: str) -> Column:
     load = codec(tokenizer_path)
 
     @F.arrow_udf("token_ids array<int>, decoded string")
-    def both(texts: pa.Array) -> pa.Array:
-        ids = [load().encode(some) for some in batches(texts)]
-        decoded = [_decoded(load(), some) for some in ids]
-        return pa.StructArray.from_arrays([pa.concat_arrays(ids) if ids else pa.array([], pa.list_(pa.int32())),
-                                           pa.concat_arrays(decoded) if ids else pa.array([], pa.string())], ["token_ids", "decoded"])
+    def both(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for some in batches(columns):
+            ids = load().encode(some)
+            yield pa.StructArray.from_arrays([ids, _decoded(load(), ids)], ["token_ids", "decoded"])
 
     return both(text)
 
