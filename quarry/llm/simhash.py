@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from quarry.llm.components import components
-from quarry.llm.tables import stored
+from quarry.llm.tables import release, stored
 
 _SHINGLES_AT_ONCE = 1 << 16
 
@@ -45,6 +45,7 @@ def fingerprint(text: Column, shingle_words: int = 3, seed: int = 42) -> Column:
 
     @F.arrow_udf("long")
     def simhash(texts: pa.Array) -> pa.Array:
+        release()
         values = np.fromiter((fingerprint_of(t.as_py(), shingle_words, seed) for t in texts), dtype=np.uint64,
                              count=len(texts))
         return pa.array(values.view(np.int64))

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, functions as F
 
 from quarry.session import new_work_dir
 
-_kept: dict = {}
-_MOST_KEPT = 2
+_kept: dict[str, tuple[int, object]] = {}
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,12 +24,25 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 def keep(key: str, build: Callable):
-    """The value of ``build()``, made once per Python worker for each ``key``."""
+    """The value of ``build()``, made once per Python worker for each ``key``.
+
+    Workers outlive their stage, so what earlier stages kept is dropped first.
+    """
+    release()
     if key not in _kept:
-        while len(_kept) >= _MOST_KEPT:
-            _kept.pop(next(iter(_kept)))
-        _kept[key] = build()
-    return _kept[key]
+        _kept[key] = _stage(), build()
+    return _kept[key][1]
+
+
+def release() -> None:
+    """Drop what this Python worker kept for other stages."""
+    for key in [key for key, (stage, _) in _kept.items() if stage != _stage()]:
+        _kept.pop(key)
+
+
+def _stage() -> int:
+    context = TaskContext.get()
+    return context.stageId() if context else -1
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 from quarry.llm.tables import keep
 
 _NONE = np.iinfo(np.int64).max
-_MOST_PIECES = 400_000
+_MOST_PIECES = 200_000
 _CHARS_AT_ONCE = 1_000_000
 # A run of letters before an ASCII character that is none, or else all up to the next ASCII white space.
 # (The letter U+0130 is left out: its lower case ends in a mark that joins what follows.)
