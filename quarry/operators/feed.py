@@ -3,7 +3,7 @@
 A payload is *absent* when null or empty after stripping whitespace.  It is
 *parsed* only if the whole text is one JSON object.  Spark's JSON parser
 stops after the first value, so the payload is parsed inside a wrapper,
-``[<payload>, "<end marker>"]``: the wrapper parses to exactly two elements
+``[<payload>, "<end marker>"]``, the marker being the payload's own hash: the wrapper parses to exactly two elements
 ending in the marker only when the payload is one complete JSON value;
 trailing text, truncated text and a second value all break it.
 
@@ -15,12 +15,11 @@ JSON string), ``status_without_text`` (``text`` present but not a string),
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import UNICODE_WS
 
-END_MARKER = "__quarry_end_of_payload__"
 KINDS = ("keep_alive", "malformed", "delete", "limit", "status", "status_without_text", "other")
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
@@ -40,16 +39,19 @@ def parse_payloads(df: DataFrame, payload_col: str = "payload",
     taken in one cast of the object to a struct of variants (absent keys give
     SQL NULL, a JSON ``null`` gives a variant null, a non-object gives NULL).
     """
+    # A repeated key does not make an object invalid; the setting is needed in any session.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     p = F.col(payload_col)
-    wrapped = F.concat(F.lit("["), p, F.lit(f',"{END_MARKER}"]'))
+    marker = F.md5(p)
+    wrapped = F.concat(F.lit("["), p, F.lit(',"'), marker, F.lit('"]'))
     # "Nothing but whitespace" fails at the first character of a real payload,
     # so this test costs almost nothing per message.
     blank = p.rlike(f"\\A{UNICODE_WS}*\\z")
     staged = df.select("*", blank.alias("_blank"), F.try_parse_json(wrapped).alias("_w"))
     staged = staged.select(
         "*",
-        F.expr(f"try_variant_get(_w, '$[1]', 'string') = '{END_MARKER}' "
-               f"AND variant_get(_w, '$[2]') IS NULL").alias("_whole"),
+        ((F.expr("try_variant_get(_w, '$[1]', 'string')") == marker)
+         & F.expr("variant_get(_w, '$[2]') IS NULL")).alias("_whole"),
         F.expr(f"try_variant_get(_w, '$[0]', '{_FIELDS}')").alias("_o"))
     text_type = F.expr("schema_of_variant(_o.text)")
     kind = (F.when(p.isNull() | F.col("_blank"), "keep_alive")
@@ -66,11 +68,18 @@ def parse_payloads(df: DataFrame, payload_col: str = "payload",
                        F.expr("try_variant_get(_o.id, '$', 'bigint')"))
     out = out.select("*", F.when(is_status, status_id).alias("status_id"),
                      F.when(is_status, F.expr("variant_get(_o.text, '$', 'string')")).alias("text"),
-                     *[F.when(F.col("_whole"), F.expr(f"try_variant_get(_w, '$[0]{path[1:]}', '{typ}')")).alias(name)
+                     *[F.when(F.col("_whole"), _typed(path, typ)).alias(name)
                        for name, (path, typ) in (extra or {}).items()])
     return out.drop("_w", "_blank", "_whole", "_o")
 
 
+def _typed(path: str, typ: str) -> Column:
+    """The value at ``path`` of the payload, null if its JSON type is not ``typ``."""
+    value = F.expr(f"try_variant_get(_w, '$[0]{path[1:]}', '{typ}')")
+    kinds = _INTEGER_TYPES if typ == "bigint" else (typ.upper(),)
+    return F.when(F.expr(f"schema_of_variant(try_variant_get(_w, '$[0]{path[1:]}', 'variant'))").isin(*kinds), value)
+
+
 def status_texts(df: DataFrame, payload_col: str = "payload",
                  keep=("event_id", "received_at")) -> DataFrame:
     """``(*keep, status_id, text)`` of every status row; repeats kept."""

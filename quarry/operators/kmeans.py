@@ -21,13 +21,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
-
-
-# Up to this many centroids the comparison is unrolled into one codegen'd
-# ``least``; beyond it the same rule runs as a higher-order function over a
-# literal array (exact, only slower per point).
-UNROLL_LIMIT = 64
+from pyspark.errors import AnalysisException
 
 CENTROID_SCHEMA = T.StructType([
     T.StructField("cluster_id", T.LongType()),
@@ -62,12 +56,6 @@ def nearest(centroids: Sequence[Centroid], x: str = "x", y: str = "y") -> Column
     if not centroids:
         raise ValueError("k-means needs at least one centroid")
     cs = sorted(centroids, key=lambda c: c.cluster_id)
-    if len(cs) <= UNROLL_LIMIT:
-        cands = []
-        for c in cs:
-            d2 = f"(({x} - {_dlit(c.cx)}) * ({x} - {_dlit(c.cx)}) + ({y} - {_dlit(c.cy)}) * ({y} - {_dlit(c.cy)}))"
-            cands.append(f"named_struct('distance', sqrt({d2}), 'cluster_id', {int(c.cluster_id)}L, 'd2', {d2})")
-        return F.expr(cands[0] if len(cands) == 1 else f"least({', '.join(cands)})")
     arr = ", ".join(f"named_struct('id', {int(c.cluster_id)}L, 'cx', {_dlit(c.cx)}, 'cy', {_dlit(c.cy)})"
                     for c in cs)
     d2 = f"(({x} - c.cx) * ({x} - c.cx) + ({y} - c.cy) * ({y} - c.cy))"
@@ -117,7 +105,7 @@ def publish(spark: SparkSession, out: str, run_id: str, step: int, centroids: Se
     of centroids of its step, so a reader can tell a complete step apart.
     """
     rows = [(c.cluster_id, float(c.cx), float(c.cy), c.points, len(centroids)) for c in centroids]
-    (spark.createDataFrame(rows, PUBLISHED_SCHEMA).coalesce(1)
+    (spark.createDataFrame(rows or [(None, None, None, None, 0)], PUBLISHED_SCHEMA).coalesce(1)
      .write.parquet(f"{out}/run={run_id}/step={step:04d}"))
 
 
@@ -125,14 +113,19 @@ def read_published(spark: SparkSession, out: str) -> DataFrame | None:
     """Every published step under ``out``, or None before the first one."""
     try:
         return spark.read.option("basePath", out).parquet(out)
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
 def _latest_complete(df: DataFrame):
-    """``(run, step)`` of the highest step whose file holds all its centroids."""
+    """``(run, step)`` of the newest run's highest step whose file holds all its centroids.
+
+    A step without centroids holds one row of nulls.
+    """
     found = (df.groupBy("run", "step").agg(F.count(F.lit(1)).alias("n"), F.max("centroids").alias("k"))
-             .where("n = k").orderBy(F.col("step").desc(), F.col("run")).limit(1).collect())
+             .where("n = greatest(k, 1)").orderBy(F.col("run").desc(), F.col("step").desc()).limit(1).collect())
     return (found[0]["run"], int(found[0]["step"])) if found else None
 
 
@@ -143,7 +136,7 @@ def latest_published(spark: SparkSession, out: str) -> tuple[int, list[Centroid]
     if latest is None:
         return 0, []
     run, step = latest
-    rows = df.where((F.col("run") == run) & (F.col("step") == step)).collect()
+    rows = df.where((F.col("run") == run) & (F.col("step") == step) & F.col("cluster_id").isNotNull()).collect()
     return step, sorted((Centroid(r["cluster_id"], r["cx"], r["cy"], r["points"]) for r in rows),
                         key=lambda c: c.cluster_id)
 
@@ -155,7 +148,7 @@ def published_centroids(spark: SparkSession, out: str) -> DataFrame:
     if latest is None:
         return spark.createDataFrame([], CENTROID_SCHEMA)
     run, step = latest
-    return (df.where((F.col("run") == run) & (F.col("step") == step))
+    return (df.where((F.col("run") == run) & (F.col("step") == step) & F.col("cluster_id").isNotNull())
             .select("cluster_id", "cx", "cy", "points"))
 
 
@@ -178,7 +171,7 @@ def fit(points: DataFrame, seeds: Sequence[Centroid], steps: int = 10, *,
     ``publish_to(step, centroids)`` is called after every step.  ``stop_after``
     ends the loop early at that step (used to stop and resume a run).
     """
-    if not seeds:
+    if not seeds and not start_step:
         raise ValueError("k-means needs at least one seed centroid")
     cached = points.select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
     # Publications run on one background thread, in step order, while the next
@@ -191,7 +184,7 @@ def fit(points: DataFrame, seeds: Sequence[Centroid], steps: int = 10, *,
         last = start_step
         end = steps if stop_after is None else min(steps, stop_after)
         for t in range(start_step + 1, end + 1):
-            new, cost = step_stats(cached, cents)
+            new, cost = step_stats(cached, cents) if cents else ([], 0.0)
             history.append((t - 1, len(cents), cost))
             cents = new
             last = t

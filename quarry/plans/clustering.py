@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,9 +16,6 @@ from quarry.sources.files import read_lines, write_tsv
 from quarry.sources.tables import POINT_LINES, START_CENTROIDS, table_path
 
 STEPS = 10
-# Seeds are collected to the driver and compiled into the assignment
-# expression; a seed table beyond this size is not a k-means seed set.
-MAX_SEEDS = 100_000
 
 COST_SCHEMA = T.StructType([T.StructField("step", T.IntegerType()),
                             T.StructField("centroids", T.LongType()),
@@ -32,7 +30,7 @@ def read_points(spark: SparkSession, path: str, input_format: str = "parquet") -
 
 
 def read_seeds(spark: SparkSession, path: str, input_format: str = "parquet") -> list[km.Centroid]:
-    """Seed centroids, checked for size.
+    """All seed centroids; like the fitted ones, they are the model and live on the driver.
 
     Parquet input is a ``(cluster_id, cx, cy)`` table.  Text input holds
     ``cx<TAB>cy`` lines; valid lines get ids 0, 1, ... in file-path and line
@@ -41,14 +39,12 @@ def read_seeds(spark: SparkSession, path: str, input_format: str = "parquet") ->
     if input_format == "text":
         lines = read_lines(spark, path, with_file="file_path")
         p = scan_points(lines, keep=("file_path",))
-        rows = p.limit(MAX_SEEDS + 1).collect()
+        rows = p.collect()
         order = sorted(range(len(rows)), key=lambda i: (rows[i]["file_path"], i))
         valid = [rows[i] for i in order if rows[i]["x"] is not None and rows[i]["y"] is not None]
         rows = [{"cluster_id": i, "cx": r["x"], "cy": r["y"]} for i, r in enumerate(valid)]
     else:
-        rows = spark.read.schema(START_CENTROIDS).parquet(path).limit(MAX_SEEDS + 1).collect()
-    if len(rows) > MAX_SEEDS:
-        raise ValueError(f"more than {MAX_SEEDS} seed centroids")
+        rows = spark.read.schema(START_CENTROIDS).parquet(path).collect()
     if not rows:
         raise ValueError("no seed centroids")
     return [km.Centroid(r["cluster_id"], r["cx"], r["cy"]) for r in rows]
@@ -82,17 +78,18 @@ def kmeans_step(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_fit_job(spark: SparkSession, points_path: str, seeds_path: str, output_path: str,
-                   steps: int = STEPS, stop_after: int | None = None, input_format: str = "parquet") -> DataFrame:
+                   steps: int = STEPS, stop_after: int | None = None, input_format: str = "parquet",
+                   resume: bool = False) -> DataFrame:
     """Run (or resume) a ``steps``-step fit, publishing centroids after every step.
 
-    If ``output_path`` already holds published steps, the run continues after
-    the last complete one; inputs are never modified.  Returns the centroids
+    A new fit replaces what readers find at ``output_path``.  With ``resume``, the
+    run continues after the last complete step published there; inputs are never modified.  Returns the centroids
     of the last published step.
     """
-    done, cents = km.latest_published(spark, output_path)
+    done, cents = km.latest_published(spark, output_path) if resume else (0, [])
     if done < steps and (stop_after is None or done < stop_after):
         seeds = cents if done > 0 else read_seeds(spark, seeds_path, input_format)
-        run_id = uuid.uuid4().hex[:12]
+        run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"  # newer runs sort last
         km.fit(read_points(spark, points_path, input_format), seeds, steps, start_step=done, stop_after=stop_after,
                publish_to=lambda t, c: km.publish(spark, output_path, run_id, t, c))
     return km.published_centroids(spark, output_path)
@@ -109,7 +106,7 @@ def kmeans_resume(spark: SparkSession, folder: str, stopped_after: int = 4) -> D
     out = new_work_dir(spark, "kmeans_resume")
     pts, seeds = table_path(folder, "point_lines"), table_path(folder, "start_centroids")
     kmeans_fit_job(spark, pts, seeds, out, stop_after=stopped_after)
-    return kmeans_fit_job(spark, pts, seeds, out)
+    return kmeans_fit_job(spark, pts, seeds, out, resume=True)
 
 
 def kmeans_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,8 +117,7 @@ def kmeans_cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
              .agg(F.count(F.lit(1)).alias("points"), F.sum(F.col("distance") * F.col("distance")).alias("sse0"),
                   F.max("distance").alias("max_distance")))
     cents = _centroid_frame(spark, res.centroids).select("cluster_id")
-    # The centroid side has at most MAX_SEEDS rows, checked when the seeds were read.
-    return (cents.join(F.broadcast(stats), "cluster_id", "left")
+    return (cents.join(stats, "cluster_id", "left")
             .select("cluster_id", F.coalesce("points", F.lit(0)).cast("bigint").alias("points"),
                     F.coalesce("sse0", F.lit(0.0)).alias("sse"), "max_distance"))
 

@@ -18,14 +18,14 @@ from quarry.operators.wordcount import (approx_distinct_words, count_words, dist
                                         tokens_per_file as file_token_stats)
 from quarry.session import new_work_dir
 from quarry.sources.files import read_lines, read_tsv, write_lines, write_tsv
-from quarry.sources.tables import CORPUS_LINES, COUNT_LINES, read_table, spread, table_path
+from quarry.sources.tables import CORPUS_LINES, COUNT_LINES, read_table, table_path
 
 WORD_COUNT_SCHEMA = T.StructType([T.StructField("word", T.StringType()),
                                   T.StructField("count", T.LongType())])
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "corpus_lines", spread_rows=True)
+    return read_table(spark, folder, "corpus_lines")
 
 
 # ---------------------------------------------------------------------------
@@ -54,10 +54,10 @@ def read_corpus(spark: SparkSession, path: str, input_format: str = "parquet") -
     Text input gives ``file_path`` and ``line`` (no ids or corpus names).
     """
     if input_format == "text":
-        return spread(read_lines(spark, path, "line", with_file="file_path"))
+        return read_lines(spark, path, "line", with_file="file_path")
     if input_format != "parquet":
         raise ValueError(f"input_format must be 'parquet' or 'text', not {input_format!r}")
-    return spread(spark.read.schema(CORPUS_LINES).parquet(path))
+    return spark.read.schema(CORPUS_LINES).parquet(path)
 
 
 def word_count_job(spark: SparkSession, input_path: str, output_path: str,

@@ -6,6 +6,9 @@ read time instead of silently changing a job's types.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -69,27 +72,16 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread rows over the cluster when a scan yields fewer partitions than cores.
-
-    A small file with one row group is read by a single task; before heavy
-    per-row work (tokenizing, JSON parsing, hashing) a round-robin
-    repartition lets every core take part.  Large inputs already have at
-    least as many splits as cores, and for them this is a no-op.  Streaming
-    frames are returned unchanged: their splits are only known per batch.
-    """
-    if df.isStreaming:
-        return df
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """Scan ``<folder>/<name>.parquet`` with its declared schema."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
 
-def read_table(spark: SparkSession, folder: str, name: str, spread_rows: bool = False) -> DataFrame:
-    """Scan ``<folder>/<name>.parquet`` with its declared schema.
 
-    ``spread_rows`` applies :func:`spread` for jobs with heavy per-row work.
-    """
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    return spread(df) if spread_rows else df
+def read_or_empty(read: Callable[[], DataFrame], schema: T.StructType, spark: SparkSession) -> DataFrame:
+    """The table that ``read`` opens, or an empty one if its path does not exist yet; other errors pass."""
+    try:
+        return read()
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

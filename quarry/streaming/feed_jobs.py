@@ -25,6 +25,7 @@ from quarry.functions.tokenize import tokenize
 from quarry.operators import feed
 from quarry.operators.sketches import counters_for
 from quarry.operators.wordcount import rank_top
+from quarry.sources.tables import read_or_empty
 from quarry.streaming import sinks
 
 FEED_TOKENIZER = "regex_split"
@@ -79,10 +80,7 @@ def start_feed_ingest(events: DataFrame, sink: str, checkpoint: str, trigger: di
 
 
 def _ingested(spark: SparkSession, sink: str) -> DataFrame:
-    try:
-        return spark.read.schema(INGESTED).parquet(sink)
-    except Exception:
-        return spark.createDataFrame([], INGESTED)
+    return read_or_empty(lambda: spark.read.schema(INGESTED).parquet(sink), INGESTED, spark)
 
 
 def ingested_statuses(spark: SparkSession, sink: str) -> DataFrame:

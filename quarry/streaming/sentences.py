@@ -1,8 +1,8 @@
 """A synthetic sentence stream and its running word counts (a throughput workload).
 
 A ``rate`` source numbers rows; each row draws a sentence from the pool by a
-hash of its number, through a stream-static join against the broadcast pool
-(its size is checked when it is read).  The word count is the same running
+hash of its number, through a stream-static join against the pool, which may
+have any size.  The word count is the same running
 count as for the feed.
 """
 
@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.tokenize import tokenize
+from quarry.sources.tables import read_or_empty
 from quarry.streaming import sinks
 from quarry.streaming.feed_jobs import WORD_COUNTS, start_running_counts
 from quarry.streaming.sources import rate_stream, sampled_sentences, sentence_pool
@@ -38,10 +39,7 @@ def start_sentence_sink(sentences: DataFrame, sink: str, checkpoint: str, trigge
 
 def read_sentences(spark: SparkSession, sink: str) -> DataFrame:
     """Sentences committed to the file sink."""
-    try:
-        return spark.read.schema(SENTENCES).parquet(sink)
-    except Exception:
-        return spark.createDataFrame([], SENTENCES)
+    return read_or_empty(lambda: spark.read.schema(SENTENCES).parquet(sink), SENTENCES, spark)
 
 
 def start_sentence_word_count(sentences: DataFrame, sink: str, checkpoint: str, trigger: dict) -> StreamingQuery:

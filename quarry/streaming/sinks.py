@@ -21,7 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
+
+from quarry.sources.tables import read_or_empty
 
 
 def append_changes(path: str):
@@ -35,10 +36,7 @@ def append_changes(path: str):
 def read_changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """All changelog rows (with ``batch_id``), or an empty frame before the first batch."""
     full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], full)
+    return read_or_empty(lambda: spark.read.schema(full).parquet(path), full, spark)
 
 
 def latest_values(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
@@ -48,10 +46,10 @@ def latest_values(spark: SparkSession, path: str, schema: T.StructType, keys: Se
 
 
 def latest_row(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The row(s) written by the highest batch of a changelog."""
-    changes = read_changes(spark, path, schema)
-    last = changes.agg(F.max("batch_id")).first()[0]
-    return changes.where(F.col("batch_id") == F.lit(last)).drop("batch_id")
+    """The row written by the highest batch of a changelog; a batch written twice still gives one row."""
+    columns = [f.name for f in schema]
+    last = read_changes(spark, path, schema).agg(F.max(F.struct("batch_id", *columns)).alias("last"))
+    return last.where("last is not null").select(*[f"last.{c}" for c in columns])
 
 
 def write_version(df: DataFrame, path: str, version: int, rows: int) -> None:
@@ -67,10 +65,7 @@ def read_version(spark: SparkSession, path: str, schema: T.StructType,
     full = T.StructType(schema.fields + [T.StructField("_rows", T.LongType()),
                                          T.StructField("version", T.LongType()),
                                          T.StructField("attempt", T.StringType())])
-    try:
-        df = spark.read.schema(full).parquet(path)
-    except AnalysisException:
-        return None, spark.createDataFrame([], schema)
+    df = read_or_empty(lambda: spark.read.schema(full).parquet(path), full, spark)
     done = df.groupBy("version", "attempt").agg(F.count(F.lit(1)).alias("n"), F.max("_rows").alias("r")) \
         .where("n = r")
     if before is not None:

@@ -1,3 +1,5 @@
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,13 +47,32 @@ def test_toy_step_ties_and_vanishing(spark):
     assert a[4] == (0, 5.0)
 
 
-def test_unrolled_and_array_forms_agree(spark, monkeypatch):
-    pts = km.random_points(spark, 2000, seed=3)
-    seeds = [km.Centroid(i, (i * 37) % 200 - 100.0, (i * 53) % 200 - 100.0) for i in range(12)]
-    a = rows_of_spark(km.assign(pts, seeds))
-    monkeypatch.setattr(km, "UNROLL_LIMIT", 1)
-    b = rows_of_spark(km.assign(pts, seeds))
-    assert a == b
+@pytest.mark.parametrize("k", [1, 12, 65, 3000])
+def test_nearest_equals_brute_force_for_any_number_of_seeds(spark, k):
+    pts = km.random_points(spark, 300, seed=3)
+    seeds = [km.Centroid(i, (i * 37) % 2003 / 10 - 100.0, (i * 53) % 1999 / 10 - 100.0) for i in range(k)]
+    found = {r["point_id"]: r["cluster_id"] for r in km.assign(pts, seeds).collect()}
+    for p in pts.collect():
+        assert found[p["point_id"]] == min(
+            (math.sqrt((p["x"] - c.cx) * (p["x"] - c.cx) + (p["y"] - c.cy) * (p["y"] - c.cy)), c.cluster_id) for c in seeds)[1]
+
+
+def _fit(spark, folder, points, out, **options):
+    lines = spark.createDataFrame([(i, f"{x}\t{y}") for i, (x, y) in enumerate(points)], "point_id long, line string")
+    lines.write.mode("overwrite").parquet(f"{folder}/points")
+    seeds = spark.createDataFrame([(0, 0.0, 0.0), (1, 10.0, 10.0)], "cluster_id long, cx double, cy double")
+    seeds.write.mode("overwrite").parquet(f"{folder}/seeds")
+    return rows_of_spark(cl.kmeans_fit_job(spark, f"{folder}/points", f"{folder}/seeds", out, steps=2, **options))
+
+
+def test_second_fit_replaces_the_first(spark, tmp_path):
+    out = str(tmp_path / "out")
+    assert list(_fit(spark, tmp_path / "a", [(1, 1), (9, 9)], out)) == [(0, 1.0, 1.0, 1), (1, 9.0, 9.0, 1)]
+    assert list(_fit(spark, tmp_path / "b", [(2, 2)], out)) == [(0, 2.0, 2.0, 1)]
+
+
+def test_fit_without_a_valid_point_gives_no_centroids(spark, tmp_path):
+    assert not _fit(spark, tmp_path, [("x", 1)], str(tmp_path / "out"))
 
 
 def test_cost_never_rises(spark):
@@ -70,7 +91,7 @@ def test_resume_after_any_step_equals_full_fit(spark, s):
     if s:
         cl.kmeans_fit_job(spark, pts, seeds, out, stop_after=s)
         assert km.latest_published(spark, out)[0] == s
-    assert rows_of_spark(cl.kmeans_fit_job(spark, pts, seeds, out), 9) == full
+    assert rows_of_spark(cl.kmeans_fit_job(spark, pts, seeds, out, resume=True), 9) == full
 
 
 def test_partial_step_is_not_resumed(spark):

@@ -55,3 +55,16 @@ def test_payload_kinds(spark):
     got = {r["event_id"]: (r["kind"], r["status_id"], r["text"]) for r in feed.parse_payloads(df).collect()}
     for i, (p, kind, sid, text) in enumerate(PAYLOADS):
         assert got[i] == (kind, sid, text), p
+
+
+def test_payload_edge_cases(spark):
+    # Payloads made up for this test.
+    from quarry.operators import feed as ops
+    rows = ['{"id":1,"id":2,"text":"x"}', '{"text":"y"},"__quarry_end_of_payload__"] garbage',
+            '{"id":3,"text":"z","user":{"id":1.7}}', '{"id":4,"text":"z","user":{"id":"12"}}',
+            '{"id":5,"text":"z","user":{"id":12}}', '{"delete":{"status":{"id":"3"}}}']
+    df = spark.createDataFrame(list(enumerate(rows)), "event_id long, payload string").selectExpr("*", "timestamp_seconds(event_id) received_at")
+    assert [r["kind"] for r in ops.parse_payloads(df).orderBy("event_id").collect()] == \
+        ["status", "malformed", "status", "status", "status", "delete"]
+    assert [r["user_id"] for r in ops.statuses_per_user(df).collect()] == [12]
+    assert ops.deleted_statuses(df).count() == 0

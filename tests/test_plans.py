@@ -42,18 +42,3 @@ def test_line_jobs_read_only_needed_columns(spark):
 def test_feed_parsing_stays_in_the_jvm(spark):
     p = plan_of(feed.feed_message_kinds(spark, sf_dir("0.01")))
     assert "EvalPython" not in p and "partial_count" in p
-
-
-def test_spread_only_acts_on_scans_with_fewer_splits_than_cores(spark):
-    from quarry.sources.tables import spread
-    cores = spark.sparkContext.defaultParallelism
-    small = spark.range(100).coalesce(1)
-    assert spread(small).rdd.getNumPartitions() == cores
-    wide = spark.range(1000).repartition(cores * 2)
-    assert spread(wide) is wide
-
-
-def test_spread_leaves_streams_alone(spark):
-    from quarry.sources.tables import spread
-    stream = spark.readStream.format("rate").load()
-    assert spread(stream) is stream

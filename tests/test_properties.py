@@ -151,17 +151,10 @@ PAYLOADS = st.lists(st.lists(PAYLOAD_PARTS, max_size=3).map("".join), min_size=3
 
 def py_kind(p):
     import json
-
-    def no_dupes(pairs):
-        keys = [k for k, _ in pairs]
-        if len(keys) != len(set(keys)):
-            raise ValueError("duplicate key")
-        return dict(pairs)
-
     if p.strip() == "":
         return "keep_alive"
     try:
-        o = json.loads(p, object_pairs_hook=no_dupes, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
+        o = json.loads(p, parse_constant=lambda c: (_ for _ in ()).throw(ValueError(c)))
     except ValueError:
         return "malformed"
     if not isinstance(o, dict):
