@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from quarry.llm import exact_dedup, language_id, mixing, quality, simhash, token_counts, top_scores, toxicity, warc, word_bpe
-from quarry.llm.tables import held_out
+from quarry.llm.tables import held_out, label_sizes, with_labels
 from quarry.session import new_work_dir
 
 LONGEST_SEQUENCE = 1024
@@ -46,7 +46,11 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents", "doc_id", "text")
     rating = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
     labels = _table(spark, folder, "labels", "doc_id", rating.alias("rating"))
-    model = quality.fit(docs.where(~held_out()).join(labels, "doc_id"), "rating", grades=3)
+    labels = labels.where(~held_out() & F.col("rating").isNotNull())
+    sizes = label_sizes(labels, "rating")
+    shares = dict.fromkeys(sizes, quality.MOST_TEXTS / max(1, sum(sizes.values())))
+    rated = with_labels(docs, labels, "rating", shares, quality.SAMPLE)
+    model = quality.fit(rated, "rating", grades=3, sizes=sizes)
     graded = docs.select("doc_id", held_out().alias("held_out"), quality.grade(F.col("text"), model).alias("grade"))
     return graded.select("doc_id", "held_out", F.col("grade.expected_grade").alias("expected_grade"),
                          F.col("grade.reaches")[0].alias("reaches_1"), F.col("grade.reaches")[1].alias("reaches_2"),
@@ -64,8 +68,10 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a lexicon learned from the labelled ones."""
     docs = _table(spark, folder, "documents", "doc_id", "text")
-    labels = _table(spark, folder, "labels", "doc_id", "toxic")
-    lexicon = toxicity.fit(docs.where(~held_out()).join(labels, "doc_id"))
+    labels = _table(spark, folder, "labels", "doc_id", "toxic").where(~held_out() & F.col("toxic").isNotNull())
+    sizes = label_sizes(labels, "toxic")
+    shares = {label: toxicity.TEXTS_PER_LABEL / n for label, n in sizes.items()}
+    lexicon = toxicity.fit(with_labels(docs, labels, "toxic", shares, toxicity.SAMPLE), sizes=sizes)
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(F.col("text"), lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 

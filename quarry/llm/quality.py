@@ -16,9 +16,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from quarry.llm.tables import keep, stored
+from quarry.llm.tables import in_sample, keep, label_sizes, stored
 
 _FEATURE = re.compile(r"\w+|[^\w\s]+")
+MOST_TEXTS = 20_000
+SAMPLE = "quality"  # the name under which texts are drawn
 _BUCKETS = 1 << 15
 _CHARS_AT_ONCE = 1_000_000
 _MOST_WORDS = 400_000
@@ -73,16 +75,17 @@ def _gradient(model: QualityModel, values: np.ndarray, grades: np.ndarray) -> tu
 
 
 def fit(docs: DataFrame, grade_col: str, text_col: str = "text", id_col: str = "doc_id", grades: int = 3,
-        most_texts: int = 20_000, steps: int = 40) -> QualityModel:
+        most_texts: int = MOST_TEXTS, steps: int = 40, sizes: dict | None = None) -> QualityModel:
     """Fit the model to texts rated ``0 .. grades - 1``; other ratings and null are left out.
 
     It is fitted on a repeatable sample of about ``most_texts`` rated rows, as a
     Spark job per step: tasks sum gradients, and one row of sums per task comes
-    back.  Without any rated row all weights are zero.
+    back.  Without any rated row all weights are zero.  ``sizes`` tells how many
+    texts have each rating, if ``docs`` holds only a sample of them.
     """
     rated = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                         F.col(grade_col).cast("int").alias("grade")).where(F.col("grade").between(0, grades - 1))
-    sizes = {r["grade"]: r["count"] for r in rated.groupBy("grade").count().collect()}
+    sizes = label_sizes(rated, "grade") if sizes is None else sizes
     total = sum(sizes.values())
     # Thresholds start where the shares of the grades put them.
     above = np.array([sum(n for g, n in sizes.items() if g >= k) + 0.5 for k in range(1, grades)])
@@ -97,8 +100,7 @@ def fit(docs: DataFrame, grade_col: str, text_col: str = "text", id_col: str = "
                 "grade": batch.column("grade"),
                 "features": pa.array([features(t.as_py(), buckets) for t in batch.column("text")], pa.list_(pa.int32()))})
 
-    share = int(min(1.0, most_texts / total) * (1 << 30))
-    sample = rated.where(F.pmod(F.xxhash64("id", F.lit("quality")), F.lit(1 << 30)) < share)
+    sample = rated.where(in_sample(F.col("id"), SAMPLE, most_texts / total))
     sample = stored(sample.select("grade", "text").mapInArrow(hashed, "grade int, features array<int>"), "rated-features")
 
     total_used = max(1, sample.count())

@@ -19,11 +19,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from quarry.llm.tables import keep
+from quarry.llm.tables import in_sample, keep, label_sizes
 
 WORD = re.compile(r"[^\W_]+")
 QUOTED = 0.1  # what a match in quoted or reported speech keeps of its weight
 WINDOW_CHARS = 60
+TEXTS_PER_LABEL = 3000
+SAMPLE = "lexicon"  # the name under which texts are drawn
 _STEM_LENGTHS = range(4, 11)
 _SHORTEST_MISSPELLED = 5
 _MOST_WORDS = 400_000
@@ -204,22 +206,23 @@ def _family(text: Column) -> Column:
 
 
 def fit(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
-        texts_per_label: int = 3000, least_share: float = 0.04, most_terms: int = 5000) -> Lexicon:
+        texts_per_label: int = TEXTS_PER_LABEL, sizes: dict | None = None, least_share: float = 0.04, most_terms: int = 5000) -> Lexicon:
     """Learn the lexicon from a repeatable sample of about ``texts_per_label`` texts of each label.
 
     Near copies count once.  A term must occur in ``least_share`` of the toxic
     texts (and in four), in five standard deviations more than chance would
     have it, and its users must use it twenty times as often as clean texts do.  Of a stem and its longer forms, the longest that loses no
     use stands for all.  How far misspelled matches can be trusted is measured
-    on the same sample.  Without toxic texts the lexicon is empty.
+    on the same sample.  Without toxic texts the lexicon is empty.  ``sizes`` tells
+    how many texts have each label (1 and 0), if ``docs`` holds only a sample of them.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
                        (F.col(label_col) == 1).alias("label")).where("label is not null")
-    sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
+    sizes = label_sizes(rows, "label") if sizes is None else {bool(label): n for label, n in sizes.items()}
     if not sizes.get(True):
         return Lexicon([])
     share = F.when(F.col("label"), texts_per_label / sizes[True]).otherwise(texts_per_label / max(1, sizes.get(False, 0)))
-    sample = (rows.where(F.pmod(F.xxhash64("id", F.lit("lexicon")), F.lit(1 << 30)) < share * (1 << 30))
+    sample = (rows.where(in_sample(F.col("id"), SAMPLE, share))
               .withColumn("family", _family(F.col("text"))).dropDuplicates(["family", "label"]).select("text", "label"))
     sample = sample.cache()
     try:
