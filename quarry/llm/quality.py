@@ -24,7 +24,6 @@ SAMPLE = "quality"  # the name under which texts are drawn
 _BUCKETS = 1 << 15
 _CHARS_AT_ONCE = 1_000_000
 _MOST_WORDS = 400_000
-_PACE = 1000.0  # of the weights, which a text's length divides
 _REPEAT = 0  # the bucket that counts words equal to the one before
 
 
@@ -119,7 +118,16 @@ def fit(docs: DataFrame, grade_col: str, text_col: str = "text", id_col: str = "
             sums[_BUCKETS:] += by_threshold
         yield pa.RecordBatch.from_pydict({"sums": pa.array([sums.tobytes()], pa.binary())})
 
-    pace = np.append(np.full(_BUCKETS, _PACE), np.full(grades - 1, 0.5))
+    def shares(batches):
+        sums = np.zeros(_BUCKETS)
+        for batch in batches:
+            lengths = np.diff(batch.column("features").offsets.to_numpy())
+            sums += np.bincount(batch.column("features").flatten().to_numpy(), np.repeat(1 / np.maximum(lengths, 1), lengths), _BUCKETS)
+        yield pa.RecordBatch.from_pydict({"sums": pa.array([sums.tobytes()], pa.binary())})
+
+    # Steps are as long as the curvature allows, which follows from the mean text.
+    mean = sum(np.frombuffer(r["sums"]) for r in sample.select("features").mapInArrow(shares, "sums binary").collect()) / total_used
+    pace = np.append(np.full(_BUCKETS, 4 / max(1e-3, float(mean @ mean))), np.full(grades - 1, 0.5))
     speed = np.zeros(_BUCKETS + grades - 1)
     for _ in range(steps):  # gradient ascent with momentum on the whole sample; rare features move little
         gradient = sum(np.frombuffer(r["sums"]) for r in sample.mapInArrow(gradients, "sums binary").collect()) / total_used
