@@ -13,6 +13,7 @@ gets no points vanishes, so k can shrink; there is no convergence test.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -21,7 +22,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
+
+from quarry.sources.published import read_file, replace_file
 
 CENTROID_SCHEMA = T.StructType([
     T.StructField("cluster_id", T.LongType()),
@@ -29,7 +31,7 @@ CENTROID_SCHEMA = T.StructType([
     T.StructField("cy", T.DoubleType()),
     T.StructField("points", T.LongType()),
 ])
-PUBLISHED_SCHEMA = T.StructType(CENTROID_SCHEMA.fields + [T.StructField("centroids", T.LongType())])
+PUBLISHED_FILE = "centroids.json"
 
 
 @dataclass(frozen=True)
@@ -97,59 +99,30 @@ def cost_of(points: DataFrame, centroids: Sequence[Centroid]) -> float:
 # ---------------------------------------------------------------------------
 # Publishing centroids after each step
 
-def publish(spark: SparkSession, out: str, run_id: str, step: int, centroids: Sequence[Centroid]) -> None:
-    """Write a step's centroids as one file in ``<out>/run=<id>/step=<n>``.
-
-    The folder is new for every run and step and Spark's commit makes the
-    single file appear whole or not at all; each row also carries the number
-    of centroids of its step, so a reader can tell a complete step apart.
-    """
-    rows = [(c.cluster_id, float(c.cx), float(c.cy), c.points, len(centroids)) for c in centroids]
-    (spark.createDataFrame(rows or [(None, None, None, None, 0)], PUBLISHED_SCHEMA).coalesce(1)
-     .write.parquet(f"{out}/run={run_id}/step={step:04d}"))
-
-
-def read_published(spark: SparkSession, out: str) -> DataFrame | None:
-    """Every published step under ``out``, or None before the first one."""
-    try:
-        return spark.read.option("basePath", out).parquet(out)
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
-
-
-def _latest_complete(df: DataFrame):
-    """``(run, step)`` of the newest run's highest step whose file holds all its centroids.
+def publish(spark: SparkSession, out: str, step: int, centroids: Sequence[Centroid]) -> None:
+    """Replace the centroid table at ``out`` by a step's centroids.
 
-    A step without centroids holds one row of nulls.
+    Centroids are the model and live on the driver, so they are written as one
+    small file of JSON lines, without a Spark job.  Its first line names the step.
     """
-    found = (df.groupBy("run", "step").agg(F.count(F.lit(1)).alias("n"), F.max("centroids").alias("k"))
-             .where("n = greatest(k, 1)").orderBy(F.col("run").desc(), F.col("step").desc()).limit(1).collect())
-    return (found[0]["run"], int(found[0]["step"])) if found else None
+    lines = [{"step": step}] + [
+        {"cluster_id": c.cluster_id, "cx": float(c.cx), "cy": float(c.cy), "points": c.points} for c in centroids]
+    replace_file(spark, f"{out}/{PUBLISHED_FILE}", "".join(json.dumps(line) + "\n" for line in lines))
 
 
 def latest_published(spark: SparkSession, out: str) -> tuple[int, list[Centroid]]:
-    """The last completely published step and its centroids (``(0, [])`` if none)."""
-    df = read_published(spark, out)
-    latest = _latest_complete(df) if df is not None else None
-    if latest is None:
+    """The published step and its centroids (``(0, [])`` if none)."""
+    text = read_file(spark, f"{out}/{PUBLISHED_FILE}")
+    if text is None:
         return 0, []
-    run, step = latest
-    rows = df.where((F.col("run") == run) & (F.col("step") == step) & F.col("cluster_id").isNotNull()).collect()
-    return step, sorted((Centroid(r["cluster_id"], r["cx"], r["cy"], r["points"]) for r in rows),
-                        key=lambda c: c.cluster_id)
+    first, *rows = map(json.loads, text.splitlines())
+    return first["step"], [Centroid(**row) for row in rows]
 
 
 def published_centroids(spark: SparkSession, out: str) -> DataFrame:
-    """The latest complete published step as ``(cluster_id, cx, cy, points)``."""
-    df = read_published(spark, out)
-    latest = _latest_complete(df) if df is not None else None
-    if latest is None:
-        return spark.createDataFrame([], CENTROID_SCHEMA)
-    run, step = latest
-    return (df.where((F.col("run") == run) & (F.col("step") == step) & F.col("cluster_id").isNotNull())
-            .select("cluster_id", "cx", "cy", "points"))
+    """The published centroids as ``(cluster_id, cx, cy, points)``."""
+    rows = [(c.cluster_id, c.cx, c.cy, c.points) for c in latest_published(spark, out)[1]]
+    return spark.createDataFrame(rows, CENTROID_SCHEMA)
 
 
 # ---------------------------------------------------------------------------

@@ -1,18 +1,4 @@
-"""Bounded-memory summaries: frequent items with a guaranteed error.
-
-``frequent_items`` follows the mergeable Misra-Gries construction (Agarwal et
-al., "Mergeable Summaries", PODS 2012).  Each partition counts its items
-exactly with Arrow's ``value_counts`` and keeps only its ``k`` largest
-counters together with ``d``, the ``(k+1)``-th largest count.  An item dropped
-by a partition occurred there at most ``d`` times and ``d <= n_p / (k + 1)``.
-The summaries, at most ``k + 1`` rows per partition, are merged with a plain
-``groupBy`` shuffle, so the exchange no longer grows with the vocabulary.
-
-For an item with summed kept counts ``L`` and summed ``d`` of the partitions
-that kept it ``S``, the true count lies in ``[L, L + D - S]`` where ``D`` is
-the sum of all ``d``.  The estimate is the midpoint, so its error is at most
-``D / 2 <= N / (2 (k + 1))``.
-"""
+"""Bounded-memory summaries: frequent items with a guaranteed error."""
 
 from __future__ import annotations
 
@@ -20,65 +6,6 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from quarry.session import checkpoint_root
-
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("item", T.StringType()),
-    T.StructField("n", T.LongType()),
-    T.StructField("d", T.LongType()),
-    T.StructField("is_total", T.BooleanType()),
-])
-
-
-def counters_for(error: float) -> int:
-    """Counters per partition so that the midpoint error stays below ``error``·N."""
-    return int(math.ceil(1.0 / error))
-
-
-def _summarize_partition(k: int):
-    def run(batches):
-        import pyarrow as pa
-        import pyarrow.compute as pc
-
-        parts = []
-        pending = 0
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            vc = pc.value_counts(batch.column(0))
-            parts.append(pa.table({"item": vc.field("values"), "n": vc.field("counts")}))
-            pending += 1
-            if pending >= 32:
-                parts = [pa.concat_tables(parts).group_by("item").aggregate([("n", "sum")])
-                         .rename_columns(["item", "n"])]
-                pending = 1
-        if not parts:
-            return
-        counts = pa.concat_tables(parts).group_by("item").aggregate([("n", "sum")]) \
-            .rename_columns(["item", "n"])
-        total = pc.sum(counts.column("n")).as_py() or 0
-        d = 0
-        if counts.num_rows > k:
-            counts = counts.sort_by([("n", "descending")])
-            d = counts.column("n")[k].as_py()
-            counts = counts.slice(0, k)
-        rows = counts.num_rows
-        yield pa.RecordBatch.from_pydict({
-            "item": pa.concat_arrays([counts.column("item").combine_chunks().cast(pa.string()),
-                                      pa.array([None], pa.string())]),
-            "n": pa.concat_arrays([counts.column("n").combine_chunks().cast(pa.int64()),
-                                   pa.array([total], pa.int64())]),
-            "d": pa.array([d] * (rows + 1), pa.int64()),
-            "is_total": pa.array([False] * rows + [True], pa.bool_()),
-        })
-    return run
-
-
-def partition_summaries(df: DataFrame, item_col: str, k: int) -> DataFrame:
-    """Per partition: its ``k`` largest exact counters and one total row."""
-    return df.select(F.col(item_col).cast("string")).mapInArrow(_summarize_partition(k), SUMMARY_SCHEMA)
 
 
 def frequent_items(df: DataFrame, item_col: str, support: float = 0.001,
@@ -89,20 +16,17 @@ def frequent_items(df: DataFrame, item_col: str, support: float = 0.001,
     least ``support``·N is reported, none below ``support``·N/2 is, and each
     ``approx_count`` is within ``error``·N of the true count.  Requires
     ``error <= support / 4``.
+
+    Each task keeps one sketch of fixed size, whatever the number of distinct
+    items, and only sketches are shuffled.  Works on streams too, where the
+    sketch is the state.
     """
     if not 0 < error <= support / 4:
         raise ValueError("error must be positive and at most support / 4")
-    k = counters_for(error)
-    summaries = partition_summaries(df.where(F.col(item_col).isNotNull()), item_col, k)
-    # The summaries are small (k + 1 rows per partition); materialise them once
-    # in the checkpoint folder so the totals and the candidates share one pass.
-    checkpoint_root(df.sparkSession)
-    summaries = summaries.checkpoint(eager=True)
-    totals = summaries.where("is_total").agg(F.sum("n").alias("N"), F.sum("d").alias("D")).first()
-    n_all, d_all = int(totals["N"] or 0), int(totals["D"] or 0)
-    threshold = 0.75 * support * n_all
-    cands = summaries.where(~F.col("is_total")).groupBy("item").agg(
-        F.sum("n").alias("L"), F.sum("d").alias("S"))
-    estimate = F.col("L") + (F.lit(d_all) - F.col("S")) / 2.0
-    return (cands.where(estimate >= threshold)
-            .select(F.col("item").alias(item_col), F.round(estimate).cast("bigint").alias("approx_count")))
+    # A sketch of m tracked items overcounts by less than 2.7 / m of all rows.
+    tracked, most = math.ceil(4 / error), math.ceil(2 / support)
+    item = F.col(item_col).cast("string")
+    summary = df.select(item.alias("item")).where("item IS NOT NULL").agg(
+        F.expr(f"approx_top_k(item, {most}, {tracked})").alias("top"), F.count(F.lit(1)).alias("total"))
+    return (summary.select("total", F.inline("top")).where(F.col("count") >= support * F.col("total"))
+            .select(F.col("item").alias(item_col), F.col("count").alias("approx_count")))

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import time
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,15 +80,14 @@ def kmeans_fit_job(spark: SparkSession, points_path: str, seeds_path: str, outpu
     """Run (or resume) a ``steps``-step fit, publishing centroids after every step.
 
     A new fit replaces what readers find at ``output_path``.  With ``resume``, the
-    run continues after the last complete step published there; inputs are never modified.  Returns the centroids
-    of the last published step.
+    run continues after the step published there.  Returns the centroids of the
+    last published step.
     """
     done, cents = km.latest_published(spark, output_path) if resume else (0, [])
     if done < steps and (stop_after is None or done < stop_after):
         seeds = cents if done > 0 else read_seeds(spark, seeds_path, input_format)
-        run_id = f"{time.time_ns():020d}-{uuid.uuid4().hex[:12]}"  # newer runs sort last
         km.fit(read_points(spark, points_path, input_format), seeds, steps, start_step=done, stop_after=stop_after,
-               publish_to=lambda t, c: km.publish(spark, output_path, run_id, t, c))
+               publish_to=lambda t, c: km.publish(spark, output_path, t, c))
     return km.published_centroids(spark, output_path)
 
 

@@ -23,8 +23,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.tokenize import tokenize
 from quarry.operators import feed
-from quarry.operators.sketches import counters_for
+from quarry.operators.sketches import frequent_items
 from quarry.operators.wordcount import rank_top
+from quarry.sources.published import TablePublisher, read_published
 from quarry.sources.tables import read_or_empty
 from quarry.streaming import sinks
 
@@ -37,8 +38,7 @@ RANKED_WORDS = T.StructType([T.StructField("rank", T.IntegerType()), T.StructFie
 WINDOW_COUNTS = T.StructType([T.StructField("window_start", T.TimestampType()),
                               T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 DISTINCT_ESTIMATE = T.StructType([T.StructField("approx_distinct_words", T.LongType())])
-SUMMARY = T.StructType([T.StructField("word", T.StringType()), T.StructField("c", T.LongType()),
-                        T.StructField("delta", T.LongType()), T.StructField("total", T.LongType())])
+FREQUENT_WORDS = T.StructType([T.StructField("word", T.StringType()), T.StructField("approx_count", T.LongType())])
 DEDUP_CHOICES = T.StructType([T.StructField("key", T.StringType()),
                               T.StructField("received_at", T.TimestampType()),
                               T.StructField("event_id", T.LongType()), T.StructField("text", T.StringType())])
@@ -141,22 +141,14 @@ def dedup_counts(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def start_snapshot(words: DataFrame, sink: str, checkpoint: str, trigger: dict) -> StreamingQuery:
-    """Publish the whole table of running counts after every micro-batch."""
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            n = batch.count()
-            if n:
-                sinks.write_version(batch, sink, batch_id, n)
-        finally:
-            batch.unpersist()
-    w = word_counts(words).writeStream.outputMode("complete").foreachBatch(publish)
+    """Publish the whole table of running counts after every micro-batch, in place of the one before."""
+    w = word_counts(words).writeStream.outputMode("complete").foreachBatch(sinks.replace_table(sink))
     return _run(w, checkpoint, trigger)
 
 
 def snapshot(spark: SparkSession, sink: str) -> DataFrame:
-    """The latest complete published snapshot of running counts."""
-    return sinks.read_version(spark, sink, WORD_COUNTS)[1]
+    """The latest published snapshot of running counts."""
+    return read_published(spark, sink, WORD_COUNTS)
 
 
 def start_top_words(words: DataFrame, sink: str, checkpoint: str, k: int = 10,
@@ -167,21 +159,21 @@ def start_top_words(words: DataFrame, sink: str, checkpoint: str, k: int = 10,
     not change cannot enter it: the new ranking comes from the previous one
     and the batch's changed counts alone, never from the whole vocabulary.
     """
+    publisher = TablePublisher(sink)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _, prev = sinks.read_version(spark, sink, RANKED_WORDS, before=batch_id)
+        # A batch that runs again finds its own ranking and, taking maxima, arrives at the same one.
+        prev = read_published(batch.sparkSession, sink, RANKED_WORDS)
         cand = batch.select("word", "count").unionByName(prev.select("word", "count")) \
             .groupBy("word").agg(F.max("count").alias("count"))
-        top = rank_top(cand, k).collect()
-        if top:
-            sinks.write_version(spark.createDataFrame(top, RANKED_WORDS), sink, batch_id, len(top))
+        publisher.publish(rank_top(cand, k))
     w = word_counts(words).writeStream.outputMode("update").foreachBatch(publish)
     return _run(w, checkpoint, trigger)
 
 
 def top_words(spark: SparkSession, sink: str) -> DataFrame:
     """The latest published ranking (at most k rows), in rank order."""
-    return sinks.read_version(spark, sink, RANKED_WORDS)[1].orderBy("rank")
+    return read_published(spark, sink, RANKED_WORDS).orderBy("rank")
 
 
 # ---------------------------------------------------------------------------
@@ -216,58 +208,27 @@ def start_distinct_estimate(words: DataFrame, sink: str, checkpoint: str, trigge
                             rsd: float = 0.01) -> StreamingQuery:
     """HyperLogLog++ estimate of the distinct words so far (sketch in checkpointed state)."""
     est = words.agg(F.approx_count_distinct("word", rsd).cast("bigint").alias("approx_distinct_words"))
-    w = est.writeStream.outputMode("update").foreachBatch(sinks.append_changes(sink))
+    w = est.writeStream.outputMode("complete").foreachBatch(sinks.replace_table(sink))
     return _run(w, checkpoint, trigger)
 
 
 def distinct_estimate(spark: SparkSession, sink: str) -> DataFrame:
     """The latest distinct-word estimate."""
-    return sinks.latest_row(spark, sink, DISTINCT_ESTIMATE)
+    return read_published(spark, sink, DISTINCT_ESTIMATE)
 
 
 def start_frequent_words(words: DataFrame, sink: str, checkpoint: str, trigger: dict,
-                         error: float = 0.0001) -> StreamingQuery:
-    """Keep a Misra-Gries summary of at most ``1/error`` counters across micro-batches.
+                         support: float = 0.001, error: float = 0.0001) -> StreamingQuery:
+    """Publish the words above ``support`` of all words so far after every micro-batch.
 
-    Each batch's exact counts (a distributed ``groupBy``) are added to the
-    previous summary; then the ``(k+1)``-th largest counter is subtracted from
-    all counters and the non-positive ones are dropped.  ``delta`` (the sum of
-    those subtractions, at most ``N / (k + 1)``) bounds every undercount.
+    The summary they come from is a sketch in checkpointed aggregation state;
+    its guarantees are those of :func:`quarry.operators.sketches.frequent_items`.
     """
-    k = counters_for(error)
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        _, prev = sinks.read_version(spark, sink, SUMMARY, before=batch_id)
-        prev = prev.persist()
-        batch = batch.persist()
-        try:
-            meta = prev.where(F.col("word").isNull()).select("delta", "total").first()
-            delta, total = (int(meta["delta"]), int(meta["total"])) if meta else (0, 0)
-            counts = batch.groupBy("word").agg(F.count(F.lit(1)).alias("c"))
-            merged = counts.unionByName(prev.where(F.col("word").isNotNull()).select("word", "c")) \
-                .groupBy("word").agg(F.sum("c").alias("c"))
-            n_batch = batch.count()
-            top = merged.orderBy(F.col("c").desc(), F.col("word")).limit(k + 1).collect()
-            cut = int(top[k]["c"]) if len(top) > k else 0
-            kept = [(r["word"], int(r["c"]) - cut, None, None) for r in top[:k] if int(r["c"]) > cut]
-            rows = kept + [(None, None, delta + cut, total + n_batch)]
-            sinks.write_version(spark.createDataFrame(rows, SUMMARY), sink, batch_id, len(rows))
-        finally:
-            prev.unpersist()
-            batch.unpersist()
-
-    w = words.select("word").writeStream.outputMode("append").foreachBatch(merge)
+    found = frequent_items(words, "word", support, error)
+    w = found.writeStream.outputMode("complete").foreachBatch(sinks.replace_table(sink))
     return _run(w, checkpoint, trigger)
 
 
-def frequent_words(spark: SparkSession, sink: str, support: float = 0.001) -> DataFrame:
-    """Words above ``support`` of all words so far, with midpoint estimates."""
-    _, summary = sinks.read_version(spark, sink, SUMMARY)
-    meta = summary.where(F.col("word").isNull()).first()
-    if meta is None:
-        return spark.createDataFrame([], "word string, approx_count bigint")
-    delta, total = int(meta["delta"]), int(meta["total"])
-    est = F.col("c") + F.lit(delta / 2.0)
-    return (summary.where(F.col("word").isNotNull() & (est >= 0.75 * support * total))
-            .select("word", F.round(est).cast("bigint").alias("approx_count")))
+def frequent_words(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest published frequent words with their estimated counts."""
+    return read_published(spark, sink, FREQUENT_WORDS)

@@ -1,27 +1,25 @@
 """Sinks for streaming results that survive restarts without loss or duplicates.
 
-Two layouts, both append-only, so no job ever deletes earlier output:
+Two layouts:
 
 * **Changelog** (for ``update`` mode): every micro-batch appends its changed
   rows under ``batch_id=<n>``.  Running counts never decrease, so the current
   value of a key is the maximum over the log (and a choice that only moves to
   an earlier row is the minimum); a re-executed batch writes the same values
   again and changes nothing.
-* **Versions** (for results replaced as a whole: snapshots, rankings,
-  summaries): each publication goes to ``version=<n>/attempt=<id>`` and every
-  row records how many rows the publication holds.  Readers take the highest
-  version whose row count is complete, so a write cut off midway is ignored.
+* **Published table** (for results replaced as a whole: snapshots, rankings,
+  estimates): see :mod:`quarry.sources.published`.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.sources.published import TablePublisher
 from quarry.sources.tables import read_or_empty
 
 
@@ -45,34 +43,7 @@ def latest_values(spark: SparkSession, path: str, schema: T.StructType, keys: Se
     return read_changes(spark, path, schema).groupBy(*keys).agg(F.max(value).alias(value))
 
 
-def latest_row(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The row written by the highest batch of a changelog; a batch written twice still gives one row."""
-    columns = [f.name for f in schema]
-    last = read_changes(spark, path, schema).agg(F.max(F.struct("batch_id", *columns)).alias("last"))
-    return last.where("last is not null").select(*[f"last.{c}" for c in columns])
-
-
-def write_version(df: DataFrame, path: str, version: int, rows: int) -> None:
-    """Publish ``df`` (exactly ``rows`` rows) as ``version`` of the table at ``path``."""
-    attempt = "a" + uuid.uuid4().hex[:12]
-    (df.withColumn("_rows", F.lit(rows).cast("bigint"))
-     .write.parquet(f"{path}/version={version:012d}/attempt={attempt}"))
-
-
-def read_version(spark: SparkSession, path: str, schema: T.StructType,
-                 before: int | None = None) -> tuple[int | None, DataFrame]:
-    """The highest complete version (optionally below ``before``) and its rows."""
-    full = T.StructType(schema.fields + [T.StructField("_rows", T.LongType()),
-                                         T.StructField("version", T.LongType()),
-                                         T.StructField("attempt", T.StringType())])
-    df = read_or_empty(lambda: spark.read.schema(full).parquet(path), full, spark)
-    done = df.groupBy("version", "attempt").agg(F.count(F.lit(1)).alias("n"), F.max("_rows").alias("r")) \
-        .where("n = r")
-    if before is not None:
-        done = done.where(F.col("version") < before)
-    top = done.orderBy(F.col("version").desc(), F.col("attempt")).limit(1).collect()
-    if not top:
-        return None, spark.createDataFrame([], schema)
-    v, a = top[0]["version"], top[0]["attempt"]
-    rows = df.where((F.col("version") == v) & (F.col("attempt") == a)).select(*schema.fieldNames())
-    return int(v), rows
+def replace_table(path: str):
+    """``foreachBatch`` callback replacing the published table by each batch's rows."""
+    publisher = TablePublisher(path)
+    return lambda batch, batch_id: publisher.publish(batch)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quarry.operators import kmeans as km
 from quarry.plans import clustering as cl
 from quarry.session import new_work_dir
+from quarry.sources.published import replace_file
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import odd_dir, sf_dir
 
@@ -94,13 +95,12 @@ def test_resume_after_any_step_equals_full_fit(spark, s):
     assert rows_of_spark(cl.kmeans_fit_job(spark, pts, seeds, out, resume=True), 9) == full
 
 
-def test_partial_step_is_not_resumed(spark):
-    pts, seeds = _toy(spark)
+def test_a_write_cut_off_midway_is_ignored(spark):
+    _, seeds = _toy(spark)
     out = new_work_dir(spark, "partial-step")
-    km.publish(spark, out, "r1", 1, seeds[:2])
-    # Step files that hold fewer rows than their step's centroid count are not done.
-    spark.createDataFrame([(0, 1.0, 1.0, 3, 2)], km.PUBLISHED_SCHEMA).write.parquet(f"{out}/run=r1/step=0002")
-    spark.createDataFrame([(0, 1.0, 1.0, 3, 2)], km.PUBLISHED_SCHEMA).write.parquet(f"{out}/run=r2/step=0003")
+    km.publish(spark, out, 1, seeds[:2])
+    # A writer that stops early leaves a file under a name of its own.
+    replace_file(spark, f"{out}/_unfinished.tmp", '{"step": 2}\n{"cluster')
     step, cents = km.latest_published(spark, out)
     assert step == 1 and [c.cluster_id for c in cents] == [0, 1]
 
