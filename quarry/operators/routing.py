@@ -18,14 +18,18 @@ from pyspark.sql import functions as F
 LABELS = ("1", "0")
 
 
-def parse_records(df: DataFrame, line_col: str = "line") -> DataFrame:
-    """Adds ``label``, ``x``, ``y`` and ``route`` (``1``, ``0``, ``dropped`` or ``rejected``)."""
+def parse_records(df: DataFrame, line_col: str = "line", strict: bool = False) -> DataFrame:
+    """Adds ``label``, ``x``, ``y`` and ``route`` (``1``, ``0``, ``dropped`` or ``rejected``).
+
+    With ``strict``, a row that would be rejected fails the job instead.
+    """
     tokens = F.split(F.col(line_col), " ", -1)
     label = F.get(tokens, 0)
     x = F.get(F.split(F.get(tokens, 1), ":", -1), 1)
     y = F.get(F.split(F.get(tokens, 2), ":", -1), 1)
+    malformed = F.raise_error(F.concat(F.lit("malformed record: "), F.col(line_col))) if strict else F.lit("rejected")
     route = (F.when(~F.coalesce(label.isin(*LABELS), F.lit(False)), "dropped")
-             .when(x.isNull() | y.isNull(), "rejected")
+             .when(x.isNull() | y.isNull(), malformed)
              .otherwise(label))
     return df.select("*", label.alias("label"), x.alias("x"), y.alias("y"), route.alias("route"))
 

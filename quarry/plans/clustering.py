@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.operators import kmeans as km
-from quarry.plans.etl import TYPED_POINTS_SQL, scan_points
+from quarry.functions.text import to_double_strict
+from quarry.operators import kmeans as km, routing
+from quarry.plans.etl import TYPED_POINTS_SQL, route_records_job, scan_points
 from quarry.session import new_work_dir
 from quarry.sources.files import read_lines, write_tsv
 from quarry.sources.tables import POINT_LINES, START_CENTROIDS, table_path
@@ -97,6 +98,27 @@ def kmeans_fit(spark: SparkSession, folder: str) -> DataFrame:
                           new_work_dir(spark, "kmeans_fit"))
 
 
+def record_clusters_job(spark: SparkSession, records_path: str, seeds_path: str, output_path: str,
+                        steps: int = STEPS, input_format: str = "parquet", strict: bool = False) -> DataFrame:
+    """Route records by label into ``output_path`` and cluster the points of each label.
+
+    A record whose values are not both finite numbers gives no point.
+    """
+    routed = routing.routed(route_records_job(spark, records_path, output_path, input_format, strict), keep=())
+    points = km.valid_points(routed.select("label", to_double_strict("x").alias("x"), to_double_strict("y").alias("y")))
+    points = points.where(F.abs("x") < float("inf")).where(F.abs("y") < float("inf"))
+    seeds = read_seeds(spark, seeds_path)
+    found = [(label, c.cluster_id, c.cx, c.cy, c.points) for label in routing.LABELS
+             for c in km.fit(points.where(F.col("label") == label), seeds, steps).centroids]
+    return spark.createDataFrame(found, T.StructType([T.StructField("label", T.StringType()), *km.CENTROID_SCHEMA]))
+
+
+def routed_record_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """``(label, cluster_id, cx, cy, points)``: the clusters of each record label after ten steps."""
+    return record_clusters_job(spark, table_path(folder, "record_lines"), table_path(folder, "start_centroids"),
+                               new_work_dir(spark, "record_clusters"))
+
+
 def kmeans_resume(spark: SparkSession, folder: str, stopped_after: int = 4) -> DataFrame:
     """A fit stopped after ``stopped_after`` steps, restarted and finished."""
     out = new_work_dir(spark, "kmeans_resume")

@@ -64,14 +64,14 @@ def address_state_counts(spark: SparkSession, folder: str) -> DataFrame:
 # Label routing
 
 def route_records_job(spark: SparkSession, input_path: str, output_path: str,
-                      input_format: str = "parquet") -> DataFrame:
+                      input_format: str = "parquet", strict: bool = False) -> DataFrame:
     """Parse record lines once and write label-1, label-0 and rejects outputs.
 
     The input is a record-lines Parquet table or, with ``input_format="text"``,
-    plain-text files.
+    plain-text files.  With ``strict``, a malformed record fails the job.
     """
     lines, _ = _line_input(spark, input_path, RECORD_LINES, input_format)
-    parsed = routing.parse_records(lines)
+    parsed = routing.parse_records(lines, strict=strict)
     routing.write_routes(parsed, output_path)
     return parsed
 

@@ -6,7 +6,7 @@ Inputs: ``corpus_lines(line_id, corpus, file_path, line_no, line)`` and
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -135,6 +135,21 @@ def word_count_per_file(spark: SparkSession, folder: str) -> DataFrame:
     return count_words(_lines(spark, folder).select("file_path", "line"), by=["file_path"])
 
 
+def file_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
+    """``(file_path, rank, word, count, score)``: the words that set each file apart from the others.
+
+    A word scores its count times the log of ``(files + 1) / (files with the word + 1)``.
+    """
+    files = _lines(spark, folder).agg(F.count_distinct("file_path")).first()[0]
+    counts = word_count_per_file(spark, folder)
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holding"))
+    score = F.round(F.col("count") * F.log((files + 1) / (F.col("holding") + 1)), 6)
+    best = Window.partitionBy("file_path").orderBy(F.desc("score"), "word")
+    return (counts.join(spread, "word").withColumn("score", score).where("score > 0")
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("file_path", "rank", "word", "count", "score"))
+
+
 def word_count_per_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Whitespace word counts per corpus."""
     return count_words(_lines(spark, folder).select("corpus", "line"), by=["corpus"])
@@ -300,6 +315,17 @@ SELECT file_path, w AS word, CAST(count(*) AS BIGINT) AS count
 FROM (SELECT file_path, unnest(regexp_split_to_array(line, '{_WS}+')) AS w FROM corpus_lines)
 WHERE w <> '' GROUP BY file_path, w"""
 
+FILE_KEYWORDS_SQL = f"""
+WITH counts AS ({WORD_COUNT_PER_FILE_SQL}),
+spread AS (SELECT word, count(*) AS holding FROM counts GROUP BY word),
+scored AS (
+  SELECT file_path, word, count,
+         round(count * ln(((SELECT count(DISTINCT file_path) FROM corpus_lines) + 1) / (holding + 1)), 6) AS score
+  FROM counts JOIN spread USING (word))
+SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY score DESC, word) AS INTEGER) AS rank,
+       word, count, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10"""
+
 WORD_COUNT_PER_CORPUS_SQL = f"""
 SELECT corpus, w AS word, CAST(count(*) AS BIGINT) AS count
 FROM (SELECT corpus, unnest(regexp_split_to_array(line, '{_WS}+')) AS w FROM corpus_lines)

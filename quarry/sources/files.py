@@ -23,9 +23,18 @@ _NO_QUOTING = {"sep": "\t", "quote": "\u0000", "escape": "\u0000", "header": "fa
                "ignoreTrailingWhiteSpace": "false", "nullValue": "\u0000null\u0000"}
 
 
+def _marked(value):
+    """The lines to write, with a second U+FEFF where a file's first line starts with one.
+
+    Readers take one such mark at the start of a file for a byte order mark and drop it.
+    """
+    first_of_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) == 0
+    return F.when(first_of_task & value.startswith("\ufeff"), F.concat(F.lit("\ufeff"), value)).otherwise(value)
+
+
 def write_lines(df: DataFrame, path: str, col: str = "line", mode: str = "errorifexists") -> None:
     """Write one text line per row of ``col`` into the folder ``path``."""
-    df.select(F.col(col).alias("value")).write.mode(mode).option("lineSep", LINE_SEP).text(path)
+    df.select(_marked(F.col(col)).alias("value")).write.mode(mode).option("lineSep", LINE_SEP).text(path)
 
 
 def read_lines(spark: SparkSession, path: str, col: str = "line", with_file: str | None = None) -> DataFrame:
@@ -50,7 +59,7 @@ def write_tsv(df: DataFrame, path: str, cols: Sequence[str] | None = None,
               mode: str = "errorifexists") -> None:
     """Write rows as unquoted tab-separated text lines, without a header."""
     cols = list(cols or df.columns)
-    df.select(tsv_line(cols).alias("value")).write.mode(mode).option("lineSep", LINE_SEP).text(path)
+    df.select(_marked(tsv_line(cols)).alias("value")).write.mode(mode).option("lineSep", LINE_SEP).text(path)
 
 
 def read_tsv(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:

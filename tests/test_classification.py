@@ -147,3 +147,15 @@ def test_auc_agrees_with_spark_ml_evaluator(spark):
     ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label",
                                        metricName="areaUnderROC", numBins=0)
     assert abs(svm.roc_auc(df).first()["auc"] - ev.evaluate(df)) < 1e-12
+
+
+def test_from_text_folders_to_an_auc(spark, tmp_path):
+    for name, word in (("pos", "a"), ("neg", "zzzzzz")):
+        (tmp_path / name).mkdir()
+        (tmp_path / name / "one.txt").write_bytes(b"\r\n".join([word.encode()] * 300) + b"\n\n")
+        (tmp_path / name / "skip.csv").write_text("nope\n")
+    out = str(tmp_path / "auc")
+    row = cls.text_folder_classifier(spark, str(tmp_path / "pos"), str(tmp_path / "neg"), out).first()
+    assert (row["positives"], row["negatives"], row["train"] + row["test"]) == (301, 301, 602)
+    assert abs(row["train"] - 0.6 * 602) <= 4 * math.sqrt(0.24 * 602)
+    assert 0 <= row["auc"] <= 1 and spark.read.json(out).first()["auc"] == row["auc"]

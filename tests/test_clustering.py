@@ -129,3 +129,16 @@ def test_empty_seed_set_is_rejected(spark):
     pts, _ = _toy(spark)
     with pytest.raises(ValueError):
         km.fit(pts, [], steps=1)
+
+
+def test_record_clusters_are_those_of_each_label(spark):
+    records = [(0, "f", line) for line in
+               ["1 1:0 2:0", "1 1:2 2:0", "0 1:9 2:9", "1 1:1e999 2:0", "1 1:a 2:0", "1 1:3", "2 1:5 2:5", "0 1:9 2:9"]]
+    base = new_work_dir(spark, "record-clusters")
+    spark.createDataFrame(records, "line_id long, file_path string, line string").write.parquet(f"{base}/records")
+    spark.createDataFrame([(0, 0.0, 0.0), (1, 8.0, 8.0)], "cluster_id long, cx double, cy double") \
+        .write.parquet(f"{base}/seeds")
+    found = cl.record_clusters_job(spark, f"{base}/records", f"{base}/seeds", f"{base}/routes").collect()
+    assert sorted(map(tuple, found)) == [("0", 1, 9.0, 9.0, 2), ("1", 0, 1.0, 0.0, 2)]
+    with pytest.raises(Exception, match="malformed record: 1 1:3"):
+        cl.record_clusters_job(spark, f"{base}/records", f"{base}/seeds", f"{base}/strict", strict=True)
