@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.operators import feed
+from quarry.operators import feed, mentions
 from quarry.operators.wordcount import count_words
 from quarry.sources.tables import read_table
 
@@ -37,6 +37,11 @@ def feed_deleted_statuses(spark: SparkSession, folder: str) -> DataFrame:
     return feed.deleted_statuses(read_table(spark, folder, "feed_events"))
 
 
+def mention_rank(spark: SparkSession, folder: str) -> DataFrame:
+    """``(account, mentioned_by, score)``: accounts by influence, after ten steps over the mentions in status texts."""
+    return mentions.influence(mentions.mention_links(read_table(spark, folder, "feed_events")))
+
+
 def feed_word_count_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Word counts over the texts of all status rows (re-deliveries included)."""
     statuses = feed.status_texts(read_table(spark, folder, "feed_events"), keep=())
@@ -99,3 +104,31 @@ notices AS (
   GROUP BY 1)
 SELECT s.event_id, s.received_at, s.status_id, n.deleted_at
 FROM ({FEED_STATUS_TEXTS_SQL}) s JOIN notices n ON s.status_id = n.deleted_id"""
+
+
+def _next_scores_sql(step: int) -> str:
+    return f"""
+s{step} AS MATERIALIZED (
+  SELECT account, mentions, 0.15 / n + 0.85 * (coalesce(received, 0) + silent / n) AS score
+  FROM (SELECT account, mentions FROM s{step - 1})
+  LEFT JOIN (SELECT l.account, sum(score / mentions) AS received
+             FROM links l JOIN s{step - 1} s ON l.author = s.account GROUP BY l.account) USING (account),
+  (SELECT count(*) AS n, coalesce(sum(score) FILTER (WHERE mentions = 0), 0) AS silent FROM s{step - 1}))"""
+
+
+MENTION_RANK_SQL = f"""
+WITH named AS (
+  SELECT translate(json_extract_string(payload, '$.user.screen_name'),
+                   'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS author,
+         json_extract_string(payload, '$.text') AS text
+  FROM ({FEED_KINDS_SQL}) WHERE kind = 'status' AND json_type(payload, '$.user.screen_name') = 'VARCHAR'),
+links AS MATERIALIZED (
+  SELECT DISTINCT author, account
+  FROM (SELECT author, lower(unnest(regexp_extract_all(text, '@([A-Za-z0-9_]+)', 1))) AS account FROM named WHERE author <> '')
+  WHERE author <> account),
+accounts AS (SELECT author AS account FROM links UNION SELECT account FROM links),
+s0 AS MATERIALIZED (
+  SELECT account, (SELECT count(*) FROM links WHERE author = a.account) AS mentions,
+         1.0::DOUBLE / count(*) OVER () AS score FROM accounts a),
+{",".join(map(_next_scores_sql, range(1, 11)))}
+SELECT account, (SELECT count(*) FROM links l WHERE l.account = s10.account) AS mentioned_by, score FROM s10"""

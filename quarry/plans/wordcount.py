@@ -112,11 +112,14 @@ def word_count_regex_split(spark: SparkSession, folder: str) -> DataFrame:
 def word_count_unique_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Whitespace word counts with re-read copies of a line (same ``line_id``) counted once.
 
-    The deduplication is an aggregate on ``line_id`` with a map-side partial
-    step, so a line read many times collapses before the shuffle.
+    Few lines are copies.  Repeated ids are found first, from the ids alone, and
+    only the lines that carry one are deduplicated.
     """
-    lines = _lines(spark, folder).select("line_id", "line").dropDuplicates(["line_id"])
-    return count_words(lines.select("line"))
+    lines = _lines(spark, folder).select("line_id", "line")
+    repeated = lines.groupBy("line_id").count().where("count > 1").select("line_id")
+    once = lines.join(repeated, "line_id", "left_anti")
+    copies = lines.join(repeated, "line_id", "left_semi").dropDuplicates(["line_id"])
+    return count_words(once.union(copies).select("line"))
 
 
 def top_words(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:

@@ -24,8 +24,9 @@ from pyspark.sql.streaming import StreamingQuery
 from quarry.functions.tokenize import tokenize
 from quarry.operators import feed
 from quarry.operators.sketches import frequent_items
+from quarry.operators.word_svm import score_texts
 from quarry.operators.wordcount import rank_top
-from quarry.sources.published import TablePublisher, read_published
+from quarry.sources.published import TablePublisher, read_published, write_once
 from quarry.sources.tables import read_or_empty
 from quarry.streaming import sinks
 
@@ -42,6 +43,8 @@ FREQUENT_WORDS = T.StructType([T.StructField("word", T.StringType()), T.StructFi
 DEDUP_CHOICES = T.StructType([T.StructField("key", T.StringType()),
                               T.StructField("received_at", T.TimestampType()),
                               T.StructField("event_id", T.LongType()), T.StructField("text", T.StringType())])
+SCORED = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("status_id", T.LongType()),
+                       T.StructField("score", T.DoubleType()), T.StructField("passed", T.BooleanType())])
 INGESTED = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
                          T.StructField("status_id", T.LongType()), T.StructField("text", T.StringType()),
                          T.StructField("payload", T.StringType()), T.StructField("output", T.StringType())])
@@ -94,6 +97,26 @@ def quarantined_payloads(spark: SparkSession, sink: str) -> DataFrame:
     return _ingested(spark, sink).where(F.col("output") == "rejects").select("event_id", "received_at", "payload")
 
 
+# ---------------------------------------------------------------------------
+# Class filter
+
+def start_class_filter(events: DataFrame, weights: DataFrame, sink: str, checkpoint: str, trigger: dict) -> StreamingQuery:
+    """Score every status with the word weights of a classifier and pass on those above 0.
+
+    Each micro-batch is put in place once, so a batch that runs again after a
+    restart repeats nothing.  The partition ``passed=true`` is the filtered feed.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        scored = score_texts(batch, weights).withColumn("passed", F.col("score") > 0)
+        write_once(scored, f"{sink}/batch_id={batch_id}", "passed")
+    return _run(feed.status_texts(events, keep=("event_id",)).writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def scored_statuses(spark: SparkSession, sink: str) -> DataFrame:
+    """``(event_id, status_id, score, passed)`` of every status so far."""
+    return read_or_empty(lambda: spark.read.schema(SCORED).parquet(sink), SCORED, spark).select(*SCORED.names)
+
+
 # ---------------------------------------------------------------------------
 # Running counts
 
