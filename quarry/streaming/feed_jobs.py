@@ -45,6 +45,8 @@ DEDUP_CHOICES = T.StructType([T.StructField("key", T.StringType()),
                               T.StructField("event_id", T.LongType()), T.StructField("text", T.StringType())])
 SCORED = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("status_id", T.LongType()),
                        T.StructField("score", T.DoubleType()), T.StructField("passed", T.BooleanType())])
+RUNNING_COUNTS = sinks.ChangeLog(WORD_COUNTS, sinks.largest("count", "word"))
+RUNNING_WINDOWS = sinks.ChangeLog(WINDOW_COUNTS, sinks.largest("count", "window_start", "word"))
 INGESTED = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
                          T.StructField("status_id", T.LongType()), T.StructField("text", T.StringType()),
                          T.StructField("payload", T.StringType()), T.StructField("output", T.StringType())])
@@ -122,13 +124,22 @@ def scored_statuses(spark: SparkSession, sink: str) -> DataFrame:
 
 def start_running_counts(words: DataFrame, sink: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Counts since the start; each micro-batch appends the counts it changed."""
-    w = word_counts(words).writeStream.outputMode("update").foreachBatch(sinks.append_changes(sink))
+    w = word_counts(words).writeStream.outputMode("update").foreachBatch(RUNNING_COUNTS.append_to(sink))
     return _run(w, checkpoint, trigger)
 
 
 def running_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Current running counts: the largest count per word in the changelog."""
-    return sinks.latest_values(spark, sink, WORD_COUNTS, ["word"])
+    """Current running counts."""
+    return RUNNING_COUNTS.current(spark, sink)
+
+
+def _earliest(rows: DataFrame) -> DataFrame:
+    """Per ``key`` the row with the earliest ``received_at``, then the lowest ``event_id``."""
+    return (rows.groupBy("key").agg(F.min(F.struct("received_at", "event_id", "text")).alias("c"))
+            .select("key", "c.received_at", "c.event_id", "c.text"))
+
+
+CHOSEN_STATUSES = sinks.ChangeLog(DEDUP_CHOICES, _earliest)
 
 
 def start_dedup_counts(events: DataFrame, sink: str, checkpoint: str, trigger: dict,
@@ -150,17 +161,15 @@ def start_dedup_counts(events: DataFrame, sink: str, checkpoint: str, trigger: d
     st = feed.status_texts(events.withColumn("_row", row_key), keep=("event_id", "received_at", "_row"))
     key = F.when(F.col("status_id").isNotNull(), F.concat(F.lit("id:"), F.col("status_id").cast("string"))) \
         .otherwise(F.concat(F.lit("row:"), F.col("_row")))
-    chosen = (st.groupBy(key.alias("key")).agg(F.min(F.struct("received_at", "event_id", "text")).alias("c"))
-              .select("key", "c.received_at", "c.event_id", "c.text"))
-    w = chosen.writeStream.outputMode("update").foreachBatch(sinks.append_changes(sink))
+    chosen = _earliest(st.withColumn("key", key))
+    w = chosen.writeStream.outputMode("update").foreachBatch(CHOSEN_STATUSES.append_to(sink))
     return _run(w, checkpoint, trigger)
 
 
 def dedup_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Word counts over the rows chosen by :func:`start_dedup_counts`."""
-    changes = sinks.read_changes(spark, sink, DEDUP_CHOICES)
-    chosen = changes.groupBy("key").agg(F.min(F.struct("received_at", "event_id", "text")).alias("c"))
-    return word_counts(chosen.select(F.explode(tokenize("c.text", FEED_TOKENIZER)).alias("word")))
+    chosen = CHOSEN_STATUSES.current(spark, sink)
+    return word_counts(chosen.select(F.explode(tokenize("text", FEED_TOKENIZER)).alias("word")))
 
 
 def start_snapshot(words: DataFrame, sink: str, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -210,13 +219,13 @@ def start_window_counts(events: DataFrame, sink: str, checkpoint: str, trigger:
         words = words.withWatermark("received_at", lateness)
     counts = (words.groupBy(F.window("received_at", window), "word").agg(F.count(F.lit(1)).alias("count"))
               .select(F.col("window.start").alias("window_start"), "word", "count"))
-    w = counts.writeStream.outputMode("update").foreachBatch(sinks.append_changes(sink))
+    w = counts.writeStream.outputMode("update").foreachBatch(RUNNING_WINDOWS.append_to(sink))
     return _run(w, checkpoint, trigger)
 
 
 def window_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Current counts per window and word."""
-    return sinks.latest_values(spark, sink, WINDOW_COUNTS, ["window_start", "word"])
+    return RUNNING_WINDOWS.current(spark, sink)
 
 
 def window_top_words(spark: SparkSession, sink: str, k: int = 10) -> DataFrame:

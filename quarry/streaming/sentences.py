@@ -15,8 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quarry.functions.tokenize import tokenize
 from quarry.sources.tables import read_or_empty
-from quarry.streaming import sinks
-from quarry.streaming.feed_jobs import WORD_COUNTS, start_running_counts
+from quarry.streaming.feed_jobs import running_counts, start_running_counts
 from quarry.streaming.sources import rate_stream, sampled_sentences, sentence_pool
 
 SENTENCES = T.StructType([T.StructField("value", T.LongType()), T.StructField("timestamp", T.TimestampType()),
@@ -50,4 +49,4 @@ def start_sentence_word_count(sentences: DataFrame, sink: str, checkpoint: str,
 
 def sentence_word_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Current running counts of the sentence words."""
-    return sinks.latest_values(spark, sink, WORD_COUNTS, ["word"])
+    return running_counts(spark, sink)

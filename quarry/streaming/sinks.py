@@ -2,45 +2,82 @@
 
 Two layouts:
 
-* **Changelog** (for ``update`` mode): every micro-batch appends its changed
-  rows under ``batch_id=<n>``.  Running counts never decrease, so the current
-  value of a key is the maximum over the log (and a choice that only moves to
-  an earlier row is the minimum); a re-executed batch writes the same values
-  again and changes nothing.
+* **Change log** (for ``update`` mode): every micro-batch adds its changed rows.
+  Running counts never decrease, so the current value of a key is the largest
+  one (and a choice that only moves to an earlier row is the smallest); a batch
+  that runs again writes the same values and changes nothing.  From time to
+  time the log is folded into one base table, so that reading it costs the
+  number of keys and not the number of batches.
 * **Published table** (for results replaced as a whole: snapshots, rankings,
   estimates): see :mod:`quarry.sources.published`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.sources.published import TablePublisher
+from quarry.sources.published import TablePublisher, delete_folder, read_published
 from quarry.sources.tables import read_or_empty
 
+BATCHES_PER_FOLD = 50
 
-def append_changes(path: str):
-    """``foreachBatch`` callback appending each batch's rows to a changelog."""
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append") \
-            .partitionBy("batch_id").parquet(path)
-    return write
 
+@dataclass(frozen=True)
+class ChangeLog:
+    """Rows of ``schema`` of which ``fold`` keeps the current one per key.
 
-def read_changes(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All changelog rows (with ``batch_id``), or an empty frame before the first batch."""
-    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    return read_or_empty(lambda: spark.read.schema(full).parquet(path), full, spark)
+    Folding a table that holds some rows twice, or rows folded before, gives
+    the same result.
+    """
 
+    schema: T.StructType
+    fold: Callable[[DataFrame], DataFrame]
 
-def latest_values(spark: SparkSession, path: str, schema: T.StructType, keys: Sequence[str],
-                  value: str = "count") -> DataFrame:
-    """Current value per key of a changelog of non-decreasing values."""
-    return read_changes(spark, path, schema).groupBy(*keys).agg(F.max(value).alias(value))
+    def changes(self, spark: SparkSession, path: str) -> DataFrame:
+        """The changed rows of recent batches, with ``batch_id``."""
+        full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        reader = spark.read.schema(full).option("recursiveFileLookup", "true")
+        return read_or_empty(lambda: reader.parquet(f"{path}/changes"), full, spark)
+
+    def current(self, spark: SparkSession, path: str) -> DataFrame:
+        """The current row of every key."""
+        base = read_published(spark, f"{path}/base", self.schema)
+        return self.fold(base.unionByName(self.changes(spark, path).drop("batch_id")))
+
+    def append_to(self, path: str, batches_per_fold: int = BATCHES_PER_FOLD) -> Callable[[DataFrame, int], None]:
+        """``foreachBatch`` callback that adds each batch's rows to the log at ``path``.
+
+        Folded batches are deleted one fold later, for readers that still use
+        the base before, and only if this callback wrote them: a restart leaves
+        up to twice ``batches_per_fold`` small folders behind.
+        """
+        publisher = TablePublisher(f"{path}/base")
+        recent: list[str] = []
+        folded: list[str] = []
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            folder = f"{path}/changes/batch-{batch_id}-{uuid.uuid4().hex}"
+            batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(folder)
+            recent.append(folder)
+            if len(recent) == batches_per_fold:
+                publisher.publish(self.current(batch.sparkSession, path))
+                for old in folded:
+                    delete_folder(batch.sparkSession, old)
+                folded[:] = recent
+                recent.clear()
+
+        return write
+
+
+def largest(value: str, *keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Fold for values that never decrease."""
+    return lambda rows: rows.groupBy(*keys).agg(F.max(value).alias(value))
 
 
 def replace_table(path: str):
