@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import UNICODE_WS
+from quarry.session import checkpoint_root
 
 KINDS = ("keep_alive", "malformed", "delete", "limit", "status", "status_without_text", "other")
 _INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
@@ -91,6 +92,14 @@ def rejects(df: DataFrame, payload_col: str = "payload", keep=("event_id", "rece
     return parse_payloads(df, payload_col).where(F.col("kind") == "malformed").select(*keep, payload_col)
 
 
+def statuses_and_rejects(df: DataFrame) -> DataFrame:
+    """Status rows and malformed payloads in one pass; ``output`` is ``status`` or ``rejects``."""
+    malformed = F.col("kind") == "malformed"
+    return parse_payloads(df).where(malformed | (F.col("kind") == "status")).select(
+        "event_id", "received_at", "status_id", "text", F.when(malformed, F.col("payload")).alias("payload"),
+        F.when(malformed, "rejects").otherwise("status").alias("output"))
+
+
 def message_kinds(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     """``(kind, rows)``: rows per message kind."""
     return parse_payloads(df, payload_col).groupBy("kind").agg(F.count(F.lit(1)).alias("rows"))
@@ -113,11 +122,15 @@ def statuses_per_user(df: DataFrame, payload_col: str = "payload") -> DataFrame:
 def deleted_statuses(df: DataFrame, payload_col: str = "payload") -> DataFrame:
     """Status rows whose id a deletion notice names, with the first notice's arrival.
 
-    Notices are first reduced to one row per deleted id; the join with the
-    statuses is a plain equi-join, so adaptive execution broadcasts the notice
-    side only when its measured size allows and otherwise shuffles both.
+    Payloads are parsed once, into a checkpoint of their ids.  Notices are first
+    reduced to one row per deleted id; the join with the statuses is a plain
+    equi-join, so adaptive execution broadcasts the notice side only when its
+    measured size allows and otherwise shuffles both.
     """
-    parsed = parse_payloads(df, payload_col, {"deleted_id": ("$.delete.status.id", "bigint")})
+    checkpoint_root(df.sparkSession)
+    parsed = parse_payloads(df, payload_col, {"deleted_id": ("$.delete.status.id", "bigint")}) \
+        .where(F.col("kind").isin("delete", "status")) \
+        .select("event_id", "received_at", "kind", "status_id", "deleted_id").checkpoint()
     notices = (parsed.where((F.col("kind") == "delete") & F.col("deleted_id").isNotNull())
                .groupBy("deleted_id").agg(F.min("received_at").alias("deleted_at")))
     st = parsed.where((F.col("kind") == "status") & F.col("status_id").isNotNull()) \

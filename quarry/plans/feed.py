@@ -6,15 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quarry.operators import feed, mentions
 from quarry.operators.wordcount import count_words
+from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
+from quarry.streaming.feed_jobs import ingested_statuses
 
 # Feed words: whitespace runs cut the text, trailing empty tokens are dropped.
 FEED_TOKENIZER = "regex_split"
 
 
+def feed_ingest_job(events: DataFrame, output_path: str) -> DataFrame:
+    """Write status texts to ``output_path`` as ``output=status`` and unparseable payloads as ``output=rejects``.
+
+    Returns the written ``(event_id, received_at, status_id, text)``.  The layout
+    is that of the ingest stream, so its readers work on both.
+    """
+    feed.statuses_and_rejects(events).write.partitionBy("output").parquet(output_path)
+    return ingested_statuses(events.sparkSession, output_path)
+
+
 def feed_status_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """``(event_id, received_at, status_id, text)`` of every status row."""
-    return feed.status_texts(read_table(spark, folder, "feed_events"))
+    """``(event_id, received_at, status_id, text)`` of every status row; unparseable payloads are set aside."""
+    return feed_ingest_job(read_table(spark, folder, "feed_events"), new_work_dir(spark, "feed_status_texts"))
 
 
 def feed_rejects(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,10 +76,7 @@ def start_feed_ingest(events: DataFrame, sink: str, checkpoint: str, trigger: di
     The file sink commits each micro-batch through its own log, so a restart
     neither loses nor repeats rows; ``output`` tells statuses from rejects.
     """
-    parsed = feed.parse_payloads(events).where(F.col("kind").isin("status", "malformed"))
-    out = parsed.select("event_id", "received_at", "status_id", "text",
-                        F.when(F.col("kind") == "malformed", F.col("payload")).alias("payload"),
-                        F.when(F.col("kind") == "status", "status").otherwise("rejects").alias("output"))
+    out = feed.statuses_and_rejects(events)
     w = out.writeStream.format("parquet").outputMode("append").partitionBy("output").option("path", sink)
     return _run(w, checkpoint, trigger)
 

@@ -2,6 +2,9 @@ import pytest
 
 from quarry.operators import feed
 from quarry.plans import feed as fp
+from quarry.session import new_work_dir
+from quarry.sources.tables import read_table
+from quarry.streaming.feed_jobs import quarantined_payloads
 from tests.compare import assert_same_rows
 from tests.conftest import odd_dir, sf_dir
 
@@ -25,6 +28,12 @@ def test_matches_sql_on_odd_rows(spark, duck_odd, plan, sql):
     assert_same_rows(plan(spark, odd_dir()), duck_odd, sql)
 
 
+def test_unparseable_payloads_are_written_aside(spark, duck):
+    out = new_work_dir(spark, "feed-ingest-test")
+    fp.feed_ingest_job(read_table(spark, sf_dir("0.01"), "feed_events"), out)
+    assert_same_rows(quarantined_payloads(spark, out), duck, fp.FEED_REJECTS_SQL)
+
+
 # Made-up payloads for the test, covering each kind and the parser's edge cases.
 PAYLOADS = [
     (None, "keep_alive", None, None),
