@@ -68,10 +68,12 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a lexicon learned from the labelled ones."""
     docs = _table(spark, folder, "documents", "doc_id", "text")
+    langs = _table(spark, folder, "documents", "doc_id", "lang").groupBy("doc_id").agg(F.min("lang").alias("lang"))
     labels = _table(spark, folder, "labels", "doc_id", "toxic").where(~held_out() & F.col("toxic").isNotNull())
-    sizes = label_sizes(labels, "toxic")
-    shares = {label: toxicity.TEXTS_PER_LABEL / n for label, n in sizes.items()}
-    lexicon = toxicity.fit(with_labels(docs, labels, "toxic", shares, toxicity.SAMPLE), sizes=sizes)
+    labels = labels.join(langs, "doc_id").withColumn("stratum", toxicity.stratum(F.col("toxic"), F.col("lang")))
+    sizes = label_sizes(labels, "stratum")
+    shares = {name: toxicity.TEXTS_PER_LABEL / n for name, n in sizes.items()}
+    lexicon = toxicity.fit(with_labels(docs, labels, "stratum", shares, toxicity.SAMPLE), sizes=sizes)
     scored = docs.select("doc_id", held_out().alias("held_out"), toxicity.toxicity(F.col("text"), lexicon).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_FROM).cast("int"))
 

@@ -173,12 +173,15 @@ def _use(toxic_uses: float, toxic_words: float, clean_uses: float, clean_words:
 
 
 def _term_counts(texts: DataFrame) -> DataFrame:
-    """Texts, uses and words of the texts by ``term`` (a word, or a stem as ``stem*``; ``*`` for all) and ``label``."""
+    """Texts, uses and words of the texts by ``term`` (a word, or a stem as ``stem*``; ``*`` for all) and ``label``.
+
+    ``expected`` sums the texts' ``chance`` of being toxic.
+    """
 
     def count(batches):
         for batch in batches:
             counts = {True: {}, False: {}}
-            for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
+            for text, label, chance in zip(batch.column("text"), batch.column("label").to_pylist(), batch.column("chance").to_pylist()):
                 words = Counter(WORD.findall((text.as_py() or "").lower()))
                 total, terms = sum(words.values()), Counter(words)
                 for word, n in words.items():
@@ -188,15 +191,16 @@ def _term_counts(texts: DataFrame) -> DataFrame:
                         terms[word[:k] + "*"] += n
                 terms["*"] = total
                 for term, n in terms.items():
-                    was = counts[label].get(term, (0, 0, 0))
-                    counts[label][term] = (was[0] + 1, was[1] + n, was[2] + total)
+                    was = counts[label].get(term, (0, 0, 0, 0.0))
+                    counts[label][term] = (was[0] + 1, was[1] + n, was[2] + total, was[3] + chance)
             for label, terms in counts.items():
-                texts_, uses, words_ = zip(*terms.values()) if terms else ((), (), ())
+                texts_, uses, words_, expected = zip(*terms.values()) if terms else ((), (), (), ())
                 yield pa.RecordBatch.from_pydict({
                     "term": pa.array(list(terms), pa.string()), "label": pa.array([label] * len(terms), pa.bool_()),
-                    "texts": pa.array(texts_, pa.int64()), "uses": pa.array(uses, pa.int64()), "words": pa.array(words_, pa.int64())})
+                    "texts": pa.array(texts_, pa.int64()), "uses": pa.array(uses, pa.int64()), "words": pa.array(words_, pa.int64()),
+                    "expected": pa.array(expected, pa.float64())})
 
-    return texts.mapInArrow(count, "term string, label boolean, texts long, uses long, words long")
+    return texts.mapInArrow(count, "term string, label boolean, texts long, uses long, words long, expected double")
 
 
 def _family(text: Column) -> Column:
@@ -205,38 +209,48 @@ def _family(text: Column) -> Column:
     return F.coalesce(F.array_min(F.transform(long_words, lambda word: F.xxhash64(word))), F.xxhash64(text))
 
 
-def fit(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id",
-        texts_per_label: int = TEXTS_PER_LABEL, sizes: dict | None = None, least_share: float = 0.04, most_terms: int = 5000) -> Lexicon:
-    """Learn the lexicon from a repeatable sample of about ``texts_per_label`` texts of each label.
+def stratum(label: Column, lang: Column) -> Column:
+    """A key for the texts of one language that are toxic (``label`` is 1), or for those that are not."""
+    return F.concat_ws(" ", F.when(label == 1, "toxic").otherwise("clean"), lang)
+
 
-    Near copies count once.  A term must occur in ``least_share`` of the toxic
-    texts (and in four), in five standard deviations more than chance would
-    have it, and its users must use it twenty times as often as clean texts do.  Of a stem and its longer forms, the longest that loses no
+def fit(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id", lang_col: str = "lang",
+        texts_per_label: int = TEXTS_PER_LABEL, sizes: dict | None = None, most_terms: int = 5000) -> Lexicon:
+    """Learn the lexicon from a repeatable sample of about ``texts_per_label`` texts of each label in each language.
+
+    Near copies count once.  A term must occur in four toxic texts, in five
+    standard deviations more than chance would have it in the languages of its
+    texts, and its users must use it twenty times as often as clean texts do.
+    So a language needs enough texts for its terms, whatever its share of all
+    texts.  Of a stem and its longer forms, the longest that loses no
     use stands for all.  How far misspelled matches can be trusted is measured
     on the same sample.  Without toxic texts the lexicon is empty.  ``sizes`` tells
-    how many texts have each label (1 and 0), if ``docs`` holds only a sample of them.
+    how many texts each :func:`stratum` has, if ``docs`` holds only a sample of them.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
-                       (F.col(label_col) == 1).alias("label")).where("label is not null")
-    sizes = label_sizes(rows, "label") if sizes is None else {bool(label): n for label, n in sizes.items()}
-    if not sizes.get(True):
+                       (F.col(label_col) == 1).alias("label"), F.col(lang_col).alias("lang"),
+                       stratum(F.col(label_col), F.col(lang_col)).alias("stratum")).where("label is not null")
+    sizes = label_sizes(rows, "stratum") if sizes is None else sizes
+    if not any(name.startswith("toxic") for name in sizes):
         return Lexicon([])
-    share = F.when(F.col("label"), texts_per_label / sizes[True]).otherwise(texts_per_label / max(1, sizes.get(False, 0)))
+    share = F.create_map(*[F.lit(x) for name, n in sizes.items() for x in (name, texts_per_label / n)])[F.col("stratum")]
     sample = (rows.where(in_sample(F.col("id"), SAMPLE, share))
-              .withColumn("family", _family(F.col("text"))).dropDuplicates(["family", "label"]).select("text", "label"))
+              .withColumn("family", _family(F.col("text"))).dropDuplicates(["family", "stratum"]).select("text", "label", "lang", "stratum"))
     sample = sample.cache()
     try:
         sums = [F.sum(F.when(F.col("label") == label, F.col(part))).alias(f"{name}_{part}")
                 for label, name in ((True, "toxic"), (False, "clean")) for part in ("texts", "uses", "words")]
-        counts = _term_counts(sample).groupBy("term").agg(*sums).na.fill(0)
-        whole = counts.where("term = '*'").first()
-        if whole is None:
+        toxic_shares = {r["lang"]: r["share"] for r in sample.groupBy(F.coalesce("lang", F.lit("")).alias("lang"))
+                        .agg(F.avg(F.col("label").cast("int")).alias("share")).collect()}
+        if not toxic_shares:
             return Lexicon([])
-        share = whole["toxic_texts"] / (whole["toxic_texts"] + whole["clean_texts"])
-        expected = (F.col("toxic_texts") + F.col("clean_texts")) * share
+        chance = F.create_map(*[F.lit(x) for pair in toxic_shares.items() for x in pair])[F.coalesce("lang", F.lit(""))]
+        counts = (_term_counts(sample.select("text", "label", chance.alias("chance"))).groupBy("term")
+                  .agg(*sums, F.sum("expected").alias("expected")).na.fill(0))
+        whole = counts.where("term = '*'").first()
         rarer = 20 * (F.col("clean_uses") + 0.5) / max(1, whole["clean_uses"])
-        found = (counts.where((F.col("term") != "*") & (F.col("toxic_texts") >= max(4, least_share * whole["toxic_texts"])))
-                 .where((F.col("toxic_texts") - expected >= 5 * F.sqrt(expected + 0.5))
+        found = (counts.where((F.col("term") != "*") & (F.col("toxic_texts") >= 4))
+                 .where((F.col("toxic_texts") - F.col("expected") >= 5 * F.sqrt(F.col("expected") + 0.5))
                         & (F.col("toxic_uses") >= rarer * F.col("toxic_words")))
                  .orderBy(F.desc("toxic_texts"), "term").limit(most_terms).collect())
         uses = {r["term"]: _use(r["toxic_uses"], r["toxic_words"], r["clean_uses"], whole["clean_uses"]) for r in found}
@@ -292,12 +306,12 @@ def _calibrated(sample: DataFrame, terms: list[Term], clean_words: int, sizes: d
         matcher = Matcher(lexicon)
         for batch in batches:
             yield pa.RecordBatch.from_pydict({"evidence": pa.array([matcher.evidence(t.as_py()) for t in batch.column("text")], pa.float64()),
-                                              "label": batch.column("label")})
+                                              "label": batch.column("label"), "stratum": batch.column("stratum")})
 
-    points = sample.mapInArrow(weigh, "evidence double, label boolean").toPandas()
+    points = sample.mapInArrow(weigh, "evidence double, label boolean, stratum string").toPandas()
     x, y = np.minimum(points["evidence"].to_numpy(float), 20.0), points["label"].to_numpy(float)
-    # Weights undo the equal numbers of the two labels in the sample.
-    weight = np.where(y == 1, sizes[True] / max(1.0, y.sum()), sizes.get(False, 0) / max(1.0, (1 - y).sum()))
+    # Weights undo the equal numbers of labels and languages in the sample.
+    weight = (points["stratum"].map(sizes) / points["stratum"].map(points["stratum"].value_counts())).to_numpy(float)
     line, features = np.array([lexicon.intercept, 1.0]), np.stack([np.ones_like(x), x], axis=1)
     prior = line.copy()
     for _ in range(30):  # Newton steps for a logistic line, held near its starting point

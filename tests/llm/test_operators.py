@@ -141,6 +141,17 @@ def test_models_on_texts_they_have_not_seen(spark):
     assert {r["toxic"]: r["mean"] > 0.5 for r in ranks} == {0: False, 1: True}
 
 
+def test_lexicon_has_terms_of_a_rare_language(spark):
+    # Made-up words: "grumpf" and "zlork" stand for the abusive terms of two languages.
+    rng = np.random.default_rng(1)
+    rows = [(" ".join([*(f"{lang}{n}" for n in rng.integers(0, 200, 12)), *[term] * 2 * toxic]), lang, toxic)
+            for lang, term, toxic, texts in (("aa", "grumpf", 1, 400), ("aa", "grumpf", 0, 400), ("bb", "zlork", 1, 12), ("bb", "zlork", 0, 100))
+            for _ in range(texts)]
+    df = spark.createDataFrame([(i, *row) for i, row in enumerate(rows)], "doc_id long, text string, lang string, toxic int")
+    matcher = toxicity.Matcher(toxicity.fit(df))
+    assert matcher.match("grumpf") and matcher.match("zlork") and not matcher.match("bb17")
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert exact_dedup.exact_duplicates(none).count() == mixing.mix_plan(none).count() == simhash.near_duplicates(none).count() == 0
