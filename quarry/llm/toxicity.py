@@ -4,7 +4,8 @@ The lexicon holds words and word beginnings that labelled toxic texts use much
 more often than clean ones.  Its trie is intersected with Levenshtein automata,
 so one walk over a word finds every term within one edit.  A match counts by
 its context window: quoted or reported speech takes away most of its weight.
-The matches of a text are weighed against the number its length makes likely.
+The matches of a text are weighed against the number its length makes likely,
+in the whole text and in each stretch of a long one.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import math
 import re
 import uuid
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -24,6 +25,7 @@ from quarry.llm.tables import in_sample, keep, label_sizes
 WORD = re.compile(r"[^\W_]+")
 QUOTED = 0.1  # what a match in quoted or reported speech keeps of its weight
 WINDOW_CHARS = 60
+STRETCH_WORDS = 500  # a passage of up to half as many words lies whole in one stretch
 TEXTS_PER_LABEL = 3000
 SAMPLE = "lexicon"  # the name under which texts are drawn
 _STEM_LENGTHS = range(4, 11)
@@ -127,29 +129,43 @@ class Matcher:
             self._words[word] = min([f for f in (*found, self._found[state][1]) if f], default=None)
         return self._words[word]
 
-    def matches(self, text: str) -> tuple[int, Counter]:
-        """The number of words in ``text``, and each match's weight by context, summed over its places."""
-        total, found, start = 0, Counter(), 0
+    def matches(self, text: str) -> tuple[int, list[tuple[int, tuple[int, int], float]]]:
+        """The number of words in ``text``, and ``(word number, match, weight by context)`` of each match."""
+        total, found, start = 0, [], 0
         while start < len(text):
             stop = start + _CHARS_AT_ONCE
             while stop < len(text) and text[stop].isalnum():  # a cut between words
                 stop += 1
             part = text[start:stop]
             words = WORD.findall(part.lower())
-            total += len(words)
             if any([self.match(word) for word in set(words)]):
-                for place in WORD.finditer(part):
+                for number, place in enumerate(WORD.finditer(part), total):
                     if match := self.match(place.group().lower()):
-                        found[match] += _context(text, start + place.start(), start + place.end())
+                        found.append((number, match, _context(text, start + place.start(), start + place.end())))
+            total += len(words)
             start = stop
         return total, found
 
     def evidence(self, text: str) -> float:
-        """Log of how much likelier the matches are in a toxic text of this length than in a clean one."""
+        """Log of how much likelier the matches are in a toxic text of this length than in a clean one.
+
+        Of a long text, the strongest of its stretches counts if it says more than
+        the whole.  Stretches overlap by half and cover every word.
+        """
         total, found = self.matches(text)
+        whole, stretches = Counter(), defaultdict(Counter)
+        for number, match, weight in found:
+            whole[match] += weight
+            if total > STRETCH_WORDS:
+                half = number // (STRETCH_WORDS // 2)
+                stretches[half][match] += weight
+                stretches[half - 1][match] += weight
+        return max([self._weigh(whole, total), *(self._weigh(some, STRETCH_WORDS) for some in stretches.values())])
+
+    def _weigh(self, found: Counter, words: int) -> float:
         uses = [(weight, self._lexicon.terms[term].misspelled if edits else self._lexicon.terms[term].exact)
                 for (edits, term), weight in found.items()]
-        return sum(max(0.0, weight * use.log_ratio - total * use.rate) for weight, use in uses)
+        return sum(max(0.0, weight * use.log_ratio - words * use.rate) for weight, use in uses)
 
     def score(self, text: str) -> float:
         """Probability from 0 to 1 that ``text`` is toxic."""
@@ -284,7 +300,11 @@ def _calibrated(sample: DataFrame, terms: list[Term], clean_words: int, sizes: d
         for batch in batches:
             for text, label in zip(batch.column("text"), batch.column("label").to_pylist()):
                 total, found = matcher.matches(text.as_py())
-                if near := [(term, n) for (edits, term), n in found.items() if edits]:
+                uses = Counter()
+                for _, (edits, term), weight in found:
+                    if edits:
+                        uses[term] += weight
+                if near := list(uses.items()):
                     yield pa.RecordBatch.from_pydict({
                         "term": pa.array([t for t, _ in near], pa.int32()), "label": pa.array([label] * len(near)),
                         "uses": pa.array([n for _, n in near], pa.float64()), "words": pa.array([total] * len(near), pa.int64())})

@@ -152,6 +152,15 @@ def test_lexicon_has_terms_of_a_rare_language(spark):
     assert matcher.match("grumpf") and matcher.match("zlork") and not matcher.match("bb17")
 
 
+def test_abusive_passage_in_a_long_text():
+    terms = ["grumpf", "zlorkig", "brambo"]  # made-up words that stand for abusive terms
+    use = toxicity.Use(0.002, 5.0)
+    score = toxicity.Matcher(toxicity.Lexicon([toxicity.Term(term, False, use, use) for term in terms])).score
+    for before in (0, 245, 4000, 9990):
+        assert score("word " * before + " ".join(terms) + " word" * (9990 - before)) > 0.3
+    assert score("word " * 9990) < 0.3
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert exact_dedup.exact_duplicates(none).count() == mixing.mix_plan(none).count() == simhash.near_duplicates(none).count() == 0
