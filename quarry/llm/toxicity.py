@@ -3,7 +3,7 @@
 The lexicon holds words and word beginnings that labelled toxic texts use much
 more often than clean ones.  Its trie is intersected with Levenshtein automata,
 so one walk over a word finds every term within one edit.  A match counts by
-its context window: quoted or reported speech takes away most of its weight.
+its context: quoted or reported speech takes away most of its weight.
 The matches of a text are weighed against the number its length makes likely,
 in the whole text and in each stretch of a long one.
 """
@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 import uuid
+from bisect import bisect
 from collections import Counter, defaultdict
 from dataclasses import dataclass, replace
 
@@ -32,7 +33,8 @@ _STEM_LENGTHS = range(4, 11)
 _SHORTEST_MISSPELLED = 5
 _MOST_WORDS = 400_000
 _CHARS_AT_ONCE = 1_000_000
-_OPENING, _CLOSING = "\"“„«‹‘", "\"”“»›’"
+_CLOSED_BY = dict(zip("\"“„«‹‘", "\"”“»›’"))
+_MARK = re.compile(r"[\"“”„«»‹›‘’]|\n\s*\n")  # quotation marks and the ends of paragraphs
 # Words that introduce what somebody else said, in English, German, French and Spanish.
 _REPORTING = re.compile(r"\b(?:said|says|wrote|writes|quoted?|quotes|called|sagte|schrieb|zitat|zitiert|nannte"
                         r"|dit|écrit|citation|cité|appelé|dijo|escribió|cita|citó|llamó)\b", re.IGNORECASE)
@@ -131,7 +133,7 @@ class Matcher:
 
     def matches(self, text: str) -> tuple[int, list[tuple[int, tuple[int, int], float]]]:
         """The number of words in ``text``, and ``(word number, match, weight by context)`` of each match."""
-        total, found, start = 0, [], 0
+        total, found, start, quotations = 0, [], 0, None
         while start < len(text):
             stop = start + _CHARS_AT_ONCE
             while stop < len(text) and text[stop].isalnum():  # a cut between words
@@ -139,9 +141,10 @@ class Matcher:
             part = text[start:stop]
             words = WORD.findall(part.lower())
             if any([self.match(word) for word in set(words)]):
+                quotations = _quotations(text) if quotations is None else quotations
                 for number, place in enumerate(WORD.finditer(part), total):
                     if match := self.match(place.group().lower()):
-                        found.append((number, match, _context(text, start + place.start(), start + place.end())))
+                        found.append((number, match, _context(text, start + place.start(), quotations)))
             total += len(words)
             start = stop
         return total, found
@@ -173,14 +176,34 @@ class Matcher:
         return 1 / (1 + math.exp(-min(odds, 500.0)))
 
 
-def _context(text: str, start: int, end: int) -> float:
-    """1 for plain use of a term, :data:`QUOTED` inside quotation marks or after a reporting verb."""
-    before, after = text[max(0, start - WINDOW_CHARS):start], text[end:end + WINDOW_CHARS]
-    for opening, closing in zip(_OPENING, _CLOSING):
-        opened = before.count(opening) % 2 if opening == closing else before.rfind(opening) > before.rfind(closing)
-        if opened and closing in after:
-            return QUOTED
-    return QUOTED if _REPORTING.search(before) else 1.0
+def _quotations(text: str) -> list[tuple[int, int]]:
+    """Where the quotations of ``text`` start and end, in order and without overlaps; none spans two paragraphs."""
+    found, opened = [], {}  # closing mark -> where its quotation began
+    for mark in _MARK.finditer(text):
+        char, at = mark.group(), mark.start()
+        before, after = text[at - 1:at], text[at + 1:at + 2]
+        if len(char) > 1:
+            opened.clear()
+        elif char == "’" and before.isalnum() and after.isalnum():  # an apostrophe
+            continue
+        elif char in opened and not (char == '"' and not before.strip() and after.isalnum()):
+            found.append((opened.pop(char), at))
+        elif char in _CLOSED_BY and not (char == '"' and before.isalnum()):  # not an inch mark
+            opened[_CLOSED_BY[char]] = at
+    apart: list[tuple[int, int]] = []
+    for start, end in sorted(found):
+        if apart and start <= apart[-1][1]:
+            start, end = apart[-1][0], max(end, apart.pop()[1])
+        apart.append((start, end))
+    return apart
+
+
+def _context(text: str, start: int, quotations: list[tuple[int, int]]) -> float:
+    """1 for plain use of a term, :data:`QUOTED` inside a quotation or after a reporting verb."""
+    last = bisect(quotations, (start,)) - 1
+    if last >= 0 and start < quotations[last][1]:
+        return QUOTED
+    return QUOTED if _REPORTING.search(text[max(0, start - WINDOW_CHARS):start]) else 1.0
 
 
 def _use(toxic_uses: float, toxic_words: float, clean_uses: float, clean_words: float) -> Use:

@@ -161,6 +161,17 @@ def test_abusive_passage_in_a_long_text():
     assert score("word " * 9990) < 0.3
 
 
+def test_only_terms_inside_a_quotation_count_as_quoted():
+    # Made-up sentences; "grumpf" stands for an abusive term.
+    use, far = toxicity.Use(0.0, 5.0), "and so on " * 10
+    matcher = toxicity.Matcher(toxicity.Lexicon([toxicity.Term("grumpf", False, use, use)]))
+    for text, weight in ((f'"{far}" you grumpf "yes"', 1.0), (f'"{far} grumpf {far}"', toxicity.QUOTED),
+                         (f"„{far} grumpf {far}“", toxicity.QUOTED), (f"“{far} ‘no’ grumpf {far}”", toxicity.QUOTED),
+                         (f"‘{far} don’t grumpf {far}’", toxicity.QUOTED), ('a 5" pipe, you grumpf, "yes"', 1.0),
+                         ('"never closed\n\nyou grumpf "yes"', 1.0), ('"a" grumpf', 1.0), ('"grumpf"', toxicity.QUOTED)):
+        assert [w for _, _, w in matcher.matches(text)[1]] == [weight], text
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert exact_dedup.exact_duplicates(none).count() == mixing.mix_plan(none).count() == simhash.near_duplicates(none).count() == 0
