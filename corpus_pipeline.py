@@ -15,8 +15,13 @@ from quarry.llm.tables import held_out, stored
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents whose language cannot be determined."""
+    """Drop the documents whose language cannot be determined.
+
+    Without any labelled document no language is known; then only texts without a letter are dropped.
+    """
     model = language_id.fit(docs.where(~held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     return docs.where(language_id.predict(F.col("text"), model)["lang_pred"] != language_id.UNDETERMINED)
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from quarry.llm import exact_dedup, language_id, mixing, quality, simhash, token_counts, top_scores, toxicity, warc, word_bpe
 
 SCHEMA = "doc_id long, text string, lang string, source string, kept string, `value` long"
@@ -172,6 +173,11 @@ def test_only_terms_inside_a_quotation_count_as_quoted():
         assert [w for _, _, w in matcher.matches(text)[1]] == [weight], text
 
 
+def test_texts_stay_when_no_language_is_known(spark):
+    df = spark.createDataFrame([(0, "the cat", None), (1, "12 !", None), (3, None, None), (4, "日本", None)], "doc_id long, text string, lang string")
+    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, df, "").collect()} == {0, 4}
+
+
 def test_empty_tables(spark, docs):
     none = docs.limit(0)
     assert exact_dedup.exact_duplicates(none).count() == mixing.mix_plan(none).count() == simhash.near_duplicates(none).count() == 0
