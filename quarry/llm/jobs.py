@@ -14,12 +14,14 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from quarry.llm import exact_dedup, language_id, mixing, quality, simhash, token_counts, top_scores, toxicity, warc, word_bpe
-from quarry.llm.tables import held_out, label_sizes, with_labels
+from quarry.llm import (exact_dedup, filter_audit, language_id, mixing, quality, sharding, simhash, token_counts, top_scores,
+                        toxicity, vector_codes, warc, word_bpe)
+from quarry.llm.tables import held_out, label_sizes, stored, with_labels
 from quarry.session import new_work_dir
 
 LONGEST_SEQUENCE = 1024
 TOXIC_FROM = 0.3
+SHARDS = 40
 
 
 def tokenizer_file(name: str) -> str:
@@ -132,3 +134,43 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to, by SimHash."""
     return simhash.near_duplicates(_table(spark, folder, "documents", "doc_id", "text"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source, in every order they can run.
+
+    A document fails A with under 50 words, B if under 65 % of its words are
+    different, C if over 5 % of its characters are capitals, D if it holds one of
+    ``#$%&*|``, and E if a document with a smaller id has the same text.
+    """
+    docs = _table(spark, folder, "documents", "doc_id", "text", "source")
+    measured = docs.select("doc_id", F.coalesce("source", F.lit("")).alias("part"),
+                           F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256)).alias("digest"),
+                           filter_audit.text_measures(F.col("text")).alias("of"))
+    failures = measured.select("doc_id", "part", "digest", (F.col("of.words") < 50).alias("A"),
+                               (100 * F.col("of.different_words") < 65 * F.col("of.words")).alias("B"),
+                               (100 * F.col("of.capitals") > 5 * F.col("of.characters")).alias("C"),
+                               (F.col("of.symbols") > 0).alias("D"))
+    labels = _table(spark, folder, "labels", "doc_id", "quality", "toxic").groupBy("doc_id").agg(
+        F.bool_or(F.col("quality") == 1).alias("good"), F.bool_or(F.col("toxic") == 1).alias("toxic"))
+    rows = filter_audit.repeats_earlier(stored(failures, "filter-failures"), "E").join(labels, "doc_id", "left")
+    return filter_audit.audit_orders(rows, list("ABCDE"), ["good", "toxic"]).drop("filter")
+
+
+def compressed_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector as a code of one byte per part, with what the code loses."""
+    vectors = _table(spark, folder, "embeddings", "vec_id", "embedding", "label")
+    coded, books = vector_codes.compress(vectors)
+    return vector_codes.label_errors(stored(coded, "vector-codes")).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(books.sha256()).alias("codebooks_sha256"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents into shards of the same mixture, and describe where each one lies."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    path = new_work_dir(spark, "shards")
+    sharding.write_shards(docs, path, SHARDS)
+    text = F.coalesce("text", F.lit(""))
+    return sharding.read_shards(spark, path, docs.schema).select(
+        "doc_id", (F.octet_length(text) + F.lit(16)).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
