@@ -75,7 +75,7 @@ def interleave(docs: DataFrame, shards: int, source_col: str = "source", seed: i
 def write_shards(docs: DataFrame, path: str, shards: int, source_col: str = "source", seed: int = 42) -> None:
     """Write ``docs`` as Parquet, one folder ``shard=N`` per shard; each file is in the order of ``slot``."""
     placed = interleave(docs, shards, source_col, seed)
-    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    placed.sortWithinPartitions("shard", "slot").write.option("compression", "zstd").partitionBy("shard").parquet(path)
 
 
 def read_shards(spark: SparkSession, path: str, docs_schema: T.StructType) -> DataFrame:
