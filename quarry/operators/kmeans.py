@@ -1,8 +1,9 @@
 """K-means (Lloyd's algorithm) from caller-supplied seed centroids.
 
 Points stay where they are: each step evaluates one expression per point that
-compares it with every centroid (the centroids are k literals inside the
-expression, so there is no join and no shuffle of points), then a
+finds its nearest centroid (the centroids and, if there are many, a search tree
+over them are constants of the expression, so there is no join and no shuffle of
+points), then a
 ``groupBy(cluster_id)`` whose map-side partial aggregate sends at most k rows
 per task.  Only the k new centroids reach the driver, once per step.
 
@@ -18,11 +19,13 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators.centroid_index import build_index
 from quarry.sources.published import read_file, replace_file
 
 CENTROID_SCHEMA = T.StructType([
@@ -42,11 +45,9 @@ class Centroid:
     points: int | None = None
 
 
-def _dlit(v: float) -> str:
-    v = float(v)
-    if v != v or v in (float("inf"), float("-inf")):
-        return f"CAST('{v}' AS DOUBLE)"
-    return f"{v!r}D"
+def _constant(values, sql_type: str) -> str:
+    """``values`` as one SQL expression, which the optimizer evaluates once however long it is."""
+    return f"from_json('{json.dumps(values)}', '{sql_type}')"
 
 
 def nearest(centroids: Sequence[Centroid], x: str = "x", y: str = "y") -> Column:
@@ -57,11 +58,21 @@ def nearest(centroids: Sequence[Centroid], x: str = "x", y: str = "y") -> Column
     """
     if not centroids:
         raise ValueError("k-means needs at least one centroid")
-    cs = sorted(centroids, key=lambda c: c.cluster_id)
-    arr = ", ".join(f"named_struct('id', {int(c.cluster_id)}L, 'cx', {_dlit(c.cx)}, 'cy', {_dlit(c.cy)})"
-                    for c in cs)
+    # Of centroids in one place, the lowest id wins always.
+    places = {(c.cx, c.cy): c.cluster_id for c in sorted(centroids, key=lambda c: c.cluster_id, reverse=True)}
+    cs = _constant([{"id": int(i), "cx": float(cx), "cy": float(cy)} for (cx, cy), i in places.items()],
+                   "array<struct<id: bigint, cx: double, cy: double>>")
+    index = build_index(np.array(list(places), dtype=float))
+    if index:
+        cuts = _constant(index.cuts, "array<double>")
+        leaves = _constant([*index.leaves, list(range(len(places)))], "array<array<int>>")
+        walk = (f"aggregate(sequence(1, {index.levels}), 0, (node, level) -> "
+                f"2 * node + if(if(level % 2 = 1, {x}, {y}) < {cuts}[node], 1, 2)) - {len(index.cuts)}")
+        low_x, low_y, high_x, high_y = (f"{v!r}D" for v in index.area)
+        covered = f"{x} BETWEEN {low_x} AND {high_x} AND {y} BETWEEN {low_y} AND {high_y}"
+        cs = f"transform({leaves}[if({covered}, {walk}, {len(index.leaves)})], i -> {cs}[i])"
     d2 = f"(({x} - c.cx) * ({x} - c.cx) + ({y} - c.cy) * ({y} - c.cy))"
-    return F.expr(f"array_min(transform(array({arr}), "
+    return F.expr(f"array_min(transform({cs}, "
                   f"c -> named_struct('distance', sqrt({d2}), 'cluster_id', c.id, 'd2', {d2})))")
 
 
@@ -140,13 +151,14 @@ def fit(points: DataFrame, seeds: Sequence[Centroid], steps: int = 10, *,
         start_step: int = 0, stop_after: int | None = None, final_cost: bool = False) -> FitResult:
     """Run Lloyd steps ``start_step + 1 .. steps`` from ``seeds``.
 
-    ``points`` must hold valid ``x``/``y``; it is persisted for the loop.
+    ``points`` must hold valid ``x``/``y``; they are spread over all cores and
+    persisted for the loop.
     ``publish_to(step, centroids)`` is called after every step.  ``stop_after``
     ends the loop early at that step (used to stop and resume a run).
     """
     if not seeds and not start_step:
         raise ValueError("k-means needs at least one seed centroid")
-    cached = points.select("x", "y").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = _spread(points.select("x", "y")).persist(StorageLevel.MEMORY_AND_DISK)
     # Publications run on one background thread, in step order, while the next
     # step computes; the fit returns only after every publication finished.
     publisher = ThreadPoolExecutor(max_workers=1) if publish_to is not None else None
@@ -174,6 +186,12 @@ def fit(points: DataFrame, seeds: Sequence[Centroid], steps: int = 10, *,
         cached.unpersist()
 
 
+def _spread(points: DataFrame) -> DataFrame:
+    """``points`` in at least one partition per core: moved once, they serve every step."""
+    cores = points.sparkSession.sparkContext.defaultParallelism
+    return points if points.rdd.getNumPartitions() >= cores else points.repartition(cores)
+
+
 def random_points(spark: SparkSession, n: int, seed: int = 0, num_partitions: int | None = None,
                   low: float = -100.0, high: float = 100.0) -> DataFrame:
     """``n`` points uniform on the square, two decimals, repeatable for a seed.
