@@ -78,7 +78,7 @@ def test_auc_matches_pairwise_count(spark):
     neg.sort()
     good = sum(bisect.bisect_left(neg, s) + 0.5 * (bisect.bisect_right(neg, s) - bisect.bisect_left(neg, s)) for s in pos)
     want = good / (len(pos) * len(neg))
-    assert abs(svm.roc_auc(df, ranges=7).first()["auc"] - want) < 1e-12
+    assert abs(svm.roc_auc(df).first()["auc"] - want) < 1e-12
 
 
 def test_split_is_disjoint_complete_and_sized(spark):

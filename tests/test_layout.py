@@ -38,6 +38,6 @@ def test_auc_ignores_partitioning(spark):
     rows = [(float(i % 97), float(i % 3 == 0)) for i in range(5000)]
     df = spark.createDataFrame(rows, "score double, label double")
     a = svm.roc_auc(df.repartition(2)).first()["auc"]
-    b = svm.roc_auc(df.repartition(9), ranges=5).first()["auc"]
+    b = svm.roc_auc(df.repartition(9)).first()["auc"]
     assert a == b
     assert df.where(F.col("label") == 1.0).count() > 0
