@@ -9,14 +9,14 @@ stream's final state equals the batch result over the same events.
 
 State: running counts live in the state store behind a streaming aggregate
 and survive restarts through the checkpoint; they grow with the vocabulary
-and never expire.  The deduplicating count keeps one entry per status id.
-Windowed counts take an optional ``lateness`` watermark to bound state;
-without it every window is kept, so late rows always count.
+and never expire.  Windowed and deduplicated counts keep no state at all: each
+micro-batch adds its own part to a log once, and readers put the parts
+together, so late rows always count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -40,13 +40,13 @@ WINDOW_COUNTS = T.StructType([T.StructField("window_start", T.TimestampType()),
                               T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
 DISTINCT_ESTIMATE = T.StructType([T.StructField("approx_distinct_words", T.LongType())])
 FREQUENT_WORDS = T.StructType([T.StructField("word", T.StringType()), T.StructField("approx_count", T.LongType())])
-DEDUP_CHOICES = T.StructType([T.StructField("key", T.StringType()),
+DEDUP_CHOICES = T.StructType([T.StructField("status_id", T.LongType()),
                               T.StructField("received_at", T.TimestampType()),
                               T.StructField("event_id", T.LongType()), T.StructField("text", T.StringType())])
 SCORED = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("status_id", T.LongType()),
                        T.StructField("score", T.DoubleType()), T.StructField("passed", T.BooleanType())])
 RUNNING_COUNTS = sinks.ChangeLog(WORD_COUNTS, sinks.largest("count", "word"))
-RUNNING_WINDOWS = sinks.ChangeLog(WINDOW_COUNTS, sinks.largest("count", "window_start", "word"))
+WINDOW_PARTS = sinks.BatchLog(WINDOW_COUNTS, sinks.summed("count", "window_start", "word"))
 INGESTED = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("received_at", T.TimestampType()),
                          T.StructField("status_id", T.LongType()), T.StructField("text", T.StringType()),
                          T.StructField("payload", T.StringType()), T.StructField("output", T.StringType())])
@@ -130,37 +130,29 @@ def running_counts(spark: SparkSession, sink: str) -> DataFrame:
     return RUNNING_COUNTS.current(spark, sink)
 
 
-def _earliest(rows: DataFrame) -> DataFrame:
-    """Per ``key`` the row with the earliest ``received_at``, then the lowest ``event_id``."""
-    return (rows.groupBy("key").agg(F.min(F.struct("received_at", "event_id", "text")).alias("c"))
-            .select("key", "c.received_at", "c.event_id", "c.text"))
+def _chosen(statuses: DataFrame) -> DataFrame:
+    """Per status id the row with the earliest ``received_at``, then the lowest ``event_id``; all rows without an id."""
+    with_id = (statuses.where("status_id IS NOT NULL").groupBy("status_id")
+               .agg(F.min(F.struct("received_at", "event_id", "text")).alias("c"))
+               .select("status_id", "c.received_at", "c.event_id", "c.text"))
+    return with_id.unionByName(statuses.where("status_id IS NULL").select(*with_id.columns))
 
 
-CHOSEN_STATUSES = sinks.ChangeLog(DEDUP_CHOICES, _earliest)
+CHOSEN_STATUSES = sinks.BatchLog(DEDUP_CHOICES, _chosen)
 
 
-def start_dedup_counts(events: DataFrame, sink: str, checkpoint: str, trigger: dict,
-                       row_key: Column | None = None) -> StreamingQuery:
+def start_dedup_counts(events: DataFrame, sink: str, checkpoint: str, trigger: dict) -> StreamingQuery:
     """Keep, per status id, the row that counts: the earliest ``received_at``, then lowest ``event_id``.
 
-    The choice is a streaming ``min`` over ``(received_at, event_id, text)``
-    per id, kept in checkpointed aggregation state, so a re-delivery never
-    counts twice and a late-arriving earlier copy still wins.  ``min``
-    combines map-side before the shuffle, so a heavily re-delivered id
-    collapses to one row per task.  Statuses without an id count each: they
-    are keyed by ``row_key``, which defaults to the file-source position
-    (file path and row index) and must identify a source row for other
-    sources (e.g. Kafka partition and offset).  Word counts are taken from the
-    chosen rows when read (:func:`dedup_counts`).
+    Each micro-batch logs its own choice per id, and the earliest one of all
+    batches counts: a re-delivery never counts twice and a late-arriving earlier
+    copy still wins.  The choice combines map-side before the shuffle, so a
+    heavily re-delivered id collapses to one row per task.  Statuses without an
+    id count each.  Word counts are taken from the chosen rows when read
+    (:func:`dedup_counts`).
     """
-    if row_key is None:
-        row_key = F.concat_ws("#", F.col("_metadata.file_path"), F.col("_metadata.row_index").cast("string"))
-    st = feed.status_texts(events.withColumn("_row", row_key), keep=("event_id", "received_at", "_row"))
-    key = F.when(F.col("status_id").isNotNull(), F.concat(F.lit("id:"), F.col("status_id").cast("string"))) \
-        .otherwise(F.concat(F.lit("row:"), F.col("_row")))
-    chosen = _earliest(st.withColumn("key", key))
-    w = chosen.writeStream.outputMode("update").foreachBatch(CHOSEN_STATUSES.append_to(sink))
-    return _run(w, checkpoint, trigger)
+    statuses = feed.status_texts(events, keep=("event_id", "received_at"))
+    return _run(statuses.writeStream.foreachBatch(CHOSEN_STATUSES.add_to(sink, _chosen)), checkpoint, trigger)
 
 
 def dedup_counts(spark: SparkSession, sink: str) -> DataFrame:
@@ -209,20 +201,18 @@ def top_words(spark: SparkSession, sink: str) -> DataFrame:
 # Windows of arrival time
 
 def start_window_counts(events: DataFrame, sink: str, checkpoint: str, trigger: dict,
-                        window: str = "10 seconds", lateness: str | None = None) -> StreamingQuery:
+                        window: str = "10 seconds") -> StreamingQuery:
     """Word counts per tumbling window of ``received_at``; late rows join their own window."""
+    def counts(words: DataFrame) -> DataFrame:
+        return (words.groupBy(F.window("received_at", window).start.alias("window_start"), "word")
+                .agg(F.count(F.lit(1)).alias("count")))
     words = status_words(events, keep=("received_at",))
-    if lateness:
-        words = words.withWatermark("received_at", lateness)
-    counts = (words.groupBy(F.window("received_at", window), "word").agg(F.count(F.lit(1)).alias("count"))
-              .select(F.col("window.start").alias("window_start"), "word", "count"))
-    w = counts.writeStream.outputMode("update").foreachBatch(RUNNING_WINDOWS.append_to(sink))
-    return _run(w, checkpoint, trigger)
+    return _run(words.writeStream.foreachBatch(WINDOW_PARTS.add_to(sink, counts)), checkpoint, trigger)
 
 
 def window_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Current counts per window and word."""
-    return RUNNING_WINDOWS.current(spark, sink)
+    return WINDOW_PARTS.current(spark, sink)
 
 
 def window_top_words(spark: SparkSession, sink: str, k: int = 10) -> DataFrame:

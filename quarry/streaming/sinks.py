@@ -1,6 +1,6 @@
 """Sinks for streaming results that survive restarts without loss or duplicates.
 
-Two layouts:
+Three layouts:
 
 * **Change log** (for ``update`` mode): every micro-batch adds its changed rows.
   Running counts never decrease, so the current value of a key is the largest
@@ -8,6 +8,8 @@ Two layouts:
   that runs again writes the same values and changes nothing.  From time to
   time the log is folded into one base table, so that reading it costs the
   number of keys and not the number of batches.
+* **Batch log** (for streams without state): every micro-batch adds what its own
+  rows amount to, once under its batch id; readers put the parts together.
 * **Published table** (for results replaced as a whole: snapshots, rankings,
   estimates): see :mod:`quarry.sources.published`.
 """
@@ -22,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.sources.published import TablePublisher, delete_folder, read_published
+from quarry.sources.published import TablePublisher, delete_folder, published_note, read_published, write_once
 from quarry.sources.tables import read_or_empty
 
 BATCHES_PER_FOLD = 50
@@ -75,6 +77,65 @@ class ChangeLog:
         return write
 
 
+@dataclass(frozen=True)
+class BatchLog:
+    """What each micro-batch amounts to, as rows of ``schema`` that ``fold`` puts together.
+
+    Each batch is in the log exactly once, also after it ran again, so ``fold``
+    may add.  Folding rows folded before must give the same as folding all at once.
+    """
+
+    schema: T.StructType
+    fold: Callable[[DataFrame], DataFrame]
+
+    def current(self, spark: SparkSession, path: str) -> DataFrame:
+        """The result of all batches so far."""
+        return self._upto(spark, path, None)
+
+    def _upto(self, spark: SparkSession, path: str, last: int | None) -> DataFrame:
+        # The base names the last batch it holds: whatever else a reader lists, no batch counts twice.
+        note = published_note(spark, f"{path}/base")
+        base = read_published(spark, f"{path}/base", self.schema)
+        full = T.StructType(self.schema.fields + [T.StructField("batch_id", T.LongType())])
+        later = read_or_empty(lambda: spark.read.schema(full).parquet(f"{path}/batches"), full, spark)
+        if note:
+            later = later.where(F.col("batch_id") > int(note))
+        if last is not None:
+            later = later.where(F.col("batch_id") <= last)
+        return self.fold(base.unionByName(later.drop("batch_id")))
+
+    def add_to(self, path: str, of: Callable[[DataFrame], DataFrame],
+               batches_per_fold: int = BATCHES_PER_FOLD) -> Callable[[DataFrame, int], None]:
+        """``foreachBatch`` callback that adds ``of(batch)`` to the log at ``path``.
+
+        Every ``batches_per_fold`` batches, the log is folded into its base table.
+        Folded batches are deleted one fold later, for readers that still use
+        the base before, and only if this callback wrote them.
+        """
+        publisher = TablePublisher(f"{path}/base")
+        recent: list[str] = []
+        folded: list[str] = []
+
+        def write(batch: DataFrame, batch_id: int) -> None:
+            spark, folder = batch.sparkSession, f"{path}/batches/batch_id={batch_id}"
+            if write_once(of(batch), folder):
+                recent.append(folder)
+            note = published_note(spark, f"{path}/base")
+            if (batch_id + 1) % batches_per_fold == 0 and (note is None or int(note) < batch_id):
+                publisher.publish(self._upto(spark, path, batch_id), str(batch_id))
+                for old in folded:
+                    delete_folder(spark, old)
+                folded[:] = recent
+                recent.clear()
+
+        return write
+
+
+def summed(value: str, *keys: str) -> Callable[[DataFrame], DataFrame]:
+    """Fold for partial totals."""
+    return lambda rows: rows.groupBy(*keys).agg(F.sum(value).alias(value))
+
+
 def largest(value: str, *keys: str) -> Callable[[DataFrame], DataFrame]:
     """Fold for values that never decrease."""
     return lambda rows: rows.groupBy(*keys).agg(F.max(value).alias(value))
