@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quarry.functions.hashing import hash_features, token_hashes
 from quarry.operators import sampling, svm
 from quarry.plans import classification as cls
+from quarry.sources.line_numbers import number_lines
 from tests.compare import assert_same_rows, rows_of_spark
 from tests.conftest import odd_dir, sf_dir
 
@@ -122,7 +123,7 @@ def test_read_class_folders(spark, tmp_path):
     (neg / "c.txt").write_text("z\n")
     (neg / "skip.csv").write_text("nope\n")
     df = cls.read_class_folders(spark, {str(pos): 1.0, str(neg): 0.0})
-    assert sorted(tuple(r) for r in df.collect()) == [(0.0, "z"), (1.0, "x  y "), (1.0, "x  y ")]
+    assert sorted(tuple(r) for r in df.drop("place").collect()) == [(0.0, "z"), (1.0, "x  y "), (1.0, "x  y ")]
 
 
 def test_random_split_is_disjoint_complete_and_layout_free(spark):
@@ -159,3 +160,21 @@ def test_from_text_folders_to_an_auc(spark, tmp_path):
     assert (row["positives"], row["negatives"], row["train"] + row["test"]) == (301, 301, 602)
     assert abs(row["train"] - 0.6 * 602) <= 4 * math.sqrt(0.24 * 602)
     assert 0 <= row["auc"] <= 1 and spark.read.json(out).first()["auc"] == row["auc"]
+
+
+def test_lines_are_split_alike_however_files_are_cut(spark, tmp_path):
+    for name, word in (("pos", "a"), ("neg", "b")):
+        (tmp_path / name).mkdir()
+        for i in range(3):
+            (tmp_path / name / f"{i}.txt").write_bytes(b"".join(f"{word} {i} {n}\n".encode() for n in range(400)))
+    folders = {str(tmp_path / "pos"): 1.0, str(tmp_path / "neg"): 0.0}
+    want = [f"{word} {i} {n}" for word in "ba" for i in range(3) for n in range(400)]
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        for size, tasks in (("128m", 6), ("1000", 20)):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            lines = cls.read_class_folders(spark, folders)
+            assert lines.rdd.getNumPartitions() >= tasks or size == "128m"
+            assert [r["text"] for r in number_lines(lines).orderBy("line_no").collect()] == want
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
