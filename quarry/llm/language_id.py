@@ -4,9 +4,8 @@ For each language a context tree holds how often each byte followed the one,
 two and three bytes before it.  A byte costs its code length under the longest
 context known to the language; where the context has never seen the byte, the
 cost of an escape is added and the next shorter context decides, down to equal
-odds for all 256 bytes.  The statistics are frozen after fitting, so the trees
-are compiled into one table of exact costs, and the language under which a text
-has the shortest code wins.
+odds for all 256 bytes.  The statistics are frozen after fitting, and the
+language under which a text has the shortest code wins.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ import uuid
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -70,59 +70,62 @@ class ContextCounts:
 
 
 class CodeLengths:
-    """Exact code lengths of texts under every language's context tree."""
+    """Exact code lengths of texts under every language's context tree.
+
+    Only what a language has seen takes memory: sorted keys of contexts and the
+    bytes after them, with their costs.
+    """
 
     def __init__(self, counts: ContextCounts):
         self.languages = counts.languages
-        seen = np.unique(counts.byte)
-        self._code = np.full(256, len(seen), np.int64)  # all bytes never seen share one code
-        self._code[seen] = np.arange(len(seen))
-        self._width = width = len(seen) + 1
-        size = len(self.languages)
-        # Node 0 is the empty context; the cost of each byte starts at equal odds.
-        costs = np.full((1, width, size), 8.0)
-        deepest = np.zeros(1, np.int64)  # context -> its longest known suffix
-        for order in range(ORDER + 1):
-            here = counts.order == order
-            language, byte, n = counts.language[here], self._code[counts.byte[here]], counts.n[here].astype(float)
-            context = np.zeros(here.sum(), np.int64)
-            for place in range(order):  # oldest byte first
-                context = context * width + self._code[(counts.context[here] >> (8 * (order - 1 - place))) & 255]
-            known, node = np.unique(context, return_inverse=True)
-            shorter = deepest[known % max(1, width ** (order - 1))] if order else np.zeros(len(known), np.int64)
-            base = costs[shorter]
-            total, kinds = np.zeros((len(known), size)), np.zeros((len(known), size))
-            np.add.at(total, (node, language), n)
-            np.add.at(kinds, (node, language), 1)
-            whole = np.log2(np.maximum(total + kinds, 1))  # a context new to a language costs no escape
-            cost = base + (whole - np.log2(np.maximum(kinds, 1)))[:, None, :]
-            cost[node, byte, language] = whole[node, language] - np.log2(n)
-            if order == 0:
-                costs = cost if len(known) else costs
-                continue
-            deepest = np.tile(deepest, width) if order > 1 else np.zeros(width, np.int64)
-            deepest[known] = len(costs) + np.arange(len(known))
-            costs = np.concatenate([costs, cost])
-        self._deepest = deepest.astype(np.int32)
-        self._costs = [np.ascontiguousarray(costs[:, :, i].reshape(-1), np.float32) for i in range(size)]
+        gram = (counts.context << 8) | counts.byte
+        order = np.lexsort((gram, counts.order, counts.language))
+        gram, n = gram[order], counts.n[order]
+        of = (counts.language * (ORDER + 1) + counts.order)[order]
+        ends = np.searchsorted(of, np.arange(len(self.languages) * (ORDER + 1) + 1))
+        self._trees = [self._costs(gram[start:end], n[start:end]) for start, end in zip(ends, ends[1:])]
+
+    @staticmethod
+    def _costs(gram: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Bytes after contexts of one length with their costs, and the contexts with the cost of an escape."""
+        contexts, start, kinds = np.unique(gram >> 8, return_index=True, return_counts=True)
+        whole = np.log2(np.add.reduceat(n, start) + kinds) if len(n) else np.zeros(0)
+        cost = np.repeat(whole, kinds) - np.log2(n)
+        return gram, cost.astype(np.float32), contexts, (whole - np.log2(kinds)).astype(np.float32)
+
+    def _gram_bits(self, grams: np.ndarray) -> np.ndarray:
+        """The cost of the last byte of each gram after the bytes before it, under each language."""
+        found = np.empty((len(self.languages), len(grams)), np.float32)
+        for language, bits in enumerate(found):
+            bits[:] = 8  # equal odds for all bytes
+            for order in range(ORDER + 1):
+                known, cost, contexts, escape = self._trees[language * (ORDER + 1) + order]
+                if not len(known):
+                    continue
+                gram = grams & ((1 << 8 * (order + 1)) - 1)
+                at = np.minimum(np.searchsorted(contexts, gram >> 8), len(contexts) - 1)
+                bits += np.where(contexts[at] == gram >> 8, escape[at], 0)  # a context new to a language costs no escape
+                at = np.minimum(np.searchsorted(known, gram), len(known) - 1)
+                np.copyto(bits, cost[at], where=known[at] == gram)
+        return found
 
     def bits(self, texts: list[bytes]) -> np.ndarray:
         """Code length in bits of each non-empty text (rows) under each language (columns)."""
         data, starts = _joined(texts)
-        codes = self._code[data]
-        last, middle, oldest = (self._code[c] for c in _contexts(data, starts, ORDER))
-        at = self._deepest[(oldest * self._width + middle) * self._width + last].astype(np.int64) * self._width + codes
-        return np.stack([np.add.reduceat(cost[at], starts, dtype=np.float64) for cost in self._costs], axis=1)
+        gram = data.astype(np.int64)
+        for order, before in enumerate(_contexts(data, starts, ORDER), 1):
+            gram |= before.astype(np.int64) << 8 * order
+        place, grams = pd.factorize(gram)  # texts repeat few grams many times
+        return np.stack([np.add.reduceat(bits[place], starts, dtype=np.float64) for bits in self._gram_bits(grams)], axis=1)
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
-        documents_per_language: int = 2000, most_contexts: int = 40_000) -> ContextCounts:
+        documents_per_language: int = 2000) -> ContextCounts:
     """Count contexts over a repeatable sample of labelled rows.
 
     Rows without text or language are left out.  The sample holds about
     ``documents_per_language`` whole documents of each language (all, if it has
-    fewer); that bound, and ``most_contexts`` of the longest contexts (the most
-    frequent ones), bound the model whatever the size of the table.
+    fewer), which bounds the model whatever the size of the table.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
         .where("text is not null and lang is not null")
@@ -153,12 +156,7 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
 
     counts = (sample.select("text", "lang").mapInArrow(count, "context_order int, key long, n long")
               .groupBy("context_order", "key").agg(F.sum("n").alias("n")))
-    # A long context is kept if it is among the most frequent ones over all languages.
-    context = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 24) - 1).cast("long"))
-    frequent = (counts.where(F.col("context_order") == ORDER).groupBy(context.alias("context"))
-                .agg(F.sum("n").alias("total")).orderBy(F.desc("total"), "context").limit(most_contexts))
-    longest = counts.where(F.col("context_order") == ORDER).withColumn("context", context).join(frequent, "context", "left_semi")
-    table = counts.where(F.col("context_order") < ORDER).unionByName(longest.select("context_order", "key", "n")).toPandas()
+    table = counts.toPandas()
     key = table["key"].to_numpy(np.int64)
     return ContextCounts(languages, table["context_order"].to_numpy(np.int64), key >> 40, (key >> 8) & 0xFFFFFF,
                          key & 255, table["n"].to_numpy(np.int64))

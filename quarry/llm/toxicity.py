@@ -254,7 +254,7 @@ def stratum(label: Column, lang: Column) -> Column:
 
 
 def fit(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", id_col: str = "doc_id", lang_col: str = "lang",
-        texts_per_label: int = TEXTS_PER_LABEL, sizes: dict | None = None, most_terms: int = 5000) -> Lexicon:
+        texts_per_label: int = TEXTS_PER_LABEL, sizes: dict | None = None) -> Lexicon:
     """Learn the lexicon from a repeatable sample of about ``texts_per_label`` texts of each label in each language.
 
     Near copies count once.  A term must occur in four toxic texts, in five
@@ -291,7 +291,7 @@ def fit(docs: DataFrame, text_col: str = "text", label_col: str = "toxic", id_co
         found = (counts.where((F.col("term") != "*") & (F.col("toxic_texts") >= 4))
                  .where((F.col("toxic_texts") - F.col("expected") >= 5 * F.sqrt(F.col("expected") + 0.5))
                         & (F.col("toxic_uses") >= rarer * F.col("toxic_words")))
-                 .orderBy(F.desc("toxic_texts"), "term").limit(most_terms).collect())
+                 .collect())
         uses = {r["term"]: _use(r["toxic_uses"], r["toxic_words"], r["clean_uses"], whole["clean_uses"]) for r in found}
         chosen = _shortest_list({r["term"]: r["toxic_uses"] for r in found})
         guess = [Term(t.rstrip("*"), t.endswith("*"), uses[t], uses[t]) for t in chosen]

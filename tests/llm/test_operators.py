@@ -175,7 +175,7 @@ def test_only_terms_inside_a_quotation_count_as_quoted():
 
 def test_texts_stay_when_no_language_is_known(spark):
     df = spark.createDataFrame([(0, "the cat", None), (1, "12 !", None), (3, None, None), (4, "日本", None)], "doc_id long, text string, lang string")
-    assert {r["doc_id"] for r in corpus_pipeline.keep_known_languages(spark, df, "").collect()} == {0, 4}
+    assert {r["doc_id"] for r in corpus_pipeline.name_languages(spark, df, "").collect()} == {0, 4}
 
 
 def test_empty_tables(spark, docs):
