@@ -14,15 +14,19 @@ from quarry.llm.jobs import tokenizer_file
 from quarry.llm.tables import held_out, stored
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop the documents whose language cannot be determined.
+def name_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """Name the language of the documents that come without one, and drop those without any language.
 
     Without any labelled document no language is known; then only texts without a letter are dropped.
     """
     model = language_id.fit(docs.where(~held_out()))
     if not model.languages:
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    return docs.where(language_id.predict(F.col("text"), model)["lang_pred"] != language_id.UNDETERMINED)
+    found = language_id.predict(F.col("text"), model)["lang_pred"]
+    # Exploding the list of known languages drops a document without running the model a second time.
+    known = F.filter(F.array(found), lambda name: name != language_id.UNDETERMINED)
+    named = docs.select(F.struct("*").alias("doc"), F.explode(known).alias("found"))
+    return named.select(*[F.coalesce("doc.lang", "found").alias(c) if c == "lang" else F.col(f"doc.`{c}`") for c in docs.columns])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -48,7 +52,7 @@ def to_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 STAGES = [
-    ("language ID", keep_known_languages),
+    ("language ID", name_languages),
     ("exact dedup", drop_copies),
     ("SimHash near-dedup", drop_near_copies),
     ("source mix", mix_sources),
