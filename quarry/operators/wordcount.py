@@ -57,6 +57,12 @@ def rank_top(counts: DataFrame, k: int, by: Sequence[str] = (),
     return top.select(F.row_number().over(w).cast("int").alias("rank"), item_col, value_col)
 
 
+def rank_by(rows: DataFrame, k: int, by: str, *order) -> DataFrame:
+    """The first ``k`` rows of each group in ``order``, with their ``rank`` (1..k, no gaps)."""
+    rank = F.row_number().over(Window.partitionBy(by).orderBy(*order))
+    return rows.withColumn("rank", rank).where(F.col("rank") <= k)
+
+
 def tokens_per_file(df: DataFrame, text_col: str = "line", file_col: str = "file_path") -> DataFrame:
     """Per file: lines, blank lines, whitespace words and single-space tokens."""
     t = F.col(text_col)

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import address as addr
 from quarry.operators import routing
 from quarry.session import new_work_dir
+from quarry.sources.batch_table import load_batches, read_batches
 from quarry.sources.files import parse_delimited, read_lines
 from quarry.sources.tables import ADDRESS_LINES, RECORD_LINES, read_table, table_path
 
@@ -55,6 +57,40 @@ def address_flag_summary(spark: SparkSession, folder: str) -> DataFrame:
     return addr.flag_summary(addr.address_flags(read_table(spark, folder, "address_lines"), keep=("file_path",)))
 
 
+ADDRESSES = T.StructType([T.StructField(name, T.LongType() if name == "line_id" else T.StringType())
+                          for name in ("state", "zip", "zip_ext", "place", "line_id", "file_path")])
+
+
+def load_addresses(lines: DataFrame, path: str) -> None:
+    """Load address batches (the lines of one ``file_path`` each) into the table at ``path``.
+
+    What a batch brings replaces what the table held for it.  Valid lines are
+    partitioned by state; the others are set aside in the same load.
+    """
+    fields = addr.with_address_fields(lines.dropDuplicates(["line_id"])).withColumn("state", F.upper("state"))
+    load_batches(fields.withColumn("line", F.when(~F.col("valid"), F.col("line"))), lines.select("file_path"), path, "valid", "state")
+
+
+def loaded_addresses(spark: SparkSession, path: str) -> DataFrame:
+    """The valid addresses of every batch as it was loaded last."""
+    schema = T.StructType([*ADDRESSES, T.StructField("valid", T.BooleanType())])
+    return read_batches(spark, path, schema, "file_path").where("valid").drop("valid")
+
+
+def invalid_addresses(spark: SparkSession, path: str) -> DataFrame:
+    """``(line_id, file_path, line)`` of the lines set aside."""
+    schema = T.StructType([*ADDRESS_LINES, T.StructField("valid", T.BooleanType())])
+    return read_batches(spark, path, schema, "file_path").where("NOT valid").drop("valid")
+
+
+def address_table_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Load all address batches, a part of them twice, and read the table of valid addresses."""
+    lines, path = read_table(spark, folder, "address_lines"), new_work_dir(spark, "address_table")
+    load_addresses(lines.where(F.crc32("file_path") % 2 == 0), path)
+    load_addresses(lines, path)
+    return loaded_addresses(spark, path)
+
+
 def address_state_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Valid lines per state code (case-folded) and those with a ZIP extension."""
     return addr.state_counts(addr.with_address_fields(read_table(spark, folder, "address_lines")))
@@ -127,6 +163,10 @@ SELECT line_id,
        CASE WHEN valid AND regexp_extract(s, '{_ADDR}', 5) <> '' THEN regexp_extract(s, '{_ADDR}', 5) END AS zip_ext
 FROM ({_ADDRESS_PARSED_SQL})"""
 
+ADDRESS_TABLE_LOAD_SQL = f"""
+SELECT DISTINCT upper(f.state) AS state, f.zip, f.zip_ext, f.place, f.line_id, l.file_path
+FROM ({ADDRESS_FIELDS_SQL}) f JOIN address_lines l USING (line_id) WHERE f.state IS NOT NULL"""
+
 ADDRESS_FLAG_SUMMARY_SQL = f"""
 SELECT file_path, CAST(count(*) AS BIGINT) AS lines,
        CAST(count(*) FILTER (WHERE valid) AS BIGINT) AS valid_lines,

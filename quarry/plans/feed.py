@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import feed, mentions
+from quarry.operators.word_regression import fit_word_regression
 from quarry.operators.wordcount import count_words
 from quarry.session import new_work_dir
 from quarry.sources.tables import read_table
@@ -60,6 +63,25 @@ def feed_word_count_batch(spark: SparkSession, folder: str) -> DataFrame:
     return count_words(statuses.select("text"), "text", FEED_TOKENIZER)
 
 
+def repost_forecast_job(spark: SparkSession, events: DataFrame, output_path: str) -> DataFrame:
+    """Learn from statuses that report reposts, write all word weights, and forecast the other statuses.
+
+    ``events`` may hold re-deliveries, which count once.
+    """
+    statuses = feed.parse_payloads(events.dropDuplicates(["event_id"]), extra={"reposts": ("$.repost_count", "bigint")}) \
+        .where(F.col("kind") == "status").select("event_id", "status_id", "text", "reposts")
+    model = fit_word_regression(statuses.where("reposts IS NOT NULL"), "reposts")
+    others = statuses.where("reposts IS NULL").drop("reposts")
+    weights = model.weights() if model else pd.DataFrame({"word": [], "weight": []})
+    spark.createDataFrame(weights, "word string, weight double").write.parquet(output_path)
+    return model.forecast(others) if model else others.drop("text").withColumn("forecast", F.lit(None).cast("double"))
+
+
+def repost_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """``(event_id, status_id, forecast)`` of every status that reports no reposts."""
+    return repost_forecast_job(spark, read_table(spark, folder, "feed_events"), new_work_dir(spark, "repost_weights"))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL (DuckDB dialect).
 

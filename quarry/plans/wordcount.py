@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.tokenize import tokenize
+from quarry.operators.collocations import collocations
 from quarry.operators.sketches import frequent_items
 from quarry.operators.wordcount import (approx_distinct_words, count_words, distinct_words,
                                         explode_words, merge_partial_counts as merge_counts,
@@ -153,6 +154,11 @@ def file_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
             .select("file_path", "rank", "word", "count", "score"))
 
 
+def corpus_collocations(spark: SparkSession, folder: str, k: int = 100) -> DataFrame:
+    """Each corpus's hundred strongest collocations."""
+    return collocations(_lines(spark, folder), k)
+
+
 def word_count_per_corpus(spark: SparkSession, folder: str) -> DataFrame:
     """Whitespace word counts per corpus."""
     return count_words(_lines(spark, folder).select("corpus", "line"), by=["corpus"])
@@ -329,6 +335,22 @@ SELECT file_path, CAST(row_number() OVER (PARTITION BY file_path ORDER BY score
        word, count, score
 FROM scored WHERE score > 0 QUALIFY rank <= 10"""
 
+CORPUS_COLLOCATIONS_SQL = f"""
+WITH t AS (SELECT corpus, regexp_extract_all(line, '[^ \\t\\n\\x0B\\f\\r]+') AS w FROM corpus_lines),
+p AS (SELECT corpus, w[i] AS first_word, w[i + 1] AS second_word, CAST(count(*) AS BIGINT) AS count
+      FROM (SELECT corpus, w, unnest(range(1, len(w))) AS i FROM t) GROUP BY ALL),
+c AS (SELECT *, sum(count) OVER (PARTITION BY corpus)::DOUBLE AS n,
+             sum(count) OVER (PARTITION BY corpus, first_word)::DOUBLE AS f,
+             sum(count) OVER (PARTITION BY corpus, second_word)::DOUBLE AS s FROM p),
+g AS (SELECT *, round(2 * (count * ln(count / (f * s / n))
+        + CASE WHEN f > count THEN (f - count) * ln((f - count) / (f * (n - s) / n)) ELSE 0 END
+        + CASE WHEN s > count THEN (s - count) * ln((s - count) / ((n - f) * s / n)) ELSE 0 END
+        + CASE WHEN n - f - s + count > 0
+               THEN (n - f - s + count) * ln((n - f - s + count) / ((n - f) * (n - s) / n)) ELSE 0 END), 3) AS score
+      FROM c WHERE count * n > f * s)
+SELECT corpus, CAST(row_number() OVER (PARTITION BY corpus ORDER BY score DESC, first_word, second_word) AS INTEGER) AS rank,
+       first_word, second_word, count, score FROM g WHERE score > 0 QUALIFY rank <= 100"""
+
 WORD_COUNT_PER_CORPUS_SQL = f"""
 SELECT corpus, w AS word, CAST(count(*) AS BIGINT) AS count
 FROM (SELECT corpus, unnest(regexp_split_to_array(line, '{_WS}+')) AS w FROM corpus_lines)

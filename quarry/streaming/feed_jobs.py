@@ -16,7 +16,7 @@ together, so late rows always count.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -25,7 +25,7 @@ from quarry.functions.tokenize import tokenize
 from quarry.operators import feed
 from quarry.operators.sketches import frequent_items
 from quarry.operators.word_svm import score_texts
-from quarry.operators.wordcount import rank_top
+from quarry.operators.wordcount import rank_by, rank_top
 from quarry.sources.published import TablePublisher, read_published, write_once
 from quarry.sources.tables import read_or_empty
 from quarry.streaming import sinks
@@ -38,6 +38,11 @@ RANKED_WORDS = T.StructType([T.StructField("rank", T.IntegerType()), T.StructFie
                              T.StructField("count", T.LongType())])
 WINDOW_COUNTS = T.StructType([T.StructField("window_start", T.TimestampType()),
                               T.StructField("word", T.StringType()), T.StructField("count", T.LongType())])
+HOURLY_WORDS = T.StructType([T.StructField("hour_start", T.TimestampType()),
+                             T.StructField("word", T.StringType()), T.StructField("statuses", T.LongType())])
+TRENDING_WORDS = T.StructType([T.StructField("hour_start", T.TimestampType()), T.StructField("rank", T.IntegerType()),
+                               *HOURLY_WORDS.fields[1:], T.StructField("statuses_before", T.LongType()),
+                               T.StructField("score", T.DoubleType())])
 DISTINCT_ESTIMATE = T.StructType([T.StructField("approx_distinct_words", T.LongType())])
 FREQUENT_WORDS = T.StructType([T.StructField("word", T.StringType()), T.StructField("approx_count", T.LongType())])
 DEDUP_CHOICES = T.StructType([T.StructField("status_id", T.LongType()),
@@ -220,6 +225,66 @@ def window_top_words(spark: SparkSession, sink: str, k: int = 10) -> DataFrame:
     return rank_top(window_counts(spark, sink), k, by=["window_start"])
 
 
+# ---------------------------------------------------------------------------
+# Trending words
+
+def _hourly(statuses: DataFrame) -> DataFrame:
+    """How many statuses of each hour (UTC) hold a word."""
+    hour = F.timestamp_seconds(F.floor(F.unix_seconds("received_at") / 3600) * 3600)
+    words = statuses.select(hour.alias("hour_start"), F.explode(F.array_distinct(tokenize("text", "whitespace"))).alias("word"))
+    return words.groupBy("hour_start", "word").agg(F.count(F.lit(1)).alias("statuses"))
+
+
+HOURLY_PARTS = sinks.BatchLog(HOURLY_WORDS, sinks.summed("statuses", "hour_start", "word"))
+
+
+def _trending(hourly: DataFrame, k: int) -> DataFrame:
+    """Per hour the ``k`` words that rise most above their use in the 24 hours before."""
+    day_before = Window.partitionBy("word").orderBy(F.unix_seconds("hour_start")).rangeBetween(-24 * 3600, -1)
+    before = F.coalesce(F.sum("statuses").over(day_before), F.lit(0)).alias("statuses_before")
+    score = F.round(F.col("statuses") / (1 + F.col("statuses_before") / 24), 6)
+    rising = hourly.select("*", before).withColumn("score", score).where("score > 1")
+    return rank_by(rising, k, "hour_start", F.desc("score"), "word").select(
+        "hour_start", F.col("rank").cast("int").alias("rank"), "word", "statuses", "statuses_before", "score")
+
+
+def start_trending_words(events: DataFrame, sink: str, checkpoint: str, trigger: dict, k: int = 10) -> StreamingQuery:
+    """Publish each hour's trending words after every micro-batch.
+
+    A batch changes the rankings of its own hours and, as their past, of the 24
+    hours after each; only those are ranked again, so late statuses correct what
+    was published.  The state holds the ids of events, so re-deliveries are
+    dropped; hourly counts are a log.
+    """
+    publisher = TablePublisher(f"{sink}/ranking")
+    add = HOURLY_PARTS.add_to(f"{sink}/hours", _hourly)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        add(batch, batch_id)
+        next_day = F.sequence("hour_start", F.col("hour_start") + F.expr("INTERVAL 24 HOURS"), F.expr("INTERVAL 1 HOUR"))
+        changed = _hourly(batch).select("hour_start").distinct().select(F.explode(next_day).alias("hour_start")).distinct().persist()
+        try:
+            first, last = changed.agg(F.min("hour_start"), F.max("hour_start")).first()
+            if first is None:
+                return
+            known = HOURLY_PARTS.current(spark, f"{sink}/hours")
+            near = known.where(F.col("hour_start").between(F.lit(first) - F.expr("INTERVAL 24 HOURS"), F.lit(last)))
+            ranked = _trending(near, k).join(changed, "hour_start", "left_semi")
+            kept = trending_words(spark, sink).join(changed, "hour_start", "left_anti")
+            publisher.publish(kept.unionByName(ranked))
+        finally:
+            changed.unpersist()
+
+    statuses = feed.status_texts(events).dropDuplicates(["event_id"])
+    return _run(statuses.writeStream.foreachBatch(write), checkpoint, trigger)
+
+
+def trending_words(spark: SparkSession, sink: str) -> DataFrame:
+    """The latest published rankings of all hours."""
+    return read_published(spark, f"{sink}/ranking", TRENDING_WORDS)
+
+
 # ---------------------------------------------------------------------------
 # Sketches
 
