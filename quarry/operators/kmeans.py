@@ -158,7 +158,7 @@ def fit(points: DataFrame, seeds: Sequence[Centroid], steps: int = 10, *,
     """
     if not seeds and not start_step:
         raise ValueError("k-means needs at least one seed centroid")
-    cached = _spread(points.select("x", "y")).persist(StorageLevel.MEMORY_AND_DISK)
+    cached = spread(points.select("x", "y")).persist(StorageLevel.MEMORY_AND_DISK)
     # Publications run on one background thread, in step order, while the next
     # step computes; the fit returns only after every publication finished.
     publisher = ThreadPoolExecutor(max_workers=1) if publish_to is not None else None
@@ -186,7 +186,7 @@ def fit(points: DataFrame, seeds: Sequence[Centroid], steps: int = 10, *,
         cached.unpersist()
 
 
-def _spread(points: DataFrame) -> DataFrame:
+def spread(points: DataFrame) -> DataFrame:
     """``points`` in at least one partition per core: moved once, they serve every step."""
     cores = points.sparkSession.sparkContext.defaultParallelism
     return points if points.rdd.getNumPartitions() >= cores else points.repartition(cores)

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.text import to_double_strict
 from quarry.operators import kmeans as km, routing
+from quarry.operators.cluster_count import compare_sizes
 from quarry.plans.etl import TYPED_POINTS_SQL, route_records_job, scan_points
 from quarry.session import new_work_dir
 from quarry.sources.files import read_lines, write_tsv
@@ -154,6 +155,25 @@ def kmeans_cost_per_step(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame([(t, k, c) for t, k, c in res.history], COST_SCHEMA)
 
 
+def cluster_count_job(points: DataFrame, output_path: str, sizes: range = range(2, 13)) -> DataFrame:
+    """Compare fits of all ``sizes`` and write the centroids of each as ``(k, cluster_id, cx, cy, points)``."""
+    spark = points.sparkSession
+    kept = km.spread(points.select("x", "y")).persist()
+    try:
+        found, fits = compare_sizes(kept, sizes)
+    finally:
+        kept.unpersist()
+    rows = [(k, c.cluster_id, c.cx, c.cy, c.points) for k, some in fits.items() for c in some]
+    spark.createDataFrame(rows, T.StructType([T.StructField("k", T.IntegerType()), *km.CENTROID_SCHEMA])).write.parquet(output_path)
+    best = max(found, key=lambda row: (row[2], -row[0]), default=None)
+    return spark.createDataFrame([(*row, row == best) for row in found], "k int, cost double, silhouette double, best boolean")
+
+
+def cluster_count_choice(spark: SparkSession, folder: str) -> DataFrame:
+    """Two to twelve clusters without given seeds: their cost, their silhouette, and which number is best."""
+    return cluster_count_job(read_points(spark, table_path(folder, "point_lines")), new_work_dir(spark, "cluster_count"))
+
+
 def kmeans_random_points(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
     """Fit ten steps from the seeds on generated points.
 
