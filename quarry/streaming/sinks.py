@@ -24,7 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.sources.published import TablePublisher, delete_folder, published_note, read_published, write_once
+from quarry.sources.published import (TablePublisher, delete_folder, folder_names, published_note, read_published,
+                                      retired_tables, table_history, write_once)
 from quarry.sources.tables import read_or_empty
 
 BATCHES_PER_FOLD = 50
@@ -130,6 +131,14 @@ class BatchLog:
 
         return write
 
+    def retired(self, spark: SparkSession, path: str) -> list[str]:
+        """Folders that no reader needs any more, for a clean-up job to delete after runs that were stopped."""
+        before = table_history(spark, f"{path}/base")[-2:-1]
+        folded = int(before[0].split("-")[1]) if before else -1
+        batches = [name for name in folder_names(spark, f"{path}/batches")
+                   if name.startswith("batch_id=") and int(name.split("=")[1]) <= folded]
+        return retired_tables(spark, f"{path}/base") + [f"{path}/batches/{name}" for name in batches]
+
 
 def summed(value: str, *keys: str) -> Callable[[DataFrame], DataFrame]:
     """Fold for partial totals."""
