@@ -14,7 +14,6 @@ import uuid
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
@@ -78,10 +77,10 @@ class CodeLengths:
 
     def __init__(self, counts: ContextCounts):
         self.languages = counts.languages
-        gram = (counts.context << 8) | counts.byte
+        gram = (counts.context.astype(np.int64) << 8) | counts.byte
         order = np.lexsort((gram, counts.order, counts.language))
         gram, n = gram[order], counts.n[order]
-        of = (counts.language * (ORDER + 1) + counts.order)[order]
+        of = (counts.language.astype(np.int64) * (ORDER + 1) + counts.order)[order]
         ends = np.searchsorted(of, np.arange(len(self.languages) * (ORDER + 1) + 1))
         self._trees = [self._costs(gram[start:end], n[start:end]) for start, end in zip(ends, ends[1:])]
 
@@ -115,8 +114,9 @@ class CodeLengths:
         gram = data.astype(np.int64)
         for order, before in enumerate(_contexts(data, starts, ORDER), 1):
             gram |= before.astype(np.int64) << 8 * order
-        place, grams = pd.factorize(gram)  # texts repeat few grams many times
-        return np.stack([np.add.reduceat(bits[place], starts, dtype=np.float64) for bits in self._gram_bits(grams)], axis=1)
+        coded = pa.array(gram).dictionary_encode()  # texts repeat few grams many times
+        place, bits = coded.indices.to_numpy(), self._gram_bits(coded.dictionary.to_numpy())
+        return np.stack([np.add.reduceat(of[place], starts, dtype=np.float64) for of in bits], axis=1)
 
 
 def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id",
@@ -158,8 +158,8 @@ def fit(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col:
               .groupBy("context_order", "key").agg(F.sum("n").alias("n")))
     table = counts.toPandas()
     key = table["key"].to_numpy(np.int64)
-    return ContextCounts(languages, table["context_order"].to_numpy(np.int64), key >> 40, (key >> 8) & 0xFFFFFF,
-                         key & 255, table["n"].to_numpy(np.int64))
+    return ContextCounts(languages, table["context_order"].to_numpy(np.uint8), (key >> 40).astype(np.uint16),
+                         ((key >> 8) & 0xFFFFFF).astype(np.uint32), (key & 255).astype(np.uint8), table["n"].to_numpy(np.int64))
 
 
 def predict(text: Column, counts: ContextCounts) -> Column:
