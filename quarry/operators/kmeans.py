@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.centroid_index import build_index
+from quarry.session import spread
 from quarry.sources.published import read_file, replace_file
 
 CENTROID_SCHEMA = T.StructType([
@@ -186,12 +187,6 @@ def fit(points: DataFrame, seeds: Sequence[Centroid], steps: int = 10, *,
         cached.unpersist()
 
 
-def spread(points: DataFrame) -> DataFrame:
-    """``points`` in at least one partition per core: moved once, they serve every step."""
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    return points if points.rdd.getNumPartitions() >= cores else points.repartition(cores)
-
-
 def random_points(spark: SparkSession, n: int, seed: int = 0, num_partitions: int | None = None,
                   low: float = -100.0, high: float = 100.0) -> DataFrame:
     """``n`` points uniform on the square, two decimals, repeatable for a seed.

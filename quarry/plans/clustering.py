@@ -10,7 +10,7 @@ from quarry.functions.text import to_double_strict
 from quarry.operators import kmeans as km, routing
 from quarry.operators.cluster_count import compare_sizes
 from quarry.plans.etl import TYPED_POINTS_SQL, route_records_job, scan_points
-from quarry.session import new_work_dir
+from quarry.session import new_work_dir, spread
 from quarry.sources.files import read_lines, write_tsv
 from quarry.sources.tables import POINT_LINES, START_CENTROIDS, table_path
 
@@ -158,7 +158,7 @@ def kmeans_cost_per_step(spark: SparkSession, folder: str) -> DataFrame:
 def cluster_count_job(points: DataFrame, output_path: str, sizes: range = range(2, 13)) -> DataFrame:
     """Compare fits of all ``sizes`` and write the centroids of each as ``(k, cluster_id, cx, cy, points)``."""
     spark = points.sparkSession
-    kept = km.spread(points.select("x", "y")).persist()
+    kept = spread(points.select("x", "y")).persist()
     try:
         found, fits = compare_sizes(kept, sizes)
     finally:
