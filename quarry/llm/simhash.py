@@ -1,15 +1,21 @@
 """Near-duplicate documents by SimHash fingerprints and multi-index hashing.
 
-A fingerprint has two 32-bit segments.  Each document is entered in the index
-under its fingerprint and under every value in the Hamming ball of radius one
-around either segment, the other segment staying as it is: 65 entries.  Two
-fingerprints differ in at most two bits exactly when they share an entry, so a
-look-up finds every match.  At most 65 fingerprints can share an entry, so no
-entry grows with the data, however many near copies a text has.
+The index has two tables, one for each 32-bit segment of the fingerprints, keyed
+by the segment's value.  Of two fingerprints within three bits, one segment
+differs in at most one bit.  So looking up the Hamming ball of radius one around
+each segment finds every match, and the complete distance then decides.
+
+A segment value that many fingerprints share would compare all of them with each
+other.  The fingerprints around such crowded values meet under whole values near
+both of them instead, which finds the same matches in entries of bounded size.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -18,7 +24,24 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from quarry.llm.components import components
 from quarry.llm.tables import release, stored
 
-_SHINGLES_AT_ONCE = 1 << 16
+CROWDED = 100  # fingerprints that may share a segment value before they are matched by whole values
+_BYTES_AT_ONCE = 1 << 19
+_SPACE = re.compile(rb"[\x20\x09-\x0D]")
+
+
+def _shingles(text: bytes, width: int) -> Iterator[list[bytes]]:
+    """The shingles of a text, in lists of bounded size; the whole text if it has fewer than ``width`` words."""
+    words, start, short = [], 0, True
+    while start < len(text):
+        space = _SPACE.search(text, start + _BYTES_AT_ONCE)
+        stop = space.start() if space else len(text)
+        words += text[start:stop].split()
+        if len(words) >= width:
+            yield list(map(b" ".join, zip(*(words[i:] for i in range(width)))))
+            words, short = words[len(words) - width + 1:], False
+        start = stop
+    if short and words:
+        yield [b" ".join(words)]
 
 
 def fingerprint_of(text: str | None, shingle_words: int = 3, seed: int = 42) -> int:
@@ -27,16 +50,11 @@ def fingerprint_of(text: str | None, shingle_words: int = 3, seed: int = 42) ->
     A-Z are lower-cased, words are runs of anything but ASCII white space, and
     a bit is set if over half of the shingle hashes (XXH64) have it set.
     """
-    words = (text or "").encode().lower().split()
-    if not words:
-        return 0
-    width = min(shingle_words, len(words))
-    total, ones = len(words) - width + 1, np.zeros(64, dtype=np.int64)
-    for start in range(0, total, _SHINGLES_AT_ONCE):
-        part = words[start:min(start + _SHINGLES_AT_ONCE, total) + width - 1]
-        shingles = map(b" ".join, zip(*(part[i:] for i in range(width))))
-        hashes = np.fromiter((xxhash.xxh64_intdigest(s, seed) for s in shingles), dtype="<u8")
+    total, ones = 0, np.zeros(64, dtype=np.int64)
+    for shingles in _shingles((text or "").encode().lower(), shingle_words):
+        hashes = np.fromiter((xxhash.xxh64_intdigest(s, seed) for s in shingles), dtype="<u8", count=len(shingles))
         ones += np.unpackbits(hashes.view(np.uint8), bitorder="little").reshape(-1, 64).sum(axis=0, dtype=np.int64)
+        total += len(shingles)
     return int(np.packbits(2 * ones > total, bitorder="little").view("<u8")[0])
 
 
@@ -53,29 +71,51 @@ def fingerprint(text: Column, shingle_words: int = 3, seed: int = 42) -> Column:
     return simhash(text)
 
 
-def _segment_balls(value: Column) -> Column:
-    """``value`` and its neighbours: one bit flipped in the low or in the high segment."""
-    return F.array(value, *[value.bitwiseXOR(F.lit(1 << bit if bit < 63 else -(1 << 63)).cast("long")) for bit in range(64)])
+def _flips(bits: int, most: int) -> Column:
+    """An array of all masks that flip up to ``most`` of the lowest ``bits`` bits."""
+    masks = (sum(1 << bit for bit in chosen) for n in range(most + 1) for chosen in combinations(range(bits), n))
+    return F.lit(np.array([mask - (1 << 64 if mask >> 63 else 0) for mask in masks], dtype=np.int64))
 
 
-def linked_fingerprints(values: DataFrame, max_distance: int = 2) -> DataFrame:
-    """Links ``a, b`` that connect all of ``values(value)`` within ``max_distance`` (at most 2) bits.
+def _segments(value: Column) -> Column:
+    """The keys of a fingerprint's two segments; bit 32 tells the segments apart."""
+    return F.array(value.bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(value, 32).bitwiseOR(F.lit(1 << 32)))
 
-    In each index entry every fingerprint is linked to the entry's smallest,
-    after a check of the complete distance; all others follow from these links.
+
+def linked_fingerprints(values: DataFrame, max_distance: int = 2, crowded: int = CROWDED) -> DataFrame:
+    """Links ``a, b`` that connect all of ``values(value)`` within ``max_distance`` (at most 3) bits.
+
+    ``values`` holds each fingerprint once.  ``crowded`` changes how matches are found, not which.
+    """
+    if not 0 <= max_distance <= 3:
+        raise ValueError("max_distance must be from 0 to 3")
+    table = values.select("value", F.explode(_segments(F.col("value"))).alias("key"))
+    full = stored(table.groupBy("key").count().where(F.col("count") > crowded).select("key"), "crowded-segments")
+    # Of two segments that differ in one bit, the one that has the bit set looks up the other.
+    flip = F.col("flip")
+    lookups = (table.select("value", "key", F.explode(_flips(32, 1)).alias("flip")).where(F.col("key").bitwiseAND(flip) == flip)
+               .select("value", F.col("key").bitwiseXOR(flip).alias("key")))
+    matches = (lookups.join(full, "key", "left_anti")
+               .join(table.join(full, "key", "left_anti").withColumnRenamed("value", "other"), "key"))
+    apart = F.bit_count(F.col("value").bitwiseXOR(F.col("other")))
+    direct = matches.where((F.col("value") != F.col("other")) & (apart <= max_distance))
+    around = lookups.join(full, "key", "left_semi").select("value").distinct()
+    return (direct.select("value", "other").union(_met_halfway(around, max_distance))
+            .select(F.least("value", "other").alias("a"), F.greatest("value", "other").alias("b")).distinct())
+
+
+def _met_halfway(values: DataFrame, max_distance: int) -> DataFrame:
+    """Links ``value, other`` that connect all of ``values`` within ``max_distance`` bits, by the whole values between them.
+
+    Each fingerprint is entered under every value within half the distance,
+    rounded up.  All in an entry are linked to the smallest of those that lie
+    within half the distance, rounded down, so no entry compares all pairs.
     """
-    if not 0 <= max_distance <= 2:
-        raise ValueError("max_distance must be 0, 1 or 2")
-    entries = values.select("value", F.explode(_segment_balls(F.col("value"))).alias("entry"))
-    if max_distance == 1:
-        # Only an entry that is itself a fingerprint links its neighbours.
-        owners = values.select(F.col("value").alias("entry"), F.col("value").alias("first"))
-        met = entries.join(owners, "entry")
-    else:
-        met = entries.withColumn("first", F.min("value").over(Window.partitionBy("entry")))
-    apart = F.bit_count(F.col("value").bitwiseXOR(F.col("first")))
-    return (met.where((F.col("value") != F.col("first")) & (apart <= max_distance))
-            .select(F.col("value").alias("a"), F.col("first").alias("b")).distinct())
+    entries = values.select("value", F.explode(_flips(64, (max_distance + 1) // 2)).alias("flip"))
+    near = F.when(F.bit_count("flip") <= max_distance // 2, F.col("value"))
+    entries = entries.select("value", near.alias("near"), F.col("value").bitwiseXOR(F.col("flip")).alias("entry"))
+    met = entries.select("value", F.min("near").over(Window.partitionBy("entry")).alias("other"))
+    return met.where("value <> other")
 
 
 def _grouped(docs: DataFrame, id_col: str, text_col: str, shingle_words: int, max_distance: int,
