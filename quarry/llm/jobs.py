@@ -36,7 +36,7 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages as WARC records, read the archives back and describe each page's payload."""
     pages = _table(spark, folder, "pages", "page_id", "url", "html")
     files = warc.write_archives(pages, new_work_dir(spark, "warc"))
-    return warc.page_payloads(warc.read_archives(files))
+    return warc.page_payloads(warc.read_archives(files), files)
 
 
 def quality_grades(spark: SparkSession, folder: str) -> DataFrame:

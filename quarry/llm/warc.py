@@ -4,6 +4,9 @@ An archive is a row of gzip members, one per record.  A reading task gets a byte
 range of a file and looks for gzip magic numbers in it.  A candidate counts as a
 record only if its first bytes inflate to a WARC header; the task owns every
 record that starts inside its range and reads the last one past the range's end.
+
+Records follow each other without a gap, so bytes that belong to no record are
+damaged: :func:`lost_ranges` lists them.
 """
 
 from __future__ import annotations
@@ -26,7 +29,7 @@ _READ = 1 << 18
 _URN = "urn:page:"
 _PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _WRITTEN = "file string, bytes long, records long"
-_RECORDS = ("file string, offset long, record_id string, record_type string, refers_to string, uri string, "
+_RECORDS = ("file string, offset long, length long, record_id string, record_type string, refers_to string, uri string, "
             "payload binary")
 
 
@@ -85,8 +88,8 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", uri_c
     return stored(named.select("id", "uri", "text", "digest", "first").mapInArrow(write, _WRITTEN), "archives")
 
 
-def _members(file: pa.NativeFile, start: int, stop: int) -> Iterator[tuple[int, bytes]]:
-    """Offset and content of each record whose gzip member starts in ``start <= offset < stop``."""
+def _members(file: pa.NativeFile, start: int, stop: int) -> Iterator[tuple[int, int, bytes]]:
+    """Offset, packed length and content of each record whose gzip member starts in ``start <= offset < stop``."""
     held, at = b"", start  # bytes read but not used, and the place of the first of them
 
     def more() -> bytes:
@@ -124,8 +127,8 @@ def _members(file: pa.NativeFile, start: int, stop: int) -> Iterator[tuple[int,
                 break
             held += new
         if valid:
-            yield at, b"".join(parts)
             used = len(held) - len(unpacker.unused_data)
+            yield at, used, b"".join(parts)
         else:
             used = 1
         at, held = at + used, held[used:]
@@ -145,9 +148,9 @@ def _parsed(record: bytes) -> dict[str, str | bytes | None]:
 def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame:
     """All records of the WARC files listed in ``files(file, bytes)``.
 
-    Returns ``file, offset, record_id, record_type, refers_to, uri, payload``; a
-    revisit has no payload of its own.  ``split_bytes`` changes how many tasks
-    share a file, not the records.
+    Returns ``file, offset, length, record_id, record_type, refers_to, uri, payload``;
+    a revisit has no payload of its own.  ``split_bytes`` changes how many tasks
+    share a file, not the records.  Damaged records are left out; see :func:`lost_ranges`.
     """
     starts = F.sequence(F.lit(0).cast("long"), F.greatest(F.col("bytes") - 1, F.lit(0)), F.lit(split_bytes).cast("long"))
     splits = files.select("file", "bytes", F.explode(starts).alias("start"))
@@ -157,9 +160,9 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
             system, path = pyarrow.fs.FileSystem.from_uri(split["file"] if ":" in split["file"] else f"file://{split['file']}")
             with system.open_input_file(path) as file:
                 rows, size = [], 0
-                for offset, record in _members(file, split["start"], min(split["start"] + split_bytes, split["bytes"])):
+                for offset, length, record in _members(file, split["start"], min(split["start"] + split_bytes, split["bytes"])):
                     f = _parsed(record)
-                    rows.append((split["file"], offset, (f.get("warc-record-id") or "").strip("<>"), f.get("warc-type"),
+                    rows.append((split["file"], offset, length, (f.get("warc-record-id") or "").strip("<>"), f.get("warc-type"),
                                  (f["warc-refers-to"].strip("<>") if "warc-refers-to" in f else None),
                                  f.get("warc-target-uri"), f["payload"]))
                     size += len(record)
@@ -174,20 +177,38 @@ def read_archives(files: DataFrame, split_bytes: int = SPLIT_BYTES) -> DataFrame
 
 
 def _batch(rows: list[tuple]) -> pa.RecordBatch:
-    types = [pa.string(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.string(), pa.binary()]
+    types = [pa.string(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.string(), pa.string(), pa.binary()]
     names = [column.split()[0] for column in _RECORDS.split(", ")]
     return pa.RecordBatch.from_arrays([pa.array(values, kind) for values, kind in zip(zip(*rows), types)], names)
 
 
-def page_payloads(records: DataFrame) -> DataFrame:
+def lost_ranges(records: DataFrame, files: DataFrame) -> DataFrame:
+    """The stretches of ``files(file, bytes)`` that belong to none of the ``records`` read from them.
+
+    Returns ``file, start, stop``, one row per gap: a damaged record, several in a
+    row, or the end of a file that was cut short.  A file cut exactly between two
+    records shows only against the size it should have, which ``bytes`` may give.
+    """
+    ends = files.select("file", F.col("bytes").alias("offset"), F.lit(0).cast("long").alias("length"))
+    before = Window.partitionBy("file").orderBy("offset", "length")
+    start = F.coalesce(F.lag(F.col("offset") + F.col("length")).over(before), F.lit(0))
+    placed = records.select("file", "offset", "length").union(ends)
+    return placed.select("file", start.alias("start"), F.col("offset").alias("stop")).where("start < stop")
+
+
+def page_payloads(records: DataFrame, files: DataFrame) -> DataFrame:
     """Per page record its full payload's size and digest, revisits resolved through the response they name.
 
     Returns ``page_id, payload_bytes, payload_digest, record_type, refers_to``.
+    Fails if any part of the ``files`` that the records come from is damaged.
     """
     number = {c: F.regexp_extract(c, f"^{_URN}(-?[0-9]+)$", 1) for c in ("record_id", "refers_to")}
     number = {c: F.when(n != "", n).cast("long") for c, n in number.items()}
-    rows = stored(records.select(number["record_id"].alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
+    rows = stored(records.select("file", "offset", "length", number["record_id"].alias("page_id"), F.octet_length("payload").cast("long").alias("payload_bytes"),
                                  F.sha1("payload").alias("payload_digest"), "record_type", number["refers_to"].alias("refers_to")), "page-records")
+    if lost := lost_ranges(rows, files).first():
+        raise ValueError(f"{lost['file']} is damaged from byte {lost['start']} to {lost['stop']}")
+    rows = rows.drop("file", "offset", "length")
     responses = rows.where("record_type = 'response' and page_id is not null")
     named = responses.groupBy(F.col("page_id").alias("refers_to")).agg(
         F.max("payload_bytes").alias("payload_bytes"), F.max("payload_digest").alias("payload_digest"))

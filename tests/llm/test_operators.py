@@ -114,7 +114,7 @@ def test_archives_round_trip_for_any_split(spark, tmp_path):
     df = spark.createDataFrame(pages, "page_id long, url string, html string")
     files = warc.write_archives(df, str(tmp_path))
     for split in (64 << 20, 100):
-        found = {r["page_id"]: r for r in warc.page_payloads(warc.read_archives(files, split)).collect()}
+        found = {r["page_id"]: r for r in warc.page_payloads(warc.read_archives(files, split), files).collect()}
         for page, _, html in pages:
             data = (html or "").encode()
             assert (found[page]["payload_bytes"], found[page]["payload_digest"]) == (len(data), hashlib.sha1(data).hexdigest())
