@@ -3,7 +3,7 @@
 The lexicon holds words and word beginnings that labelled toxic texts use much
 more often than clean ones.  Its trie is intersected with Levenshtein automata,
 so one walk over a word finds every term within one edit.  A match counts by
-its context: quoted or reported speech takes away most of its weight.
+its context: quoted speech, or speech that its sentence reports, takes away most of its weight.
 The matches of a text are weighed against the number its length makes likely,
 in the whole text and in each stretch of a long one.
 """
@@ -40,6 +40,9 @@ _REPORTING = re.compile(r"\b(?:said|says|wrote|writes|quoted?|quotes|called|sagt
                         r"|dit|écrit|citation|cité|appelé|dijo|escribió|cita|citó|llamó)\b", re.IGNORECASE)
 
 
+_SENTENCE_END = re.compile(r".*(?:[.!?…][\"”“»«›’)]*\s|[。！？\n])", re.DOTALL)
+
+
 @dataclass(frozen=True)
 class Use:
     """How often toxic texts that use a term use it per word, and how much rarer it is in clean texts (log of the ratio)."""
@@ -199,11 +202,13 @@ def _quotations(text: str) -> list[tuple[int, int]]:
 
 
 def _context(text: str, start: int, quotations: list[tuple[int, int]]) -> float:
-    """1 for plain use of a term, :data:`QUOTED` inside a quotation or after a reporting verb."""
+    """1 for plain use of a term, :data:`QUOTED` inside a quotation or after a reporting verb of the same sentence."""
     last = bisect(quotations, (start,)) - 1
     if last >= 0 and start < quotations[last][1]:
         return QUOTED
-    return QUOTED if _REPORTING.search(text[max(0, start - WINDOW_CHARS):start]) else 1.0
+    before = text[max(0, start - WINDOW_CHARS):start]
+    ended = _SENTENCE_END.match(before)
+    return QUOTED if _REPORTING.search(before, ended.end() if ended else 0) else 1.0
 
 
 def _use(toxic_uses: float, toxic_words: float, clean_uses: float, clean_words: float) -> Use:
