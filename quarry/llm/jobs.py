@@ -43,7 +43,7 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     """Grade every document as training text and say whether to keep it.
 
     Ratings: 0 for badly written, 1 for well written but toxic, 2 for good.  A
-    document is kept if it is more likely than not to reach grade 1.
+    document is kept if it is more likely than not to reach grade 2.
     """
     docs = _table(spark, folder, "documents", "doc_id", "text")
     rating = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
@@ -56,7 +56,7 @@ def quality_grades(spark: SparkSession, folder: str) -> DataFrame:
     graded = docs.select("doc_id", held_out().alias("held_out"), quality.grade(F.col("text"), model).alias("grade"))
     return graded.select("doc_id", "held_out", F.col("grade.expected_grade").alias("expected_grade"),
                          F.col("grade.reaches")[0].alias("reaches_1"), F.col("grade.reaches")[1].alias("reaches_2"),
-                         (F.col("grade.reaches")[0] >= 0.5).alias("kept"))
+                         (F.col("grade.reaches")[1] >= 0.5).alias("kept"))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """Ordinal regression of text quality on graded ratings (cumulative-link model).
 
-All grades share one set of weights on hashed text features; ordered thresholds
-cut the resulting line into grades.  The model gives each text an expected
+All grades share one set of weights on hashed text features, whose counts enter as
+logarithms scaled to unit length, so a few telling words show in a long text too.
+Ordered thresholds cut the resulting line into grades.  The model gives each text an expected
 grade and the probability of reaching a grade, by which a corpus is selected.
 """
 
@@ -24,6 +25,8 @@ SAMPLE = "quality"  # the name under which texts are drawn
 _BUCKETS = 1 << 15
 _CHARS_AT_ONCE = 1_000_000
 _MOST_WORDS = 400_000
+_TASKS = 16  # that share the sample; each returns one row of sums per step
+_SUMS = "sums binary"
 _REPEAT = 0  # the bucket that counts words equal to the one before
 
 
@@ -49,14 +52,23 @@ class _Buckets(dict):
         return bucket
 
 
-def features(text: str, buckets: _Buckets) -> np.ndarray:
-    """Hash buckets of the words and the runs of punctuation in a text, repeats included, and one more for each word said twice running."""
-    parts = []
+def features(text: str, buckets: _Buckets) -> tuple[np.ndarray, np.ndarray]:
+    """The hash buckets that a text fills, in order, and the value of each.
+
+    Words and runs of punctuation count, and one more bucket counts the words said twice running.
+    """
+    counts = np.zeros(_BUCKETS, np.int64) if len(text) > _CHARS_AT_ONCE else None
     for start in range(0, len(text), _CHARS_AT_ONCE):
         found = _FEATURE.findall(text[start:start + _CHARS_AT_ONCE])
         here = np.fromiter(map(buckets.__getitem__, found), np.int32, len(found))
-        parts += [here, np.full(np.count_nonzero(here[1:] == here[:-1]), _REPEAT, np.int32)]
-    return np.concatenate(parts) if parts else np.zeros(0, np.int32)
+        here = np.append(here, np.full(np.count_nonzero(here[1:] == here[:-1]), _REPEAT, np.int32))
+        if counts is not None:
+            counts += np.bincount(here, minlength=_BUCKETS)
+    if not text:
+        return np.zeros(0, np.int32), np.zeros(0)
+    filled, times = np.unique(here, return_counts=True) if counts is None else (np.flatnonzero(counts), counts[counts > 0])
+    values = np.log1p(times)
+    return filled.astype(np.int32), values / max(1e-9, float(np.sqrt(values @ values)))
 
 
 def _gradient(model: QualityModel, values: np.ndarray, grades: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -73,6 +85,13 @@ def _gradient(model: QualityModel, values: np.ndarray, grades: np.ndarray) -> tu
     return upper - lower, by_threshold[:, 1:-1].sum(axis=0)
 
 
+def _flat(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All features of a batch in one row: the number of their text, their bucket and their value."""
+    lists = batch.column("buckets")
+    text = np.repeat(np.arange(batch.num_rows), np.diff(lists.offsets.to_numpy()))
+    return text, lists.flatten().to_numpy(), batch.column("filled").flatten().to_numpy()
+
+
 def fit(docs: DataFrame, grade_col: str, text_col: str = "text", id_col: str = "doc_id", grades: int = 3,
         most_texts: int = MOST_TEXTS, steps: int = 40, sizes: dict | None = None) -> QualityModel:
     """Fit the model to texts rated ``0 .. grades - 1``; other ratings and null are left out.
@@ -95,42 +114,41 @@ def fit(docs: DataFrame, grade_col: str, text_col: str = "text", id_col: str = "
     def hashed(batches):
         buckets = _Buckets()
         for batch in batches:
+            found = [features(t.as_py(), buckets) for t in batch.column("text")]
             yield pa.RecordBatch.from_pydict({
                 "grade": batch.column("grade"),
-                "features": pa.array([features(t.as_py(), buckets) for t in batch.column("text")], pa.list_(pa.int32()))})
+                "buckets": pa.array([f[0] for f in found], pa.list_(pa.int32())),
+                "filled": pa.array([f[1] for f in found], pa.list_(pa.float64()))})
 
     sample = rated.where(in_sample(F.col("id"), SAMPLE, most_texts / total))
-    sample = stored(sample.select("grade", "text").mapInArrow(hashed, "grade int, features array<int>"), "rated-features")
+    sample = stored(sample.select("grade", "text").mapInArrow(hashed, "grade int, buckets array<int>, filled array<double>")
+                    .repartition(_TASKS), "rated-features")
 
     total_used = max(1, sample.count())
 
     def gradients(batches):
         sums = np.zeros(_BUCKETS + grades - 1)
         for batch in batches:
-            lists = batch.column("features")
-            lengths = np.diff(lists.offsets.to_numpy())
-            flat = lists.flatten().to_numpy()
-            text = np.repeat(np.arange(len(lengths)), lengths)
-            per_text = 1 / np.maximum(lengths, 1)
-            values = np.bincount(text, model.weights[flat], len(lengths)) * per_text
+            text, flat, filled = _flat(batch)
+            values = np.bincount(text, model.weights[flat] * filled, batch.num_rows)
             slope, by_threshold = _gradient(model, values, batch.column("grade").to_numpy())
-            sums[:_BUCKETS] += np.bincount(flat, (slope * per_text)[text], _BUCKETS)
+            sums[:_BUCKETS] += np.bincount(flat, slope[text] * filled, _BUCKETS)
             sums[_BUCKETS:] += by_threshold
         yield pa.RecordBatch.from_pydict({"sums": pa.array([sums.tobytes()], pa.binary())})
 
-    def shares(batches):
+    def totals(batches):
         sums = np.zeros(_BUCKETS)
         for batch in batches:
-            lengths = np.diff(batch.column("features").offsets.to_numpy())
-            sums += np.bincount(batch.column("features").flatten().to_numpy(), np.repeat(1 / np.maximum(lengths, 1), lengths), _BUCKETS)
+            _, flat, filled = _flat(batch)
+            sums += np.bincount(flat, filled, _BUCKETS)
         yield pa.RecordBatch.from_pydict({"sums": pa.array([sums.tobytes()], pa.binary())})
 
     # Steps are as long as the curvature allows, which follows from the mean text.
-    mean = sum(np.frombuffer(r["sums"]) for r in sample.select("features").mapInArrow(shares, "sums binary").collect()) / total_used
-    pace = np.append(np.full(_BUCKETS, 4 / max(1e-3, float(mean @ mean))), np.full(grades - 1, 0.5))
+    mean = sum(np.frombuffer(r["sums"]) for r in sample.mapInArrow(totals, _SUMS).collect()) / total_used
+    pace = np.append(np.full(_BUCKETS, 16 / max(1e-3, float(mean @ mean))), np.full(grades - 1, 0.5))
     speed = np.zeros(_BUCKETS + grades - 1)
     for _ in range(steps):  # gradient ascent with momentum on the whole sample; rare features move little
-        gradient = sum(np.frombuffer(r["sums"]) for r in sample.mapInArrow(gradients, "sums binary").collect()) / total_used
+        gradient = sum(np.frombuffer(r["sums"]) for r in sample.mapInArrow(gradients, _SUMS).collect()) / total_used
         speed = 0.9 * speed + pace * gradient
         model = QualityModel(model.weights + speed[:_BUCKETS], np.sort(model.thresholds + speed[_BUCKETS:]))
     return model
@@ -148,7 +166,7 @@ def grade(text: Column, model: QualityModel) -> Column:
     def grades(texts: pa.Array) -> pa.Array:
         buckets = keep(key, _Buckets)
         found = [features(t.as_py() or "", buckets) for t in texts]
-        values = np.array([fitted.value.weights[f].mean() if len(f) else 0.0 for f in found])
+        values = np.array([fitted.value.weights[filled] @ size for filled, size in found])
         reached = fitted.value.reaches(values)
         return pa.StructArray.from_arrays([pa.array(reached.sum(axis=1)), pa.array(list(reached), pa.list_(pa.float64()))],
                                           ["expected_grade", "reaches"])
