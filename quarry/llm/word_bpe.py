@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import chain
 from pathlib import Path
 
@@ -24,6 +24,8 @@ from quarry.llm.tables import keep
 _NONE = np.iinfo(np.int64).max
 _MOST_PIECES = 200_000
 _CHARS_AT_ONCE = 1_000_000
+_IDS_AT_ONCE = 1_000_000
+_SPACE = re.compile(r"[\t-\r ]")
 # A run of letters before an ASCII character that is none, or else all up to the next ASCII white space.
 # (The letter U+0130 is left out: its lower case ends in a mark that joins what follows.)
 _PIECE = re.compile(r"[^\W\d_\u0130]+(?=[\t-\r -@\[-`{-~]|$)|[^\t-\r ]+")
@@ -119,7 +121,24 @@ class WordBpe:
         self._starts, self._lengths = np.append(self._starts, starts), np.append(self._lengths, lengths)
 
     def encode(self, texts: list[str]) -> pa.ListArray:
-        """The token ids of each text."""
+        """The token ids of each text.  Long texts are read in stretches, so only their ids are held whole."""
+        owners: list[int] = []
+
+        def stretches() -> Iterator[str]:
+            for number, text in enumerate(texts):
+                for stretch in _stretches(text):
+                    owners.append(number)
+                    yield stretch
+
+        ids, lengths = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        for some in _grouped(stretches()):
+            for found, part in zip((ids, lengths), self._encode(some)):
+                found.append(part)
+        of_text = np.bincount(np.array(owners, np.int64), np.concatenate(lengths), len(texts)).astype(np.int64)
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(of_text)), pa.int32()), pa.array(np.concatenate(ids)))
+
+    def _encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all ``texts`` in one array, and how many belong to each."""
         words = list(map(_PIECE.findall, texts))
         if len(self._pieces) > _MOST_PIECES:
             self._forget()
@@ -130,27 +149,40 @@ class WordBpe:
         lengths = self._lengths[at]
         before = np.append(0, np.cumsum(lengths))
         ids = self._ids[np.repeat(self._starts[at] - before[:-1], lengths) + np.arange(before[-1])]
-        ends = before[np.append(0, np.cumsum([len(text) for text in words]))]
-        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
+        return ids, np.diff(before[np.append(0, np.cumsum([len(text) for text in words]))])
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of ``ids``: the names of their tokens, separated by spaces."""
-        return " ".join(map(self._names.__getitem__, ids.tolist()))
+        parts = (ids[start:start + _IDS_AT_ONCE].tolist() for start in range(0, len(ids), _IDS_AT_ONCE))
+        return " ".join(" ".join(map(self._names.__getitem__, part)) for part in parts)
 
 
-def batches(columns: Iterator[pa.Array]) -> Iterator[list[str]]:
-    """Lists of texts (null as empty) of about a million characters each, however long a single one is."""
+def _stretches(text: str) -> Iterator[str]:
+    """``text`` in parts of about a million characters, cut before white space, which no piece spans."""
+    start = 0
+    while len(text) - start > _CHARS_AT_ONCE and (space := _SPACE.search(text, start + _CHARS_AT_ONCE)):
+        yield text[start:space.start()]
+        start = space.start()
+    yield text[start:]
+
+
+def _grouped(texts: Iterable[str]) -> Iterator[list[str]]:
+    """Lists of texts of about a million characters each, however long a single one is."""
     some, chars = [], 0
-    for texts in columns:
-        for text in texts:
-            some.append(text.as_py() or "")
-            chars += len(some[-1])
-            if chars > _CHARS_AT_ONCE:
-                yield some
-                some, chars = [], 0
-        if some:
+    for text in texts:
+        some.append(text)
+        chars += len(text)
+        if chars > _CHARS_AT_ONCE:
             yield some
             some, chars = [], 0
+    if some:
+        yield some
+
+
+def batches(columns: Iterator[pa.Array]) -> Iterator[list[str]]:
+    """The texts of each column (null as empty) in lists of about a million characters."""
+    for texts in columns:
+        yield from _grouped(text.as_py() or "" for text in texts)
 
 
 def codec(tokenizer_path: str):
