@@ -1,15 +1,19 @@
 """Exact top-k search by inner product through distributed histogram selection.
 
-Every query is scored against every vector, in blocks.  The k-th best score of
-each query is not sorted for but located: histograms of all its scores, summed
-over the cluster, tell which bin holds it, and the next round divides that bin.
-When a bin is one score wide, one last pass keeps the scores that reach it.
+Every query is scored against every vector, in blocks.  The vectors stay where
+they are; as many queries as fit a fixed number of bytes go to all of them, then
+the next ones do.  The k-th best score of each query is not sorted for but
+located: histograms of all its scores, summed over the cluster, tell which bin
+holds it, and the next round divides that bin.  When a bin is one score wide,
+one last pass keeps the scores that reach it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from contextlib import contextmanager
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +23,7 @@ from quarry.llm.tables import stored
 
 VECTORS_PER_BLOCK = 4096
 QUERIES_PER_BLOCK = 1024
+QUERY_BYTES_AT_ONCE = 32 << 20  # queries that every executor holds at a time
 BINS = 1024
 _BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
 _EXACT_IN_DOUBLE = 1 << 53
@@ -44,8 +49,8 @@ def _whole_numbers(vectors: DataFrame, id_col: str, vector_col: str, scale: int)
                     F.transform(value, lambda x: F.floor(x * scale)).alias("whole")))
 
 
-def _packed(rows: DataFrame, size: int, more: list[str]) -> DataFrame:
-    """Blocks of up to ``size`` vectors of one width; ``id``, ``whole`` and the long columns ``more`` as packed numbers."""
+def _packed(rows: DataFrame, size: int, kind: str, more: list[str]) -> DataFrame:
+    """Blocks of up to ``size`` vectors of one width, as packed numbers: ``whole`` of type ``kind``, the others as longs."""
     columns = ["id", "whole", *more]
 
     def pack(batches):
@@ -55,22 +60,20 @@ def _packed(rows: DataFrame, size: int, more: list[str]) -> DataFrame:
                 chosen = batch.filter(pa.array(widths == width))
                 for start in range(0, chosen.num_rows, size):
                     part = chosen.slice(start, size)
-                    packed = {c: part.column(c) for c in columns}
-                    packed["whole"] = part.column("whole").flatten()
-                    yield pa.RecordBatch.from_pydict(
-                        {"width": pa.array([width], pa.int32()),
-                         **{c: pa.array([v.to_numpy(zero_copy_only=False).astype(np.int64).tobytes()], pa.binary())
-                            for c, v in packed.items()}})
+                    packed = {c: part.column(c).to_numpy().astype(np.int64) for c in ["id", *more]}
+                    packed["whole"] = part.column("whole").flatten().to_numpy(zero_copy_only=False).astype(kind)
+                    yield pa.RecordBatch.from_pydict({"width": pa.array([width], pa.int32()),
+                                                      **{c: pa.array([packed[c].tobytes()], pa.binary()) for c in columns}})
 
     return rows.select("width", *columns).mapInArrow(pack, "width int, " + ", ".join(f"{c} binary" for c in columns))
 
 
-def _scores(row: dict, exact: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _scores(row: dict, kind: str, exact: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Query ids, vector ids and the score of each pair in a pair of blocks."""
     ids, others = np.frombuffer(row["id"], np.int64), np.frombuffer(row["other_id"], np.int64)
-    kind = np.float64 if exact else np.int64
-    left = np.frombuffer(row["whole"], np.int64).reshape(len(ids), -1).astype(kind)
-    right = np.frombuffer(row["other_whole"], np.int64).reshape(len(others), -1).astype(kind)
+    wide = np.float64 if exact else np.int64
+    left = np.frombuffer(row["whole"], kind).reshape(len(ids), -1).astype(wide)
+    right = np.frombuffer(row["other_whole"], kind).reshape(len(others), -1).astype(wide)
     return ids, others, (left @ right.T).astype(np.int64)
 
 
@@ -89,24 +92,28 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str =
     found = stored(_whole_numbers(vectors, id_col, vector_col, scale), "whole-vectors")
     asked = stored(_whole_numbers(queries, id_col, vector_col, scale).dropDuplicates(["id"]), "whole-queries")
     norm = F.sqrt(F.aggregate("whole", F.lit(0.0), lambda total, x: total + x.cast("double") ** 2))
-    longest = [df.agg(F.max(norm)).first()[0] or 0.0 for df in (found, asked)]
+    longest, widest = zip(*(df.agg(F.coalesce(F.max(norm), F.lit(0.0)), F.coalesce(F.max("width"), F.lit(0))).first()
+                            for df in (found, asked)))
     reach = math.ceil(longest[0] * longest[1]) + 1  # no product exceeds that of the lengths
     exact, reach = reach < _EXACT_IN_DOUBLE, min(reach, (1 << 62) - 1)
+    kind = next((kind for kind in ("int16", "int32") if max(longest) + 1 < np.iinfo(kind).max), "int64")
 
     slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    blocks = stored(_packed(found, VECTORS_PER_BLOCK, []).select(
-        "width", F.col("id").alias("other_id"), F.col("whole").alias("other_whole"),
-        F.pmod(F.xxhash64("id"), F.lit(slots)).cast("int").alias("slot")), "vector-blocks")
+    blocks = stored(_packed(found.repartition(slots, "id"), VECTORS_PER_BLOCK, kind, []).select(
+        "width", F.col("id").alias("other_id"), F.col("whole").alias("other_whole")), "vector-blocks")
     query_blocks = max(1, -(-asked.count() // QUERIES_PER_BLOCK))
-
-    def pairs(state: DataFrame) -> DataFrame:
-        """Each block of queries with each block of vectors, spread over ``slots`` keys per block of queries."""
-        left = _packed(state.repartition(query_blocks, F.xxhash64("id")), QUERIES_PER_BLOCK, ["low", "missing"])
-        left = stored(left.withColumn("part", F.monotonically_increasing_id()), "query-blocks")
-        parts = left.select("width", "part").groupBy("width").agg(F.collect_list("part").alias("parts"))
-        right = blocks.join(parts, "width").select("*", F.explode("parts").alias("part")).drop("parts", "width")
-        spread = left.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(slots - 1))))
-        return spread.drop("width").join(right, ["part", "slot"])
+    block_bytes = QUERIES_PER_BLOCK * max(1, widest[1]) * np.dtype(kind).itemsize
+    blocks_at_once = max(1, QUERY_BYTES_AT_ONCE // block_bytes)
+
+    def meet(state: DataFrame, compare: Callable, schema: str, name: str) -> DataFrame:
+        """The rows that ``compare`` makes of each block of queries with each block of vectors."""
+        turn = F.floor(F.spark_partition_id() / blocks_at_once)
+        left = stored(_packed(state.repartition(query_blocks, F.xxhash64("id")), QUERIES_PER_BLOCK, kind, ["low", "missing"])
+                      .withColumn("turn", turn), "query-blocks")
+        with _few_rows_at_once(spark, 4):
+            return reduce(DataFrame.union, [
+                stored(blocks.join(F.broadcast(left.where(F.col("turn") == now)), "width").mapInArrow(compare, schema), name)
+                for now in range(-(-query_blocks // blocks_at_once))])
 
     span = 2 * reach + 1  # the scores from ``low`` on among which the k-th best is
     state = asked.select("id", "width", "whole", F.lit(-reach).cast("long").alias("low"), F.lit(k).cast("long").alias("missing"))
@@ -116,7 +123,7 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str =
         def histogram(batches, width=width, span=span):
             for batch in batches:
                 for row in batch.to_pylist():
-                    ids, others, scores = _scores(row, exact)
+                    ids, others, scores = _scores(row, kind, exact)
                     low = np.frombuffer(row["low"], np.int64)[:, None]
                     scores -= low
                     bins = np.where((scores >= 0) & (scores < span) & (ids[:, None] != others[None, :]), scores // width, -1)
@@ -128,21 +135,19 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str =
                                                       "n": pa.array(n, pa.int64())})
 
         from_top = Window.partitionBy("id").orderBy(F.desc("bin"))
-        met = pairs(state)
-        counts = met.mapInArrow(histogram, "id long, bin long, n long").groupBy("id", "bin").agg(F.sum("n").alias("n"))
+        counts = meet(state, histogram, "id long, bin long, n long", "score-counts").groupBy("id", "bin").agg(F.sum("n").alias("n"))
         reached = (counts.withColumn("above", F.sum("n").over(from_top) - F.col("n")).join(state.select("id", "missing"), "id")
                    .where((F.col("above") < F.col("missing")) & (F.col("above") + F.col("n") >= F.col("missing")))
                    .select("id", "bin", "above"))
-        with _few_rows_at_once(spark, 4):
-            state = stored(state.join(reached, "id", "left").select(
-                "id", "width", "whole", (F.col("low") + F.coalesce("bin", F.lit(0)) * width).alias("low"),
-                (F.col("missing") - F.coalesce("above", F.lit(0))).alias("missing")), "kth-scores")
+        state = stored(state.join(reached, "id", "left").select(
+            "id", "width", "whole", (F.col("low") + F.coalesce("bin", F.lit(0)) * width).alias("low"),
+            (F.col("missing") - F.coalesce("above", F.lit(0))).alias("missing")), "kth-scores")
         span = width
 
     def best(batches):
         for batch in batches:
             for row in batch.to_pylist():
-                ids, others, scores = _scores(row, exact)
+                ids, others, scores = _scores(row, kind, exact)
                 order = np.argsort(others, kind="stable")  # of equal scores, smaller ids come first
                 others, scores = others[order], scores[:, order]
                 keep_ = (scores >= np.frombuffer(row["low"], np.int64)[:, None]) & (ids[:, None] != others[None, :])
@@ -157,7 +162,5 @@ def top_scores(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str =
                                                   "score": pa.array(score[few])})
 
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "other"))
-    met = pairs(state)
-    with _few_rows_at_once(spark, 4):
-        kept = stored(met.mapInArrow(best, "query_id long, other long, score long"), "best-scores")
+    kept = meet(state, best, "query_id long, other long, score long", "best-scores")
     return kept.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", F.col("other").alias(id_col), "score")

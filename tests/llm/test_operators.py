@@ -44,6 +44,20 @@ def test_bpe_equals_the_library(spark, docs):
         assert row["both"]["decoded"] == library.decode(ids, skip_special_tokens=False)
 
 
+def test_long_texts_are_encoded_in_stretches(monkeypatch):
+    path = tokenizer("word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        codec = word_bpe.WordBpe(file.read())
+    library = Tokenizer.from_file(path)
+    texts = [*(t or "" for t in ODD), "".join(t or "" for t in ODD), " \n" * 50 + "end"]
+    for chars in (1, 7, 1000):
+        monkeypatch.setattr(word_bpe, "_CHARS_AT_ONCE", chars)
+        monkeypatch.setattr(word_bpe, "_IDS_AT_ONCE", chars)
+        for text, ids in zip(texts, codec.encode(texts), strict=True):
+            assert ids.as_py() == library.encode(text, add_special_tokens=False).ids
+            assert codec.decode(ids.values.to_numpy()) == library.decode(ids.as_py(), skip_special_tokens=False)
+
+
 def test_exact_duplicates(docs):
     groups, rows = defaultdict(list), docs.collect()
     for row in rows:
@@ -97,7 +111,10 @@ def test_mix_meets_targets(spark):
     assert mixing.mix(df).columns == df.columns
 
 
-def test_top_scores_equal_brute_force(spark):
+@pytest.mark.parametrize("block, bytes_at_once", [(1024, 32 << 20), (1, 1)])
+def test_top_scores_equal_brute_force(spark, monkeypatch, block, bytes_at_once):
+    monkeypatch.setattr(top_scores, "QUERIES_PER_BLOCK", block)
+    monkeypatch.setattr(top_scores, "QUERY_BYTES_AT_ONCE", bytes_at_once)
     rng = np.random.default_rng(2)
     vectors = [[float(x) for x in np.round(rng.normal(size=4), 1)] for _ in range(200)]
     rows = [*enumerate(vectors), (900, None), (901, [1.0, None, 0.0, 0.0]), (902, [float("nan")] * 4), (903, [1.0])]
