@@ -95,8 +95,9 @@ def linked_fingerprints(values: DataFrame, max_distance: int = 2, crowded: int =
     flip = F.col("flip")
     lookups = (table.select("value", "key", F.explode(_flips(32, 1)).alias("flip")).where(F.col("key").bitwiseAND(flip) == flip)
                .select("value", F.col("key").bitwiseXOR(flip).alias("key")))
+    # Size estimates leave out that both sides are exploded, so without the hint one may be broadcast whole.
     matches = (lookups.join(full, "key", "left_anti")
-               .join(table.join(full, "key", "left_anti").withColumnRenamed("value", "other"), "key"))
+               .join(table.join(full, "key", "left_anti").withColumnRenamed("value", "other").hint("merge"), "key"))
     apart = F.bit_count(F.col("value").bitwiseXOR(F.col("other")))
     direct = matches.where((F.col("value") != F.col("other")) & (apart <= max_distance))
     around = lookups.join(full, "key", "left_semi").select("value").distinct()

@@ -3,6 +3,7 @@ import re
 
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from quarry.llm import components, simhash
 
@@ -56,3 +57,11 @@ def test_links_connect_what_all_pairs_connect(spark, distance):
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(n, n + 1) for n in range(1, 40)] + [(100, 101)], "a long, b long")
     assert {tuple(r) for r in components.components(links).collect()} == {*((n, 1) for n in range(1, 41)), (100, 100), (101, 100)}
+
+
+def test_matches_are_not_broadcast(spark):
+    """Each fingerprint has 33 lookups; a table of them that looks small can fill the driver's memory."""
+    values = spark.range(100).select(F.xxhash64("id").alias("value"))
+    plan = simhash.linked_fingerprints(values)._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"BroadcastHashJoin \[key#\d+L\], \[key#\d+L\], Inner", plan)
+    assert re.search(r"SortMergeJoin.* \[key#\d+L\], \[key#\d+L\], Inner", plan)
