@@ -168,5 +168,6 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                        _text_hash(text_col).alias("text_hash"))
     # A row that repeats both id and text would pass more than once.
     nth = F.row_number().over(Window.partitionBy("id_key", "text_hash").orderBy("text_hash"))
-    return (rows.join(stay, ["id_key", "text_hash"], "left_semi").withColumn("nth", nth)
+    # The window needs the rows dealt by the same keys, so merging costs no shuffle, and the driver need not hold all of ``stay``.
+    return (rows.join(stay.hint("merge"), ["id_key", "text_hash"], "left_semi").withColumn("nth", nth)
             .where("nth = 1").select("row.*"))

@@ -65,3 +65,11 @@ def test_matches_are_not_broadcast(spark):
     plan = simhash.linked_fingerprints(values)._jdf.queryExecution().executedPlan().toString()
     assert not re.search(r"BroadcastHashJoin \[key#\d+L\], \[key#\d+L\], Inner", plan)
     assert re.search(r"SortMergeJoin.* \[key#\d+L\], \[key#\d+L\], Inner", plan)
+
+
+def test_the_list_of_rows_that_stay_is_not_broadcast(spark):
+    """It has one row for each group, so it grows with the documents."""
+    docs = spark.createDataFrame([(1, "a b c d"), (2, "a b c d"), (3, "e f g h")], "doc_id long, text string")
+    left = simhash.drop_near_duplicates(docs)
+    assert re.search(r"SortMergeJoin.* LeftSemi", left._jdf.queryExecution().executedPlan().toString())
+    assert sorted(r.doc_id for r in left.collect()) == [1, 3]
