@@ -17,7 +17,7 @@ from quarry.operators.wordcount import (approx_distinct_words, count_words, dist
                                         explode_words, merge_partial_counts as merge_counts,
                                         partial_count_rejects as count_rejects, rank_top,
                                         tokens_per_file as file_token_stats)
-from quarry.session import new_work_dir
+from quarry.session import in_small_parts, new_work_dir
 from quarry.sources.files import read_lines, read_tsv, write_lines, write_tsv
 from quarry.sources.tables import CORPUS_LINES, COUNT_LINES, read_table, table_path
 
@@ -136,7 +136,9 @@ def top_words_per_corpus(spark: SparkSession, folder: str, k: int = 10) -> DataF
 
 def word_count_per_file(spark: SparkSession, folder: str) -> DataFrame:
     """Whitespace word counts per input file."""
-    return count_words(_lines(spark, folder).select("file_path", "line"), by=["file_path"])
+    lines = _lines(spark, folder).select("file_path", "line_no", "line")
+    # Lines of a file stay together in long stretches, so most of its counts are added up before the shuffle.
+    return count_words(in_small_parts(lines, "line", "file_path", F.floor(F.col("line_no") / 5000)), by=["file_path"])
 
 
 def file_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
