@@ -49,9 +49,9 @@ class TokenCounter:
         pieces = _CAREFUL_CUT.split(text) if _ANY_UNSURE.search(text) else _PLAIN_PIECE.findall(text)
         if len(self._counts) > _MOST_PIECES:
             self._counts.clear()
-        if new := list(set(pieces).difference(self._counts)):
-            found = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            self._counts.update(zip(new, map(len, found)))
+        # One by one: the library's batches run on threads of its own, which compete with the other tasks for the cores.
+        for new in set(pieces).difference(self._counts):
+            self._counts[new] = len(self._tokenizer.encode(new, add_special_tokens=False))
         return pieces, list(map(self._counts.__getitem__, pieces))
 
     def count(self, text: str, chunk_chars: int = CHUNK_CHARS, overlap_chars: int = OVERLAP_CHARS) -> int:

@@ -2,6 +2,8 @@
 
 import hashlib
 import os
+import subprocess
+import sys
 from collections import defaultdict
 
 import numpy as np
@@ -35,6 +37,19 @@ def test_token_counts_equal_the_library_for_any_chunk(spark, docs):
             assert row["n"] == len(library.encode(row["text"] or "", add_special_tokens=False))
 
 
+def test_counting_tokens_starts_no_threads():
+    code = """if True:
+        import os, sys
+        from quarry.llm.token_counts import TokenCounter
+        counter = TokenCounter(open(sys.argv[1], encoding="utf-8").read())
+        before = len(os.listdir("/proc/self/task"))
+        counter.count(" ".join(map(str, range(5000))))
+        print(len(os.listdir("/proc/self/task")) - before)"""
+    env = {k: v for k, v in os.environ.items() if k != "TOKENIZERS_PARALLELISM"}
+    run = subprocess.run([sys.executable, "-c", code, tokenizer("byte_bpe_50k.json")], env=env, capture_output=True, text=True, check=True)
+    assert int(run.stdout) == 0
+
+
 def test_bpe_equals_the_library(spark, docs):
     library = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
     both = word_bpe.encode_and_decode(F.col("text"), tokenizer("word_bpe_49k.json"))
