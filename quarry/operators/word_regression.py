@@ -4,58 +4,79 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.ml.linalg import DenseVector
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.tokenize import tokenize
+from quarry.operators.word_blocks import WordBlocks
+from quarry.operators.word_svm import score_texts
 
-_ALL_WORDS = 1 << 30
+_PASSES = 1000
 
 
 class WordRegression:
-    """A fitted base value and the weights of all words seen in training; other words weigh 0."""
+    """A fitted base value and the table ``(word, weight)`` of all words seen in training; other words weigh 0."""
 
-    def __init__(self, base: float, vocabulary: CountVectorizerModel | None, weights: DenseVector | None):
-        self.base, self._vocabulary, self._weights = base, vocabulary, weights
+    def __init__(self, base: float, words: DataFrame):
+        self.base, self.words = base, words
 
-    def weights(self) -> pd.DataFrame:
+    def table(self) -> DataFrame:
         """``word, weight`` of every word; the base value has no word."""
-        words = self._vocabulary.vocabulary if self._vocabulary else []
-        weights = self._weights.toArray() if words else np.zeros(0)
-        return pd.DataFrame({"word": [None, *words], "weight": [self.base, *weights]})
+        base = self.words.sparkSession.createDataFrame([(None, self.base)], "word string, weight double")
+        return base.unionByName(self.words)
+
+    def weights(self) -> pd.DataFrame:
+        """:meth:`table` on the driver, for small vocabularies."""
+        return self.table().toPandas()
 
     def forecast(self, texts: DataFrame, text_col: str = "text") -> DataFrame:
         """``texts`` without ``text_col`` but with ``forecast``."""
-        others = [c for c in texts.columns if c != text_col]
-        if not self._vocabulary:
-            return texts.select(*others, F.lit(self.base).alias("forecast"))
-        weights = texts.sparkSession.createDataFrame(self.weights().iloc[1:], "word string, weight double")
-        rows = texts.withColumn("_row", F.monotonically_increasing_id())
-        words = rows.select("_row", *others, F.explode_outer(tokenize(text_col, "whitespace")).alias("word"))
-        return (words.join(weights, "word", "left").groupBy("_row", *others)
-                .agg((F.coalesce(F.sum("weight"), F.lit(0.0)) + self.base).alias("forecast")).drop("_row"))
+        return score_texts(texts, self.words, text_col).withColumn("forecast", F.col("score") + self.base).drop("score")
 
 
-def fit_word_regression(texts: DataFrame, target: str, penalty: float = 0.005, text_col: str = "text") -> WordRegression | None:
+def fit_word_regression(texts: DataFrame, target: str, penalty: float = 0.005, text_col: str = "text",
+                        tol: float = 1e-7) -> WordRegression | None:
     """Minimize the mean squared error over 2 plus ``penalty`` times the sum of squared weights.
 
     Every occurrence of a word counts; the base value is not penalized.  The
-    driver holds one number per distinct word.  None if there are no texts.
+    fit solves for one coefficient per text by conjugate gradients, until the
+    remaining error is ``tol`` of the first.  None if there are no texts.
     """
-    rows = texts.select(F.col(target).cast("double").alias("label"), tokenize(text_col, "whitespace").alias("words")).persist()
-    try:
-        n, mean, spread, words = rows.agg(F.count("*"), F.avg("label"), F.stddev("label"), F.sum(F.size("words"))).first()
-        if not n:
-            return None
-        if not words:
-            return WordRegression(mean, None, None)
-        vocabulary = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_ALL_WORDS, minDF=1).fit(rows)
-        # Spark divides the penalty by the spread of the targets.
-        fitted = LinearRegression(solver="l-bfgs", regParam=2 * penalty * (spread or 1.0), elasticNetParam=0.0,
-                                  standardization=False, maxIter=1000, tol=1e-10).fit(vocabulary.transform(rows).select("label", "features"))
-        return WordRegression(fitted.intercept, vocabulary, fitted.coefficients)
-    finally:
-        rows.unpersist()
+    n, mean = texts.agg(F.count("*"), F.avg(F.col(target).cast("double"))).first()
+    if not n:
+        return None
+    blocks = WordBlocks(texts, [target], text_col=text_col)
+    ridge = 2 * penalty * n
+    length = turn = centre = 0.0
+
+    def ahead_by(length: float, turn: float, centre: float):
+        """Solution, rest and direction after a step of ``length`` along the last direction."""
+        def moved(given, state):
+            if state is None:
+                rest = given[0] - mean
+                return np.array([np.zeros_like(rest), rest, rest])
+            solution, rest, direction, image = state
+            rest = rest - length * (image - centre)
+            return np.array([solution + length * direction, rest, rest + turn * direction])
+        return moved
+
+    def after_by(moved):
+        def after(given, state, coefficients, margins):
+            solution, rest, direction = moved(given, state)
+            image = margins[0] + ridge * direction
+            return [solution, rest, direction, image], [rest @ rest, direction @ image, rest @ image, image @ image, image.sum()]
+        return after
+
+    state, first, level = blocks.start(), None, 0.0
+    for _ in range(_PASSES):
+        moved = ahead_by(length, turn, centre)
+        state, (left, along, across, size, total) = blocks.step(state, lambda given, kept, moved=moved: moved(given, kept)[2:], after_by(moved))
+        first = left if first is None else first
+        if left <= tol ** 2 * first or along <= 0:
+            length = turn = centre = 0.0
+            break
+        centre, length = total / n, left / along
+        level += length * centre
+        turn = max(0.0, left - 2 * length * across + length ** 2 * (size - n * centre ** 2)) / left
+    moved = ahead_by(length, turn, centre)
+    words = blocks.weights(state, lambda given, kept: moved(given, kept)[:1]).withColumnRenamed("w0", "weight").checkpoint()
+    return WordRegression(float(mean - level), words)

@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import feed, mentions
 from quarry.operators.word_regression import fit_word_regression
 from quarry.operators.wordcount import count_words
-from quarry.session import new_work_dir
+from quarry.session import checkpoint_root, new_work_dir
 from quarry.sources.tables import read_table
 from quarry.streaming.feed_jobs import ingested_statuses
 
@@ -68,12 +67,13 @@ def repost_forecast_job(spark: SparkSession, events: DataFrame, output_path: str
 
     ``events`` may hold re-deliveries, which count once.
     """
+    checkpoint_root(spark)
     statuses = feed.parse_payloads(events.dropDuplicates(["event_id"]), extra={"reposts": ("$.repost_count", "bigint")}) \
-        .where(F.col("kind") == "status").select("event_id", "status_id", "text", "reposts")
+        .where(F.col("kind") == "status").select("event_id", "status_id", "text", "reposts").checkpoint()
     model = fit_word_regression(statuses.where("reposts IS NOT NULL"), "reposts")
     others = statuses.where("reposts IS NULL").drop("reposts")
-    weights = model.weights() if model else pd.DataFrame({"word": [], "weight": []})
-    spark.createDataFrame(weights, "word string, weight double").write.parquet(output_path)
+    weights = model.table() if model else spark.createDataFrame([], "word string, weight double")
+    weights.write.parquet(output_path)
     return model.forecast(others) if model else others.drop("text").withColumn("forecast", F.lit(None).cast("double"))
 
 

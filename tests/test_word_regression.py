@@ -2,8 +2,9 @@ import json
 import random
 
 import numpy as np
+import pytest
 
-from quarry.operators.word_regression import fit_word_regression
+from quarry.operators.word_regression import WordRegression, fit_word_regression
 from quarry.plans import feed
 from quarry.session import new_work_dir
 from quarry.sources.tables import FEED_EVENTS
@@ -46,6 +47,12 @@ def test_forecast_of_made_up_statuses(spark):
     assert weights.count() == 3
 
 
+def test_job_keeps_the_vocabulary_off_the_driver(spark, monkeypatch):
+    monkeypatch.setattr(WordRegression, "weights", lambda self: pytest.fail("all words were collected"))
+    found, weights = forecasts(spark, [{"text": "up", "repost_count": 10}, {"text": "down", "repost_count": 0}, {"text": "up"}])
+    assert found.keys() == {2} and weights.count() == 3
+
+
 def test_forecast_without_words_or_training(spark):
     assert forecasts(spark, [{"text": " ", "repost_count": 4}, {"text": "a"}])[0] == {1: 4.0}
     assert forecasts(spark, [{"text": "a"}, {"text": "b"}])[0] == {0: None, 1: None}
