file_keywords: count the files that hold a word without counting all words twice

Symptom: file_keywords moved about ten times its input through shuffles.
Evidence: The words of every file were counted twice, once for their counts and once for the number of files that hold each word, and both results were then joined. Over 0.05 GB of corpus lines that wrote 446 MB and read 538 MB of shuffle data.
Fix: The files that hold a word are now counted by a window over the counts themselves, so the words are counted once and nothing is joined.
Effect: at 1 GB of input CPU 1051 -> 731 s, shuffle 4.46 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 21 -> 24 s, peak JVM execution memory of a task 706 -> 638 MB; at 6 GB of input CPU 5224 -> 3316 s, shuffle 30.06 -> 23.09 GB, spill 0.00 -> 0.00 GB, read 5.60 -> 5.60 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 951 -> 677 s, shuffle 4.01 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 18 -> 32 s, peak JVM execution memory of a task 706 -> 638 MB.

@@ -148,10 +148,10 @@ def file_keywords(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """
     files = _lines(spark, folder).agg(F.count_distinct("file_path")).first()[0]
     counts = word_count_per_file(spark, folder)
-    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("holding"))
+    holding = F.count(F.lit(1)).over(Window.partitionBy("word"))
     score = F.round(F.col("count") * F.log((files + 1) / (F.col("holding") + 1)), 6)
     best = Window.partitionBy("file_path").orderBy(F.desc("score"), "word")
-    return (counts.join(spread, "word").withColumn("score", score).where("score > 0")
+    return (counts.withColumn("holding", holding).withColumn("score", score).where("score > 0")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("file_path", "rank", "word", "count", "score"))
 

@@ -42,3 +42,8 @@ def test_line_jobs_read_only_needed_columns(spark):
 def test_feed_parsing_stays_in_the_jvm(spark):
     p = plan_of(feed.feed_message_kinds(spark, sf_dir("0.01")))
     assert "EvalPython" not in p and "partial_count" in p
+
+
+def test_file_keywords_count_the_words_once(spark):
+    p = plan_of(wordcount.file_keywords(spark, sf_dir("0.01")))
+    assert p.count("ReadSchema") == 1 and "Join" not in p
