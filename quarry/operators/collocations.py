corpus_collocations: score the pairs that occur once only where they can rank

Symptom: corpus_collocations moved about eighteen times its input through shuffles.
Evidence: Every distinct pair of words was moved three times after it had been counted, to meet the totals of its corpus, of its first word and of its second word. Most pairs occur once and cannot reach the ranking. Over 0.05 GB of corpus lines that wrote and read 889 MB of shuffle data.
Fix: Repeated pairs are scored first. A pair that occurs once among n pairs scores at most 2 (ln n + 1), so such pairs are scored only in corpora where the last ranked pair does not exceed that. The totals of the corpora, one row each, are sent to the pairs instead of moving the pairs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1449 -> 1066 s, shuffle 6.42 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 61 -> 44 s, peak JVM execution memory of a task 839 -> 839 MB; at 6 GB of input CPU 7711 -> 5706 s, shuffle 25.79 -> 13.79 GB, spill 6.76 -> 6.76 GB, read 2.67 -> 2.67 GB, longest task 175 -> 129 s, peak JVM execution memory of a task 1443 -> 1443 MB; with hot keys, at 1 GB of input CPU 1340 -> 1090 s, shuffle 6.42 -> 3.25 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 42 -> 73 s, peak JVM execution memory of a task 839 -> 839 MB.

@@ -19,24 +19,37 @@ def pair_counts(df: DataFrame, text_col: str, by: str) -> DataFrame:
     return each.groupBy(by, "pair.first_word", "pair.second_word").agg(F.count(F.lit(1)).alias("count"))
 
 
+def _scored(some: DataFrame, pairs: DataFrame, by: str) -> DataFrame:
+    """``some`` of the ``pairs`` with ``n`` (all pairs of the group) and ``score``, if more frequent than chance."""
+    counts = some.join(F.broadcast(pairs.groupBy(by).agg(F.sum("count").alias("n"))), by)  # one row per group
+    for name, word in (("f", "first_word"), ("s", "second_word")):
+        counts = counts.join(pairs.groupBy(by, word).agg(F.sum("count").alias(name)), [by, word])
+    a, n, f, s = (F.col(c) for c in ("count", "n", "f", "s"))
+    exact = "decimal(38,0)"
+    likely = counts.where(a.cast(exact) * n > f.cast(exact) * s)
+    cells = [(a, f, s), (f - a, f, n - s), (s - a, n - f, s), (n - f - s + a, n - f, n - s)]
+    gain = sum(F.when(cell > 0, cell * F.log(cell * n.cast("double") / (row.cast("double") * column))).otherwise(0.0)
+               for cell, row, column in cells)
+    return likely.select(by, "first_word", "second_word", "count", "n", F.round(2 * gain, 3).alias("score")).where("score > 0")
+
+
 def collocations(df: DataFrame, k: int, text_col: str = "line", by: str = "corpus") -> DataFrame:
     """``(by, rank, first_word, second_word, count, score)``: the ``k`` strongest pairs of each group.
 
     The score is the log-likelihood ratio of the pair's two-by-two table (this
     first word or another, this second word or another) against independent
     words.  Only pairs that are more frequent than chance count.
+
+    Most pairs occur once, and such a pair scores at most ``2 (ln n + 1)`` among
+    ``n`` pairs.  So they are scored only in groups where fewer than ``k``
+    repeated pairs score more than that.
     """
     checkpoint_root(df.sparkSession)
     pairs = pair_counts(df, text_col, by).checkpoint()
-    counts = pairs
-    for name, keys in (("n", [by]), ("f", [by, "first_word"]), ("s", [by, "second_word"])):
-        counts = counts.join(pairs.groupBy(*keys).agg(F.sum("count").alias(name)), keys)
-    a, n, f, s = (F.col(c) for c in ("count", "n", "f", "s"))
-    exact = "decimal(38,0)"
-    likely = counts.where(a.cast(exact) * n > f.cast(exact) * s)
-    cells = [(a, f, s), (f - a, f, n - s), (s - a, n - f, s), (n - f - s + a, n - f, n - s)]
-    gain = sum(F.when(cell > 0, cell * F.log(cell * n.cast("double") / (row.cast("double") * column))).otherwise(0.0)
-               for cell, row, column in cells)
-    scored = likely.withColumn("score", F.round(2 * gain, 3)).where("score > 0")
-    return rank_by(scored, k, by, F.desc("score"), "first_word", "second_word").select(
-        by, "rank", "first_word", "second_word", "count", "score")
+    order = F.desc("score"), "first_word", "second_word"
+    best = rank_by(_scored(pairs.where("count > 1"), pairs, by), k, by, *order).checkpoint()
+    settled = best.where((F.col("rank") == k) & (F.col("score") > 2 * (F.log("n") + 1) + 0.01)).select(by)
+    single = pairs.where("count = 1").join(F.broadcast(settled), by, "left_anti")
+    if not single.isEmpty():
+        best = rank_by(best.drop("rank").unionByName(_scored(single, pairs, by)), k, by, *order)
+    return best.select(by, "rank", "first_word", "second_word", "count", "score")

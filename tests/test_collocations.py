@@ -2,6 +2,7 @@ from quarry.operators.collocations import collocations, pair_counts
 from quarry.plans import wordcount
 from tests.compare import assert_same_rows
 from tests.conftest import odd_dir, sf_dir
+from tests.test_plans import plan_of
 
 
 def test_matches_sql(spark, duck):
@@ -23,3 +24,18 @@ def test_score_of_one_pair(spark):
     found = collocations(spark.createDataFrame([("c", line) for line in lines], "corpus string, line string"), 5000)
     [row] = found.where("second_word = 'York'").collect()
     assert (row["count"], row["score"]) == (2, 26.371)
+
+
+def test_pairs_that_occur_once_are_scored_only_where_they_can_rank(spark):
+    strong = [("c", "New York")] * 50 + [("c", f"p{i} q{i}") for i in range(20)]
+    found = collocations(spark.createDataFrame(strong, "corpus string, line string"), 1)
+    assert [*map(tuple, found.collect())] == [("c", 1, "New", "York", 50, 83.758)]
+    assert "Join" not in plan_of(found)
+
+
+def test_a_pair_that_occurs_once_can_be_the_strongest(spark):
+    # Made-up lines: in "d" the repeated pair is hardly above chance; lines without a corpus or a text have no pairs.
+    lines = [("c", "New York")] * 50 + [("c", f"p{i} q{i}") for i in range(20)] + [
+        ("d", "a b"), ("d", "a b"), ("d", "a c"), ("d", "d b"), ("d", "x y"), (None, "a b"), (None, "a b"), ("e", None), ("e", " ")]
+    found = collocations(spark.createDataFrame(lines, "corpus string, line string"), 1)
+    assert sorted(map(tuple, found.collect())) == [("c", 1, "New", "York", 50, 83.758), ("d", 1, "x", "y", 1, 5.004)]
