@@ -235,13 +235,14 @@ def _hourly(statuses: DataFrame) -> DataFrame:
     return words.groupBy("hour_start", "word").agg(F.count(F.lit(1)).alias("statuses"))
 
 
-HOURLY_PARTS = sinks.BatchLog(HOURLY_WORDS, sinks.summed("statuses", "hour_start", "word"))
+HOURLY_PARTS = sinks.BatchLog(HOURLY_WORDS, sinks.summed("statuses", "word", "hour_start", together=True))
 
 
 def _trending(hourly: DataFrame, k: int) -> DataFrame:
     """Per hour the ``k`` words that rise most above their use in the 24 hours before."""
-    day_before = Window.partitionBy("word").orderBy(F.unix_seconds("hour_start")).rangeBetween(-24 * 3600, -1)
-    before = F.coalesce(F.sum("statuses").over(day_before), F.lit(0)).alias("statuses_before")
+    day_before = F.expr("sum(statuses) OVER (PARTITION BY word ORDER BY hour_start "
+                        "RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING)")
+    before = F.coalesce(day_before, F.lit(0)).alias("statuses_before")
     score = F.round(F.col("statuses") / (1 + F.col("statuses_before") / 24), 6)
     rising = hourly.select("*", before).withColumn("score", score).where("score > 1")
     return rank_by(rising, k, "hour_start", F.desc("score"), "word").select(
@@ -261,9 +262,10 @@ def start_trending_words(events: DataFrame, sink: str, checkpoint: str, trigger:
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        add(batch, batch_id)
+        # A batch that runs again is in the log already, but must be read, or its event ids do not get into the state.
+        hourly = HOURLY_PARTS.added(spark, f"{sink}/hours", batch_id) if add(batch, batch_id) else _hourly(batch)
         next_day = F.sequence("hour_start", F.col("hour_start") + F.expr("INTERVAL 24 HOURS"), F.expr("INTERVAL 1 HOUR"))
-        changed = _hourly(batch).select("hour_start").distinct().select(F.explode(next_day).alias("hour_start")).distinct().persist()
+        changed = hourly.select("hour_start").distinct().select(F.explode(next_day).alias("hour_start")).distinct().persist()
         try:
             first, last = changed.agg(F.min("hour_start"), F.max("hour_start")).first()
             if first is None:
@@ -276,7 +278,7 @@ def start_trending_words(events: DataFrame, sink: str, checkpoint: str, trigger:
         finally:
             changed.unpersist()
 
-    statuses = feed.status_texts(events).dropDuplicates(["event_id"])
+    statuses = feed.status_texts(events).drop("status_id").dropDuplicates(["event_id"])
     return _run(statuses.writeStream.foreachBatch(write), checkpoint, trigger)
 
 

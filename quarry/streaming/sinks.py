@@ -20,7 +20,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,6 +93,10 @@ class BatchLog:
         """The result of all batches so far."""
         return self._upto(spark, path, None)
 
+    def added(self, spark: SparkSession, path: str, batch_id: int) -> DataFrame:
+        """What one batch, the latest or a recent one, has added to the log."""
+        return spark.read.schema(self.schema).parquet(f"{path}/batches/batch_id={batch_id}")
+
     def _upto(self, spark: SparkSession, path: str, last: int | None) -> DataFrame:
         # The base names the last batch it holds: whatever else a reader lists, no batch counts twice.
         note = published_note(spark, f"{path}/base")
@@ -106,8 +110,8 @@ class BatchLog:
         return self.fold(base.unionByName(later.drop("batch_id")))
 
     def add_to(self, path: str, of: Callable[[DataFrame], DataFrame],
-               batches_per_fold: int = BATCHES_PER_FOLD) -> Callable[[DataFrame, int], None]:
-        """``foreachBatch`` callback that adds ``of(batch)`` to the log at ``path``.
+               batches_per_fold: int = BATCHES_PER_FOLD) -> Callable[[DataFrame, int], bool]:
+        """``foreachBatch`` callback that adds ``of(batch)`` to the log at ``path``; says whether it was not there yet.
 
         Every ``batches_per_fold`` batches, the log is folded into its base table.
         Folded batches are deleted one fold later, for readers that still use
@@ -117,9 +121,9 @@ class BatchLog:
         recent: list[str] = []
         folded: list[str] = []
 
-        def write(batch: DataFrame, batch_id: int) -> None:
+        def write(batch: DataFrame, batch_id: int) -> bool:
             spark, folder = batch.sparkSession, f"{path}/batches/batch_id={batch_id}"
-            if write_once(of(batch), folder):
+            if new := write_once(of(batch), folder):
                 recent.append(folder)
             note = published_note(spark, f"{path}/base")
             if (batch_id + 1) % batches_per_fold == 0 and (note is None or int(note) < batch_id):
@@ -128,6 +132,7 @@ class BatchLog:
                     delete_folder(spark, old)
                 folded[:] = recent
                 recent.clear()
+            return new
 
         return write
 
@@ -140,9 +145,18 @@ class BatchLog:
         return retired_tables(spark, f"{path}/base") + [f"{path}/batches/{name}" for name in batches]
 
 
-def summed(value: str, *keys: str) -> Callable[[DataFrame], DataFrame]:
-    """Fold for partial totals."""
-    return lambda rows: rows.groupBy(*keys).agg(F.sum(value).alias(value))
+def summed(value: str, *keys: str, together: bool = False) -> Callable[[DataFrame], DataFrame]:
+    """Fold for partial totals.
+
+    ``together`` leaves all totals of the first key in one task, in the order of
+    ``keys``, so that a window over that key need not move or sort them again.
+    """
+    def joined(rows: DataFrame) -> DataFrame:
+        parts = Window.partitionBy(*keys).orderBy(value)
+        total = F.sum(value).over(parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+        totals = rows.repartition(keys[0]).select(*keys, total.alias(value), F.row_number().over(parts).alias("part"))
+        return totals.where("part = 1").drop("part")
+    return joined if together else lambda rows: rows.groupBy(*keys).agg(F.sum(value).alias(value))
 
 
 def largest(value: str, *keys: str) -> Callable[[DataFrame], DataFrame]:
